@@ -1,0 +1,29 @@
+"""Rows made on the executors from a seed, and small literal tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def from_rows(spark: SparkSession, rows: list, schema: str, partitions: int | None = None) -> DataFrame:
+    """Distributes a small local collection."""
+    df = spark.createDataFrame(rows, schema)
+    return df.repartition(partitions) if partitions else df
+
+
+def random_pairs(spark: SparkSession, partitions: int, rows_each: int, value_bytes: int,
+                 key_space: int, seed: int = 42) -> DataFrame:
+    """``(key INT, value BINARY)`` rows generated on the executors.
+
+    Both columns are hashes of the seed and the row id, so a retried task or
+    another partition count yields the same rows. Keys lie in
+    ``[0, key_space)``.
+    """
+    ids = spark.range(0, partitions * rows_each, 1, partitions)
+    tag = F.concat(F.lit(f"{seed}:"), F.col("id").cast("string"))
+    key = (F.conv(F.substring(F.md5(tag), 1, 8), 16, 10).cast("bigint") % F.lit(key_space)).cast("int")
+    blocks = (value_bytes + 31) // 32
+    parts = [F.sha2(F.concat(tag, F.lit(f"#{i}")), 256) for i in range(blocks)]
+    value = F.substring(F.unhex(F.concat(*parts)), 1, value_bytes)
+    return ids.select(key.alias("key"), value.alias("value"))
