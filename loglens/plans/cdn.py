@@ -405,3 +405,135 @@ def first_n_log_rows_job(spark, tables_dir):
 def customer_range_hits_job(spark, tables_dir):
     return customer_range_hits(read_table(spark, tables_dir, "customer"), read_table(spark, tables_dir, "nation"),
                                read_table(spark, tables_dir, "events"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_OCT = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_TRIMMED = "regexp_replace(f[{i}], '^[ \\t]+|[ \\t]+$', '', 'g')"
+_INT = ("CASE WHEN regexp_matches(" + _TRIMMED + ", '^[+-]?[0-9]+$') THEN TRY_CAST(" + _TRIMMED
+        + " AS BIGINT) END")
+
+_RULES_SQL = f"""
+rf AS (SELECT line_no, string_split(line, ',') AS f FROM ip_rules),
+rp AS (SELECT line_no, f, {_INT.format(i=2)} AS lo, {_INT.format(i=3)} AS hi FROM rf),
+rc AS (
+  SELECT *, CASE WHEN NOT coalesce(len(f) >= 4 AND lo BETWEEN 0 AND {MAX_IPV4} AND hi BETWEEN 0 AND {MAX_IPV4}, false)
+                 THEN 'malformed' WHEN lo > hi THEN 'inverted' END AS problem
+  FROM rp),
+rv AS (SELECT line_no, lo, hi, f[4] AS province, f[5] AS city, f[6] AS isp FROM rc WHERE problem IS NULL),
+rules AS (
+  SELECT line_no AS rule_line_no, lo, hi, province, city, isp FROM (
+    SELECT *, row_number() OVER (PARTITION BY lo, hi, province ORDER BY line_no) AS rn FROM rv) WHERE rn = 1)
+"""
+
+_LOG_SQL = f"""
+lg AS (SELECT received_at, line, split_part(line, ' ', 1) AS client FROM cdn_log),
+ln AS (
+  SELECT *, CASE WHEN regexp_matches(client, '^{_OCT}\\.{_OCT}\\.{_OCT}\\.{_OCT}$') THEN
+              CAST(split_part(client, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(client, '.', 2) AS BIGINT) * 65536
+              + CAST(split_part(client, '.', 3) AS BIGINT) * 256 + CAST(split_part(client, '.', 4) AS BIGINT) END AS ip_number
+  FROM lg),
+located AS (SELECT ln.*, r.* FROM ln LEFT JOIN rules r ON ln.ip_number BETWEEN r.lo AND r.hi WHERE ln.ip_number IS NOT NULL)
+"""
+
+_CDN = "WITH" + _RULES_SQL + "," + _LOG_SQL
+
+PARSE_IP_RULES_SQL = "WITH" + _RULES_SQL + """
+SELECT line_no, CASE WHEN problem IS NULL THEN lo END AS lo, CASE WHEN problem IS NULL THEN hi END AS hi,
+       CASE WHEN problem IS NULL THEN f[4] END AS province, problem IS NULL AS valid
+FROM rc
+"""
+
+IP_RULE_CHECK_SQL = "WITH" + _RULES_SQL + """,
+firsts AS (SELECT *, row_number() OVER (PARTITION BY lo, hi, province ORDER BY line_no) AS rn FROM rv)
+SELECT line_no, problem FROM rc WHERE problem IS NOT NULL
+UNION ALL SELECT line_no, 'repeat' FROM firsts WHERE rn > 1
+UNION ALL SELECT a.line_no, 'overlap' FROM firsts a WHERE a.rn = 1 AND EXISTS (
+  SELECT 1 FROM firsts b WHERE b.rn = 1 AND b.line_no <> a.line_no AND b.lo <= a.hi AND a.lo <= b.hi)
+"""
+
+ACCESS_LOG_CLIENT_IPS_SQL = "SELECT received_at, split_part(line, ' ', 1) AS client FROM cdn_log"
+
+IP_TO_NUMBER_SQL = _CDN + "SELECT client, ip_number FROM ln"
+
+INVALID_LOG_LINES_SQL = _CDN + "SELECT received_at, line, client FROM ln WHERE ip_number IS NULL"
+
+LOCATE_ADDRESSES_SQL = _CDN + """
+SELECT ln.received_at, ln.client, ln.ip_number, r.province
+FROM ln LEFT JOIN rules r ON ln.ip_number BETWEEN r.lo AND r.hi
+"""
+
+LOOKUP_RULES_FOR_ADDRESSES_SQL = _CDN + """
+SELECT c.client, c.ip_number, r.rule_line_no, r.lo, r.hi, r.province, r.city, r.isp
+FROM (SELECT DISTINCT client, ip_number FROM ln WHERE ip_number IS NOT NULL) c
+LEFT JOIN rules r ON c.ip_number BETWEEN r.lo AND r.hi
+"""
+
+HITS_BY_REGION_LOAD_SQL = _CDN + """
+SELECT province AS location, count(*) AS counts, DATE '2026-12-08' AS cdn_date FROM located GROUP BY province
+"""
+
+HITS_BY_REGION_FIRST_RULE_MISSES_SQL = _CDN + """
+SELECT coalesce(province, (SELECT arg_min(province, lo) FROM rules)) AS location, count(*) AS counts,
+       DATE '2026-12-08' AS cdn_date
+FROM located GROUP BY 1
+"""
+
+HITS_BY_REGION_UPSERT_SQL = _CDN + """
+SELECT location, CAST(counts AS BIGINT) AS counts, cdn_date FROM location_info
+WHERE cdn_date IS NULL OR cdn_date <> DATE '2026-12-08'
+UNION ALL
+SELECT province, count(*), DATE '2026-12-08' FROM located GROUP BY province
+"""
+
+HITS_BY_REGION_DAILY_SQL = _CDN + r"""
+SELECT TRY_CAST(nullif(regexp_extract(line, '\[(\d{4}-\d{2}-\d{2})T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\]', 1), '') AS DATE)
+         AS event_date, province AS location, count(*) AS hits
+FROM located GROUP BY ALL
+"""
+
+HITS_BY_PROVINCE_CITY_SQL = _CDN + """
+SELECT province, city, count(*) AS hits FROM located WHERE rule_line_no IS NOT NULL GROUP BY ALL
+"""
+
+HITS_BY_ISP_SQL = _CDN + """
+SELECT isp, count(*) AS hits FROM located WHERE rule_line_no IS NOT NULL GROUP BY ALL
+"""
+
+TOP_CLIENTS_PER_REGION_SQL = _CDN + """
+SELECT province, CAST(rn AS INTEGER) AS rank,
+       concat_ws('.', ip_number // 16777216, (ip_number // 65536) % 256, (ip_number // 256) % 256, ip_number % 256)
+         AS client, ip_number, hits
+FROM (SELECT *, row_number() OVER (PARTITION BY province ORDER BY hits DESC, ip_number) AS rn
+      FROM (SELECT province, ip_number, count(*) AS hits FROM located WHERE rule_line_no IS NOT NULL GROUP BY ALL))
+WHERE rn <= 3
+"""
+
+UNMATCHED_ADDRESS_COUNTS_SQL = _CDN + """
+SELECT ip_number,
+       concat_ws('.', ip_number // 16777216, (ip_number // 65536) % 256, (ip_number // 256) % 256, ip_number % 256)
+         AS client, count(*) AS hits
+FROM located WHERE rule_line_no IS NULL GROUP BY ip_number
+"""
+
+DISTINCT_CLIENTS_EXACT_SQL = _CDN + """
+SELECT province AS location, count(DISTINCT ip_number) AS clients FROM located GROUP BY province
+"""
+
+HITS_BY_REGION_STREAM_SQL = _CDN + r""",
+timed AS (
+  SELECT *, strptime(regexp_extract(line, '\[(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2})\]', 1),
+                     '%Y-%m-%dT%H:%M:%S%z') AS event_time
+  FROM located WHERE regexp_matches(line, '\[\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\]'))
+SELECT date_trunc('hour', event_time) AS window_start, province AS location, count(*) AS hits
+FROM timed WHERE received_at <= event_time + INTERVAL 2 HOUR GROUP BY ALL
+"""
+
+CUSTOMER_RANGE_HITS_SQL = """
+WITH m AS (SELECT count(*) AS m FROM customer),
+r AS (SELECT c_custkey * 262144 AS lo, c_custkey * 262144 + 199999 AS hi, n_name AS province
+      FROM customer JOIN nation ON c_nationkey = n_nationkey),
+a AS (SELECT CAST((CAST(event_id AS HUGEINT) * 2654435761) % (m.m * 262144) AS BIGINT) AS ip FROM events, m)
+SELECT r.province AS location, count(*) AS hits FROM a LEFT JOIN r ON a.ip BETWEEN r.lo AND r.hi GROUP BY 1
+"""

@@ -17,7 +17,9 @@ from ..operators.ranking import sort_records, top_k
 from ..session import new_work_dir
 from ..sources.tables import read_table
 
-PROFILE_ORDER = [F.desc("score"), F.asc("age"), F.asc("id"), F.asc("name")]
+def profile_order() -> list:
+    """Score descending, then age, id and name ascending."""
+    return [F.desc("score"), F.asc("age"), F.asc("id"), F.asc("name")]
 
 
 def parse_profile_lines(profiles: DataFrame) -> DataFrame:
@@ -50,12 +52,12 @@ def quarantine_profiles(profiles: DataFrame, path: str) -> None:
 def rank_profiles(profiles: DataFrame) -> DataFrame:
     """All valid records with their 1-based place: score descending, then
     age, id and name ascending."""
-    ranked = sort_records(valid_profiles(profiles), PROFILE_ORDER, "position")
+    ranked = sort_records(valid_profiles(profiles), profile_order(), "position")
     return ranked.select("position", "id", "name", "age", "score")
 
 
 def top_k_profiles(profiles: DataFrame, k: int = 10) -> DataFrame:
-    best = top_k(valid_profiles(profiles), PROFILE_ORDER, k, rank="position")
+    best = top_k(valid_profiles(profiles), profile_order(), k, rank="position")
     return best.select("position", "id", "name", "age", "score")
 
 
