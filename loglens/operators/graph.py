@@ -1,19 +1,46 @@
 """Iterative graph jobs over edge tables.
 
-Each iteration is one DataFrame plan; the new vertex table is checkpointed to
-the shared folder, which cuts the lineage (a plan would otherwise grow with
-every iteration) and lets a lost executor's work be recomputed from the last
-iteration rather than from the start.
+Each round is one DataFrame plan. Its vertex table is checkpointed to the
+shared folder (every round by default; ``checkpoint_every`` persists the
+rounds in between instead) and one action on it yields the convergence
+figure. Checkpoints keep the plan from growing with every round, which was
+measured to cost more than the write, and mean a lost executor's work is
+recomputed from the last round rather than from the start.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class _Rounds:
+    """Keeps the current round's table persisted and the previous one freed."""
+
+    def __init__(self, checkpoint_every: int):
+        self.every = checkpoint_every
+        self.current: DataFrame | None = None
+        self.n = 0
+
+    def advance(self, nxt: DataFrame) -> DataFrame:
+        self.n += 1
+        if self.n % self.every == 0:
+            nxt = nxt.checkpoint()
+        else:
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.current is not None:
+            self.current.unpersist()
+        self.current = nxt
+        return nxt
+
+    def done(self) -> None:
+        if self.current is not None:
+            self.current.unpersist()
+
+
 def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-                       tol: float = 1e-12, max_iter: int = 200) -> DataFrame:
+                       tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 1) -> DataFrame:
     """Stationary random-walk score (PageRank) of every vertex on an edge.
 
     ``edges`` should be distinct and free of self-loops. With N vertices,
@@ -32,28 +59,31 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = (nodes.join(outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    n = nodes.count()
+    ranks = nodes.repartition("node").checkpoint()
+    stats = ranks.agg(F.count(F.lit(1)), F.sum(F.when(~F.col("has_out"), 1).otherwise(0))).first()
+    n = stats[0]
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).repartition("node").checkpoint()
+        return ranks.select("node", F.lit(0.0).alias("score"))
+    ranks = ranks.withColumn("score", F.lit(1.0 / n))
+    dangling = stats[1] / n
     base = (1.0 - damping) / n
+    rounds = _Rounds(checkpoint_every)
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "score"), "src")
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("c")))
-        nxt = (ranks.join(contrib, ranks.node == contrib.dst, "left")
-               .select("node", "has_out", F.col("score").alias("prev"),
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n)))
-                       .alias("score"))
-               .checkpoint())
-        change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0] or 0.0
+        new_score = F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
+        nxt = rounds.advance(ranks.join(contrib, ranks.node == contrib.dst, "left")
+                             .select("node", "has_out", F.col("score").alias("prev"), new_score.alias("score")))
+        change, dangling = nxt.agg(F.sum(F.abs(F.col("score") - F.col("prev"))),
+                                   F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()
         ranks = nxt.drop("prev")
         if change < tol:
             break
-    return ranks.select("node", "score")
+    return ranks.select("node", "score").checkpoint()
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter: int = 100,
+                         checkpoint_every: int = 1) -> DataFrame:
     """Smallest vertex name of each vertex's connected component.
 
     ``links`` are undirected. Labels start as the vertex itself; each round
@@ -69,8 +99,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter:
            .distinct()
            .repartition("src")
            .checkpoint())
-    labels = (und.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
+    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    rounds = _Rounds(checkpoint_every)
     for _ in range(max_iter):
         nbr = (und.join(labels.select(F.col("node").alias("src"), "label"), "src")
                .groupBy("dst").agg(F.min("label").alias("nbr")))
@@ -78,11 +108,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter:
                    .select("node", F.col("label").alias("old"),
                            F.least("label", F.coalesce("nbr", "label")).alias("label")))
         jump = stepped.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        nxt = (stepped.join(jump, stepped.label == jump.via, "left")
-               .select("node", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
-               .checkpoint())
-        changed = nxt.where(F.col("old") != F.col("label")).limit(1).count()
+        nxt = rounds.advance(stepped.join(jump, stepped.label == jump.via, "left")
+                             .select("node", "old", F.least("label", F.coalesce("via_label", "label")).alias("label")))
+        changed = nxt.where(F.col("old") != F.col("label")).count()
         labels = nxt.drop("old")
         if changed == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    return labels.select("node", F.col("label").alias("component")).checkpoint()
