@@ -10,6 +10,8 @@ it is above ``broadcast_rows`` the join shuffles on the bin instead.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,19 +58,53 @@ def assert_disjoint(ranges: DataFrame, key: str, lo: str, hi: str,
         raise OverlappingRangesError(f"overlapping ranges: {[r[0] for r in bad]}")
 
 
-def range_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
+@dataclass
+class RangeTable:
+    """Ranges exploded over their bins, and whether they may be broadcast."""
+
+    df: DataFrame
+    lo: str
+    hi: str
+    bin_bits: int
+    broadcast: bool
+
+
+def prepare_ranges(ranges: DataFrame, lo: str, hi: str, bin_bits: int = DEFAULT_BIN_BITS,
+                   broadcast_rows: int | None = None) -> RangeTable:
+    """Explodes ``ranges`` over their bins and counts the result once, so the
+    broadcast decision rests on a measured size (``broadcast_rows``, by
+    default ``DEFAULT_BROADCAST_ROWS``)."""
+    limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+    exploded = explode_bins(ranges, lo, hi, bin_bits, name="_rbin")
+    return RangeTable(exploded, lo, hi, bin_bits, exploded.count() <= limit)
+
+
+def range_join(points: DataFrame, ranges: DataFrame | RangeTable, point: str, lo: str = "lo", hi: str = "hi",
                how: str = "left", bin_bits: int = DEFAULT_BIN_BITS,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               broadcast_rows: int | None = None) -> DataFrame:
     """Joins each point to the ranges containing it, both ends inclusive.
 
     ``how`` is ``"left"`` (unmatched points keep null range columns) or
-    ``"inner"``. Ranges are expected to be disjoint (see ``assert_disjoint``);
-    otherwise a point yields one row per containing range. ``ranges`` must not
-    share column names with ``points``.
+    ``"inner"``. ``ranges`` is a DataFrame or a ``RangeTable`` from
+    ``prepare_ranges``. Ranges are expected to be disjoint (see
+    ``assert_disjoint``); otherwise a point yields one row per containing
+    range. ``ranges`` must not share column names with ``points``.
     """
-    exploded = explode_bins(ranges, lo, hi, bin_bits, name="_rbin")
-    n = exploded.count()
-    right = F.broadcast(exploded) if n <= broadcast_rows else exploded
-    left = points.withColumn("_pbin", F.shiftright(F.col(point), bin_bits))
-    cond = (F.col("_pbin") == F.col("_rbin")) & F.col(point).between(F.col(lo), F.col(hi))
+    table = ranges if isinstance(ranges, RangeTable) else prepare_ranges(ranges, lo, hi, bin_bits, broadcast_rows)
+    # Above the bound the planner must not broadcast on an estimate either.
+    right = F.broadcast(table.df) if table.broadcast else table.df.hint("shuffle_hash")
+    left = points.withColumn("_pbin", F.shiftright(F.col(point), table.bin_bits))
+    cond = (F.col("_pbin") == F.col("_rbin")) & F.col(point).between(F.col(table.lo), F.col(table.hi))
     return left.join(right, cond, how).drop("_pbin", "_rbin")
+
+
+def range_lookup(points: DataFrame, ranges: RangeTable, point: str, how: str = "left") -> DataFrame:
+    """Row-wise ``range_join`` that stays cheap when the ranges are too big to
+    broadcast: the distinct points are joined to the ranges first, and rows
+    then pick up their range by an equi-join on the point (where adaptive
+    execution splits a hot point's partition)."""
+    if ranges.broadcast:
+        return range_join(points, ranges, point, how=how)
+    keys = points.select(point).where(F.col(point).isNotNull()).distinct()
+    found = range_join(keys, ranges, point, how="inner")
+    return points.join(found, point, how)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.accesslog import event_local_date, response_size
 from ..functions.ipv4 import client_field, ipv4_number, ipv4_text
 from ..functions.records import delimited_fields, parse_integer
-from ..operators.joins import assert_disjoint, overlap_flags, range_join
+from ..operators.joins import RangeTable, assert_disjoint, overlap_flags, prepare_ranges, range_join, range_lookup
 from ..operators.layout import cluster_by, with_partition_id
 from ..operators.ranking import top_n_per_group
 from ..session import new_work_dir
@@ -119,18 +119,42 @@ def hits_per_address(log: DataFrame, extra: list | None = None) -> DataFrame:
             .groupBy(*c.columns).agg(F.count(F.lit(1)).alias("hits")))
 
 
-def _rule_cols(rules: DataFrame, cols: list[str]) -> DataFrame:
-    return rules.select("lo", "hi", *[c for c in cols if c not in ("lo", "hi")])
+def rule_ranges(rules: DataFrame, cols: list[str]) -> RangeTable:
+    """The validated rule table with columns ``cols``, exploded over its
+    bins and measured for broadcasting."""
+    table = rule_table(rules)
+    return prepare_ranges(table.select("lo", "hi", *[c for c in cols if c not in ("lo", "hi")]), "lo", "hi")
 
 
 def locate(points: DataFrame, rules: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
     """Adds rule columns ``cols`` to rows keyed by ``ip_number``."""
-    return range_join(points, _rule_cols(rules, cols), "ip_number", "lo", "hi", how)
+    return range_lookup(points, rule_ranges(rules, cols), "ip_number", how)
+
+
+def located_hits(log: DataFrame, rules: DataFrame, cols: list[str], how: str = "left",
+                 extra: list | None = None) -> DataFrame:
+    """Log lines with a valid client, located, as ``(ip_number, *extra,
+    hits, *cols)`` rows whose ``hits`` sum to the number of lines.
+
+    When the rules can be broadcast every line is looked up on its own: the
+    join is pipelined into the scan and the caller's aggregate shuffles only
+    a few partial rows per task. Otherwise lines are first counted per
+    address (a map-side partial aggregate), so the shuffled join sees each
+    address once however busy it is.
+    """
+    ranges = rule_ranges(rules, cols)
+    rows = log.select(ipv4_number(client_field("line")).alias("ip_number"), *(extra or []))
+    rows = rows.where(F.col("ip_number").isNotNull())
+    if ranges.broadcast:
+        points = rows.withColumn("hits", F.lit(1).cast("bigint"))
+    else:
+        points = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("hits"))
+    return range_join(points, ranges, "ip_number", how=how)
 
 
 def locate_addresses(log: DataFrame, rules: DataFrame) -> DataFrame:
     """Every log row with its client, number and the matching province."""
-    located = locate(log_clients(log, keep=["received_at"]), rule_table(rules), ["province"])
+    located = locate(log_clients(log, keep=["received_at"]), rules, ["province"])
     return located.select("received_at", "client", "ip_number", "province")
 
 
@@ -138,7 +162,7 @@ def lookup_rules_for_addresses(log: DataFrame, rules: DataFrame) -> DataFrame:
     """The whole matching rule for each distinct valid client text."""
     clients = (log.select(client_field("line").alias("client")).distinct()
                .withColumn("ip_number", ipv4_number("client")).where(F.col("ip_number").isNotNull()))
-    located = locate(clients, rule_table(rules), ["rule_line_no", "lo", "hi", "province", "city", "isp"])
+    located = range_join(clients, rule_ranges(rules, ["rule_line_no", "province", "city", "isp"]), "ip_number")
     return located.select("client", "ip_number", "rule_line_no", "lo", "hi", "province", "city", "isp")
 
 
@@ -150,12 +174,11 @@ def hits_by_region(log: DataFrame, rules: DataFrame, on_miss: str = "null") -> D
     ``"first"`` credits them to the rule with the smallest ``lo`` and
     ``"error"`` fails the job.
     """
-    table = rule_table(rules)
-    located = locate(hits_per_address(log), table, ["province", "rule_line_no"])
+    located = located_hits(log, rules, ["province", "rule_line_no"])
     if on_miss == "drop":
         located = located.where(F.col("rule_line_no").isNotNull())
     elif on_miss == "first":
-        lowest = table.select(F.min_by("province", "lo")).scalar()
+        lowest = rule_table(rules, check=False).select(F.min_by("province", "lo")).scalar()
         located = located.withColumn(
             "province", F.when(F.col("rule_line_no").isNull(), lowest).otherwise(F.col("province")))
     elif on_miss == "error":
@@ -218,45 +241,43 @@ def hits_by_region_upsert(log: DataFrame, rules: DataFrame, store_path: str, loa
 
 def hits_by_region_daily(log: DataFrame, rules: DataFrame) -> DataFrame:
     """``(event_date, location, hits)`` by the local date in each line."""
-    per = hits_per_address(log, extra=[event_local_date("line").alias("event_date")])
-    located = locate(per, rule_table(rules), ["province"])
+    located = located_hits(log, rules, ["province"], extra=[event_local_date("line").alias("event_date")])
     return located.groupBy("event_date", F.col("province").alias("location")).agg(
         F.sum("hits").cast("bigint").alias("hits"))
 
 
 def hits_by_province_city(log: DataFrame, rules: DataFrame) -> DataFrame:
-    located = locate(hits_per_address(log), rule_table(rules), ["province", "city"], how="inner")
+    located = located_hits(log, rules, ["province", "city"], how="inner")
     return located.groupBy("province", "city").agg(F.sum("hits").cast("bigint").alias("hits"))
 
 
 def hits_by_isp(log: DataFrame, rules: DataFrame) -> DataFrame:
-    located = locate(hits_per_address(log), rule_table(rules), ["isp"], how="inner")
+    located = located_hits(log, rules, ["isp"], how="inner")
     return located.groupBy("isp").agg(F.sum("hits").cast("bigint").alias("hits"))
 
 
 def top_clients_per_region(log: DataFrame, rules: DataFrame, n: int = 3) -> DataFrame:
-    located = locate(hits_per_address(log), rule_table(rules), ["province"], how="inner")
+    located = range_join(hits_per_address(log), rule_ranges(rules, ["province"]), "ip_number", how="inner")
     ranked = top_n_per_group(located, "province", [F.desc("hits"), F.asc("ip_number")], n)
     return ranked.select("province", F.col("rank").cast("int"), ipv4_text("ip_number").alias("client"),
                          "ip_number", "hits")
 
 
 def unmatched_address_counts(log: DataFrame, rules: DataFrame) -> DataFrame:
-    located = locate(hits_per_address(log), rule_table(rules), ["rule_line_no"])
+    located = range_join(hits_per_address(log), rule_ranges(rules, ["rule_line_no"]), "ip_number")
     return located.where(F.col("rule_line_no").isNull()).select(
         "ip_number", ipv4_text("ip_number").alias("client"), "hits")
 
 
 def distinct_clients_exact(log: DataFrame, rules: DataFrame) -> DataFrame:
-    located = locate(hits_per_address(log), rule_table(rules), ["province"])
+    located = range_join(hits_per_address(log), rule_ranges(rules, ["province"]), "ip_number")
     return located.groupBy(F.col("province").alias("location")).agg(F.count(F.lit(1)).alias("clients"))
 
 
 def approx_distinct_clients_by_region(log: DataFrame, rules: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct addresses per province: each row is located by
     a broadcast join with no shuffle, and only per-task sketches move."""
-    located = locate(log_clients(log, keep=[]).where(F.col("ip_number").isNotNull()),
-                     rule_table(rules), ["province"])
+    located = locate(log_clients(log, keep=[]).where(F.col("ip_number").isNotNull()), rules, ["province"])
     return located.groupBy(F.col("province").alias("location")).agg(
         F.approx_count_distinct("ip_number", rsd).alias("approx_clients"))
 
@@ -266,7 +287,7 @@ def approx_bytes_quantiles_by_region(log: DataFrame, rules: DataFrame, accuracy:
     (Greenwald-Khanna summaries merged across tasks)."""
     rows = log_clients(log, keep=[]).select("ip_number", response_size("line").alias("size"))
     rows = rows.where(F.col("ip_number").isNotNull() & F.col("size").isNotNull())
-    located = locate(rows, rule_table(rules), ["province"], how="inner")
+    located = locate(rows, rules, ["province"], how="inner")
     q = F.percentile_approx("size", [0.5, 0.95], accuracy)
     return located.groupBy("province").agg(q.alias("_q")).select(
         "province", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p95"))
@@ -299,9 +320,13 @@ def customer_range_hits(customer: DataFrame, nation: DataFrame, events: DataFram
                       F.col("c_custkey").alias("rule_id")))
     modulus = (m * F.lit(span)).cast("decimal(38,0)")
     addr = F.pmod(F.col("event_id").cast("decimal(38,0)") * F.lit(2654435761).cast("decimal(38,0)"), modulus)
-    per = (events.select(addr.cast("bigint").alias("ip_number"))
-           .groupBy("ip_number").agg(F.count(F.lit(1)).alias("hits")))
-    located = range_join(per, ranges, "ip_number", "lo", "hi", "left")
+    table = prepare_ranges(ranges, "lo", "hi")
+    points = events.select(addr.cast("bigint").alias("ip_number"))
+    if table.broadcast:
+        points = points.withColumn("hits", F.lit(1).cast("bigint"))
+    else:
+        points = points.groupBy("ip_number").agg(F.count(F.lit(1)).alias("hits"))
+    located = range_join(points, table, "ip_number")
     return located.groupBy(F.col("province").alias("location")).agg(F.sum("hits").cast("bigint").alias("hits"))
 
 

@@ -95,7 +95,7 @@ def test_approx_quantiles_rank_law(spark, sf01):
     rules = spark.read.parquet(f"{sf01}/ip_rules.parquet")
     from loglens.functions.accesslog import response_size
     rows = cdn.locate(cdn.log_clients(log, keep=[]).select("ip_number", response_size("line").alias("size"))
-                      .where("ip_number is not null and size is not null"), cdn.rule_table(rules),
+                      .where("ip_number is not null and size is not null"), rules,
                       ["province"], how="inner")
     sizes = {}
     for r in rows.collect():

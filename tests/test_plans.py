@@ -13,10 +13,20 @@ def test_range_lookup_is_an_equi_join(spark, sf01):
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
-def test_counting_before_lookup_is_partial(spark, sf01):
+def test_broadcast_lookup_then_partial_count(spark, sf01):
     p = plan(cdn.hits_by_isp_job(spark, sf01))
-    assert "partial_count" in p
+    assert "BroadcastHashJoin" in p and "partial_sum" in p
     assert "NestedLoopJoin" not in p
+    log_side = p.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
+    assert "Exchange" not in log_side
+
+
+def test_lookup_without_broadcast_counts_per_address_first(spark, sf01, monkeypatch):
+    from loglens.operators import joins
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    p = plan(cdn.hits_by_isp_job(spark, sf01))
+    assert "BroadcastHashJoin" not in p and "NestedLoopJoin" not in p
+    assert "partial_count" in p
 
 
 def test_log_scan_reads_only_the_line(spark, sf01):
