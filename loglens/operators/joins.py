@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ def explode_bins(ranges: DataFrame, lo: str, hi: str, bin_bits: int = DEFAULT_BI
     return ranges.withColumn(name, F.explode(bins))
 
 
+def _overlaps_in_bins(exploded: DataFrame, key: str, lo: str, hi: str, bin_col: str) -> DataFrame:
+    order = Window.partitionBy(bin_col).orderBy(lo, hi, key)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = exploded.select(
+        key,
+        (F.coalesce(F.max(hi).over(before) >= F.col(lo), F.lit(False))
+         | F.coalesce(F.lead(lo).over(order) <= F.col(hi), F.lit(False))).alias("_hit"))
+    return flagged.groupBy(key).agg(F.max("_hit").alias("overlaps"))
+
+
 def overlap_flags(ranges: DataFrame, key: str, lo: str, hi: str,
                   bin_bits: int = DEFAULT_BIN_BITS) -> DataFrame:
     """``(key, overlaps)`` for every range: whether it shares a point with
@@ -41,21 +52,19 @@ def overlap_flags(ranges: DataFrame, key: str, lo: str, hi: str,
     the check is a window partitioned by bin: no pairs are built.
     """
     b = explode_bins(ranges.select(key, lo, hi), lo, hi, bin_bits)
-    order = Window.partitionBy("_bin").orderBy(lo, hi, key)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = b.select(
-        key,
-        (F.coalesce(F.max(hi).over(before) >= F.col(lo), F.lit(False))
-         | F.coalesce(F.lead(lo).over(order) <= F.col(hi), F.lit(False))).alias("_hit"))
-    return flagged.groupBy(key).agg(F.max("_hit").alias("overlaps"))
+    return _overlaps_in_bins(b, key, lo, hi, "_bin")
+
+
+def _raise_if_overlapping(flags: DataFrame, key: str) -> None:
+    bad = flags.where("overlaps").select(key).limit(5).collect()
+    if bad:
+        raise OverlappingRangesError(f"overlapping ranges: {[r[0] for r in bad]}")
 
 
 def assert_disjoint(ranges: DataFrame, key: str, lo: str, hi: str,
                     bin_bits: int = DEFAULT_BIN_BITS) -> None:
     """Raises ``OverlappingRangesError`` naming a few offending keys."""
-    bad = overlap_flags(ranges, key, lo, hi, bin_bits).where("overlaps").select(key).limit(5).collect()
-    if bad:
-        raise OverlappingRangesError(f"overlapping ranges: {[r[0] for r in bad]}")
+    _raise_if_overlapping(overlap_flags(ranges, key, lo, hi, bin_bits), key)
 
 
 @dataclass
@@ -70,13 +79,24 @@ class RangeTable:
 
 
 def prepare_ranges(ranges: DataFrame, lo: str, hi: str, bin_bits: int = DEFAULT_BIN_BITS,
-                   broadcast_rows: int | None = None) -> RangeTable:
+                   broadcast_rows: int | None = None, disjoint_key: str | None = None) -> RangeTable:
     """Explodes ``ranges`` over their bins and counts the result once, so the
     broadcast decision rests on a measured size (``broadcast_rows``, by
-    default ``DEFAULT_BROADCAST_ROWS``)."""
+    default ``DEFAULT_BROADCAST_ROWS``).
+
+    A table within the bound is persisted, so the size count, the optional
+    overlap check (``disjoint_key`` names the range id) and the broadcast all
+    read it once; a larger one is left to be recomputed by each consumer
+    rather than pinned in executor memory.
+    """
     limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    exploded = explode_bins(ranges, lo, hi, bin_bits, name="_rbin")
-    return RangeTable(exploded, lo, hi, bin_bits, exploded.count() <= limit)
+    exploded = explode_bins(ranges, lo, hi, bin_bits, name="_rbin").persist(StorageLevel.MEMORY_AND_DISK)
+    fits = exploded.count() <= limit
+    if not fits:
+        exploded.unpersist()
+    if disjoint_key is not None:
+        _raise_if_overlapping(_overlaps_in_bins(exploded, disjoint_key, lo, hi, "_rbin"), disjoint_key)
+    return RangeTable(exploded, lo, hi, bin_bits, fits)
 
 
 def range_join(points: DataFrame, ranges: DataFrame | RangeTable, point: str, lo: str = "lo", hi: str = "hi",

@@ -122,8 +122,9 @@ def hits_per_address(log: DataFrame, extra: list | None = None) -> DataFrame:
 def rule_ranges(rules: DataFrame, cols: list[str]) -> RangeTable:
     """The validated rule table with columns ``cols``, exploded over its
     bins and measured for broadcasting."""
-    table = rule_table(rules)
-    return prepare_ranges(table.select("lo", "hi", *[c for c in cols if c not in ("lo", "hi")]), "lo", "hi")
+    table = rule_table(rules, check=False)
+    keep = ["rule_line_no", "lo", "hi"] + [c for c in cols if c not in ("rule_line_no", "lo", "hi")]
+    return prepare_ranges(table.select(*keep), "lo", "hi", disjoint_key="rule_line_no")
 
 
 def locate(points: DataFrame, rules: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
