@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.records import whitespace_fields
 from ..operators.aggregates import collect_by, count_by
 from ..operators.graph import connected_components, random_walk_scores
+from ..operators.records import parse_whitespace
 from ..operators.ranking import best_for_groups, best_per_group, secondary_sort, top_n_per_group
 from ..sources.tables import read_table
 
@@ -24,14 +24,8 @@ LISTED_CATEGORIES = ["科技", "美食", "天文", "news", "手工"]
 
 def parse_follow_edges(edges: DataFrame) -> DataFrame:
     """Every input row with its category, user and follower, and ``valid``."""
-    f = edges.select("followed_at", "line", whitespace_fields("line").alias("_f"))
-    valid = F.coalesce(F.size("_f") >= 2, F.lit(False))
-    return f.select(
-        "followed_at", "line",
-        F.when(valid, F.get("_f", 0)).alias("category"),
-        F.when(valid, F.get("_f", 1)).alias("user"),
-        F.when(valid, F.get("_f", 2)).alias("follower"),
-        valid.alias("valid"))
+    return parse_whitespace(edges, "line", ["category", "user", "follower"], min_fields=2,
+                            keep=["followed_at", "line"], on_invalid="null")
 
 
 def valid_edges(edges: DataFrame) -> DataFrame:

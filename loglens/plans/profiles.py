@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.records import delimited_fields, parse_integer
+from ..operators.records import parse_delimited
 from ..operators.ranking import sort_records, top_k
 from ..session import new_work_dir
 from ..sources.tables import read_table
@@ -22,21 +22,13 @@ def profile_order() -> list:
     return [F.desc("score"), F.asc("age"), F.asc("id"), F.asc("name")]
 
 
+PROFILE_FIELDS = [(0, "id", "bigint"), (1, "name", "string"), (2, "age", "int"), (3, "score", "int")]
+
+
 def parse_profile_lines(profiles: DataFrame) -> DataFrame:
     """``(line_no, id, name, age, score, valid)`` for every record line."""
-    f = profiles.select("line_no", delimited_fields("line", ",", drop_trailing_empty=True).alias("_f"))
-    f = f.select("line_no", "_f",
-                 parse_integer(F.get("_f", 0), "bigint").alias("_id"),
-                 parse_integer(F.get("_f", 2), "int").alias("_age"),
-                 parse_integer(F.get("_f", 3), "int").alias("_score"))
-    valid = F.coalesce((F.size("_f") >= 4) & F.col("_id").isNotNull() & F.col("_age").isNotNull()
-                       & F.col("_score").isNotNull(), F.lit(False))
-    return f.select("line_no",
-                    F.when(valid, F.col("_id")).alias("id"),
-                    F.when(valid, F.get("_f", 1)).alias("name"),
-                    F.when(valid, F.col("_age")).alias("age"),
-                    F.when(valid, F.col("_score")).alias("score"),
-                    valid.alias("valid"))
+    return parse_delimited(profiles, "line", PROFILE_FIELDS, ",", min_fields=4, drop_trailing_empty=True,
+                           keep=["line_no"], on_invalid="null")
 
 
 def valid_profiles(profiles: DataFrame) -> DataFrame:

@@ -204,3 +204,44 @@ def test_ranking_helpers(spark):
     assert pos == [(1, "x"), (2, "y"), (3, "w"), (4, "z")]
     mx = with_max(df, "c", "m").select("m").distinct().collect()
     assert [r.m for r in mx] == [3]
+
+
+def test_access_line_fields(spark):
+    from loglens.functions.accesslog import parse_access_line
+    # Made-up access-log lines for the test.
+    lines = ['1.2.3.4 - - [2026-12-01T00:01:09+08:00] "GET /a/b.ts?x=1 HTTP/1.1" 200 4437 "-" "Agent (X; Y) \\"q\\""',
+             '1.2.3.4 - - [2026-12-01T00:01:09+08:00] "GET /a HTTP/1.1" 304 - "https://r.example/p" "UA"',
+             '1.2.3 - - [2026-12-01T00:01:09+08:00] "GET /a HTTP/1.1" 200 1 "-" "UA"',
+             '1.2.3.4 - - [bad] "GET /a HTTP/1.1" 200 1 "-" "UA"']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    rows = [r.p for r in df.select(parse_access_line("line").alias("p")).collect()]
+    first = rows[0]
+    assert (first.client, first.method, first.path, first.status, first.size, first.referer) == (
+        "1.2.3.4", "GET", "/a/b.ts?x=1", 200, 4437, None)
+    assert first.agent == 'Agent (X; Y) \\"q\\"'
+    assert first.event_time == dt.datetime(2026, 11, 30, 16, 1, 9)
+    assert (rows[1].size, rows[1].referer, rows[1].status) == (None, "https://r.example/p", 304)
+    assert [r.parsed for r in rows] == [True, True, False, False]
+    assert rows[2].client is None
+
+
+def test_generic_record_parsing(spark, tmp_path):
+    from loglens.operators.records import keep_groups, parse_delimited, parse_whitespace
+    from loglens.sources.delimited import read_delimited
+    df = spark.createDataFrame([("1,a, 7 ",), ("x,b,2",), ("3,c",)], "line string")
+    spec = [(0, "id", "bigint"), (1, "name", "string"), (2, "n", "int")]
+    kept = [tuple(r) for r in parse_delimited(df, "line", spec, on_invalid="drop").collect()]
+    assert kept == [(1, "a", 7)]
+    flagged = [tuple(r) for r in parse_delimited(df, "line", spec, on_invalid="null").collect()]
+    assert flagged == [(1, "a", 7, True), (None, None, None, False), (None, None, None, False)]
+    with pytest.raises(Exception):
+        parse_delimited(df, "line", spec).collect()
+    ws = spark.createDataFrame([("a  b\tc d",), ("solo",)], "line string")
+    got = [tuple(r) for r in parse_whitespace(ws, "line", ["x", "y", "z"], min_fields=2, on_invalid="null").collect()]
+    assert got == [("a", "b", "c", True), (None, None, None, False)]
+    assert keep_groups(spark.createDataFrame([("a",), ("A",)], "g string"), "g", ["a"]).count() == 1
+    path = tmp_path / "rules.txt"
+    path.write_text("r,1,2,x\nr,3,4,y\nbad\n", encoding="utf-8")
+    rules = read_delimited(spark, str(path), [(1, "lo", "bigint"), (2, "hi", "bigint"), (3, "p", "string")],
+                           on_invalid="drop")
+    assert sorted(tuple(r) for r in rules.collect()) == [(1, 2, "x"), (3, 4, "y")]
