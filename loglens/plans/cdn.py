@@ -428,6 +428,17 @@ def first_n_log_rows_job(spark, tables_dir):
     return first_n_log_rows(_log(spark, tables_dir))
 
 
+def daily_region_report(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Map-ready report of one day's requests: short region name, requests
+    and the day's largest count, from the log and rules directly."""
+    from .regions import region_report
+    return region_report(hits_by_region(log, rules))
+
+
+def daily_region_report_job(spark, tables_dir):
+    return daily_region_report(_log(spark, tables_dir), _rules(spark, tables_dir))
+
+
 def customer_range_hits_job(spark, tables_dir):
     return customer_range_hits(read_table(spark, tables_dir, "customer"), read_table(spark, tables_dir, "nation"),
                                read_table(spark, tables_dir, "events"))
@@ -556,6 +567,12 @@ SELECT date_trunc('hour', event_time) AS window_start, province AS location, cou
 FROM timed WHERE received_at <= event_time + INTERVAL 2 HOUR GROUP BY ALL
 """
 
+DAILY_REGION_REPORT_SQL = _CDN + """
+SELECT replace(replace(province, '省', ''), '市', '') AS region, count(*) AS counts,
+       max(count(*)) OVER () AS max_counts
+FROM located GROUP BY province
+"""
+
 CUSTOMER_RANGE_HITS_SQL = """
 WITH m AS (SELECT count(*) AS m FROM customer),
 r AS (SELECT c_custkey * 262144 AS lo, c_custkey * 262144 + 199999 AS hi, n_name AS province

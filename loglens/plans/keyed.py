@@ -54,3 +54,21 @@ SELECT event_id, event_type,
                  ELSE dense_rank() OVER (ORDER BY event_type) END AS INTEGER) AS partition_id
 FROM events
 """
+
+
+def events_key_profile(events: DataFrame) -> DataFrame:
+    """Rows and exact number of users (a null user counting as one group)
+    of the events table, in one row."""
+    from ..operators.aggregates import key_profile
+    return key_profile(events.select("user_id"), "user_id")
+
+
+def events_key_profile_job(spark, tables_dir):
+    return events_key_profile(read_table(spark, tables_dir, "events"))
+
+
+EVENTS_KEY_PROFILE_SQL = """
+SELECT count(*) AS rows,
+       count(DISTINCT user_id) + CASE WHEN count(*) FILTER (WHERE user_id IS NULL) > 0 THEN 1 ELSE 0 END AS groups
+FROM events
+"""

@@ -38,9 +38,13 @@ def write_lines(df: DataFrame, path: str, line: Column, sort: list[Column] | Non
 
 
 def write_files_by_key(df: DataFrame, path: str, key: str, order: str, value: str) -> None:
-    """Writes ``value`` lines grouped into one folder per ``key``, each file's
-    lines in ``order`` order. Fails if ``path`` exists."""
-    (df.repartition(key)
+    """Writes ``value`` lines into one folder per ``key``, in ``order`` order.
+
+    Rows are range-partitioned on ``(key, order)``, so a very large key is
+    spread over several tasks; its part files, taken in name order, hold its
+    lines in order. Fails if ``path`` exists.
+    """
+    (df.repartitionByRange(key, order)
        .sortWithinPartitions(key, order)
        .select(key, value)
        .write.mode("errorifexists").partitionBy(key).text(path))

@@ -245,3 +245,18 @@ def test_generic_record_parsing(spark, tmp_path):
     rules = read_delimited(spark, str(path), [(1, "lo", "bigint"), (2, "hi", "bigint"), (3, "p", "string")],
                            on_invalid="drop")
     assert sorted(tuple(r) for r in rules.collect()) == [(1, 2, "x"), (3, 4, "y")]
+
+
+def test_corpus_files_keep_line_order(spark, tmp_path):
+    import glob
+    import os
+    rows = [("p/a.txt", i, f"line {i}") for i in range(1, 300)] + [("b", 1, ""), ("b", 2, " \tx ")]
+    df = spark.createDataFrame(rows, "path string, line_no long, value string").repartition(7)
+    out = str(tmp_path / "corpus")
+    words.write_corpus(df, out)
+    folder = [d for d in glob.glob(out + "/path=*") if "a.txt" in d][0]
+    lines = [ln.rstrip("\n") for f in sorted(glob.glob(os.path.join(folder, "part-*")))
+             for ln in open(f, encoding="utf-8")]
+    assert lines == [f"line {i}" for i in range(1, 300)]
+    back = sorted(r.value for r in words.text_lines_round_trip(df, str(tmp_path / "again")).collect())
+    assert back == sorted(r[2] for r in rows)
