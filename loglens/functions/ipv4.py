@@ -8,7 +8,7 @@ not. Its number is ``a*2^24 + b*2^16 + c*2^8 + d``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ._cols import as_col
@@ -26,15 +26,30 @@ def is_ipv4(addr: str | Column) -> Column:
     return F.coalesce(as_col(addr).rlike(IPV4_PATTERN), F.lit(False))
 
 
+def ipv4_value(addr: str | Column) -> Column:
+    """Number of an address already known to be valid (see ``is_ipv4``)."""
+    octets = F.split(as_col(addr), r"\.", -1)
+    return (F.get(octets, 0).cast("bigint") * 16777216
+            + F.get(octets, 1).cast("bigint") * 65536
+            + F.get(octets, 2).cast("bigint") * 256
+            + F.get(octets, 3).cast("bigint"))
+
+
 def ipv4_number(addr: str | Column) -> Column:
     """``BIGINT`` number of a dotted address, null when it is not valid."""
     c = as_col(addr)
-    octets = F.split(c, r"\.", -1)
-    number = (F.get(octets, 0).cast("bigint") * 16777216
-              + F.get(octets, 1).cast("bigint") * 65536
-              + F.get(octets, 2).cast("bigint") * 256
-              + F.get(octets, 3).cast("bigint"))
-    return F.when(is_ipv4(c), number)
+    return F.when(is_ipv4(c), ipv4_value(c))
+
+
+def valid_clients(df: DataFrame, line: str = "line", keep: list | None = None) -> DataFrame:
+    """Rows whose client address is valid, as ``(*keep, client, ip_number)``.
+
+    The address pattern is tested once per row, in the filter; the number is
+    then computed from the already valid text.
+    """
+    keep = keep or []
+    c = df.select(*keep, client_field(line).alias("client")).where(is_ipv4("client"))
+    return c.select(*c.columns, ipv4_value("client").alias("ip_number"))
 
 
 def ipv4_text(number: str | Column) -> Column:

@@ -28,14 +28,35 @@ def url_path(url: str | Column) -> Column:
     return F.regexp_replace(path, r"/+\z", "")
 
 
+def url_segments(url: str | Column) -> Column:
+    """Path segments of a URL under the URL rule (element 0 is empty)."""
+    return F.split(url_path(url), "/", -1)
+
+
+def section_item(segments: str | Column) -> Column:
+    """``STRUCT<section, item, valid>`` from ``url_segments``; section and
+    item are null for an invalid URL.
+
+    Select the segments into a column of their own first (as
+    ``with_section_item`` does): the fields refer to them several times.
+    """
+    seg = as_col(segments)
+    section = F.get(seg, 1)
+    item = F.get(seg, 2)
+    valid = F.coalesce(section != "", F.lit(False)) & F.coalesce(item != "", F.lit(False))
+    return F.struct(F.when(valid, section).alias("section"), F.when(valid, item).alias("item"),
+                    valid.alias("valid"))
+
+
 def url_section_item(url: str | Column) -> Column:
-    """``STRUCT<section, item, valid>``: segments 1 and 2 of the URL path and
-    whether both exist; section and item are null for an invalid URL."""
-    segments = F.split(url_path(url), "/", -1)
-    section = F.get(segments, 1)
-    item = F.get(segments, 2)
-    valid = (F.coalesce(section != "", F.lit(False)) & F.coalesce(item != "", F.lit(False)))
-    return F.struct(
-        F.when(valid, section).alias("section"),
-        F.when(valid, item).alias("item"),
-        valid.alias("valid"))
+    """``section_item`` of a URL as one expression (convenient for small
+    inputs; ``with_section_item`` parses each URL once)."""
+    return section_item(url_segments(url))
+
+
+def with_section_item(df, url: str = "url", keep: list[str] | None = None):
+    """``keep`` columns (default all) plus ``section``, ``item`` and
+    ``valid``, parsing each URL once."""
+    keep = list(df.columns) if keep is None else keep
+    seg = df.select(*keep, url_segments(url).alias("_seg"))
+    return seg.select(*keep, section_item("_seg").alias("_p")).select(*keep, "_p.section", "_p.item", "_p.valid")

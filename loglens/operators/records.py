@@ -30,14 +30,14 @@ def _typed(fields: Column, pos: int, type_name: str, strip: str) -> tuple[Column
 def _apply(df: DataFrame, fields: Column, spec: list[tuple[int, str, str]], min_fields: int,
            keep: list[str], on_invalid: str, strip: str, what: str) -> DataFrame:
     f = df.select(*keep, fields.alias("_f"))
-    typed = [(name,) + _typed(F.col("_f"), pos, t, strip) for pos, name, t in spec]
-    f = f.select(*keep, "_f", *[v.alias(f"_v_{n}") for n, v, _ in typed],
-                 *[ok.alias(f"_ok_{n}") for n, _, ok in typed])
+    typed = [(name, _typed(F.col("_f"), pos, t, strip)[0]) for pos, name, t in spec]
+    f = f.select(*keep, "_f", *[v.alias(f"_v_{n}") for n, v in typed])
     valid = F.size("_f") >= min_fields
-    for n, _, _ in typed:
-        valid = valid & F.col(f"_ok_{n}")
+    for n, _ in typed:
+        valid = valid & F.col(f"_v_{n}").isNotNull()
     valid = F.coalesce(valid, F.lit(False))
-    out = f.select(*keep, *[F.when(valid, F.col(f"_v_{n}")).alias(n) for n, _, _ in typed], valid.alias("valid"))
+    f = f.select(*keep, *[f"_v_{n}" for n, _ in typed], valid.alias("valid"))
+    out = f.select(*keep, *[F.when(F.col("valid"), F.col(f"_v_{n}")).alias(n) for n, _ in typed], "valid")
     if on_invalid == "drop":
         return out.where("valid").drop("valid")
     if on_invalid == "error":

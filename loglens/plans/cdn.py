@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.accesslog import event_local_date, response_size
-from ..functions.ipv4 import client_field, ipv4_number, ipv4_text
+from ..functions.ipv4 import client_field, ipv4_number, ipv4_text, valid_clients
 from ..functions.records import delimited_fields, parse_integer
 from ..operators.joins import RangeTable, assert_disjoint, overlap_flags, prepare_ranges, range_join, range_lookup
 from ..operators.layout import cluster_by, with_partition_id
@@ -114,9 +114,8 @@ def invalid_log_lines(log: DataFrame) -> DataFrame:
 
 def hits_per_address(log: DataFrame, extra: list | None = None) -> DataFrame:
     """``(ip_number, *extra, hits)`` over lines with a valid client."""
-    c = log.select(ipv4_number(client_field("line")).alias("ip_number"), *(extra or []))
-    return (c.where(F.col("ip_number").isNotNull())
-            .groupBy(*c.columns).agg(F.count(F.lit(1)).alias("hits")))
+    c = valid_clients(log, keep=["line"] + list(extra or [])).drop("client", "line")
+    return c.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("hits"))
 
 
 def rule_ranges(rules: DataFrame, cols: list[str]) -> RangeTable:
@@ -144,8 +143,7 @@ def located_hits(log: DataFrame, rules: DataFrame, cols: list[str], how: str = "
     address once however busy it is.
     """
     ranges = rule_ranges(rules, cols)
-    rows = log.select(ipv4_number(client_field("line")).alias("ip_number"), *(extra or []))
-    rows = rows.where(F.col("ip_number").isNotNull())
+    rows = valid_clients(log, keep=["line"] + list(extra or [])).drop("client", "line")
     if ranges.broadcast:
         points = rows.withColumn("hits", F.lit(1).cast("bigint"))
     else:

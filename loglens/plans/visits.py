@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.urls import url_section_item
+from ..functions.urls import with_section_item
 from ..operators.aggregates import count_by, distinct_keys
 from ..operators.layout import partition_per_key
 from ..operators.ranking import top_k, top_n_lists, top_n_per_group
@@ -22,13 +22,12 @@ KNOWN_SECTIONS = ["cloud", "datasys", "design", "embedded", "finance", "frontend
 
 def parse_visit_urls(visits: DataFrame, url: str = "url") -> DataFrame:
     """Every row with ``section``, ``item`` and ``valid`` added."""
-    parsed = visits.withColumn("_p", url_section_item(url))
-    return parsed.select(*visits.columns, "_p.section", "_p.item", "_p.valid")
+    return with_section_item(visits, url)
 
 
 def valid_visits(visits: DataFrame, url: str = "url", keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
-    return parse_visit_urls(visits.select(url, *keep), url).where("valid").select(*keep, "section", "item")
+    return with_section_item(visits, url, keep).where("valid").select(*keep, "section", "item")
 
 
 def section_item_counts(visits: DataFrame, url: str = "url") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.accesslog import event_local_date, event_time, parse_access_line
+from ..functions.accesslog import event_local_date, event_time, with_access_fields
 from ..functions.ipv4 import client_field, ipv4_number
 from ..operators.joins import explode_bins
 from ..operators.ranking import best_per_group, top_n_per_group
@@ -93,7 +93,7 @@ def cdn_log_ingest(log: DataFrame, work_dir: str, dedup_window: str = "1 hour")
     ``work_dir/quarantine``.
     """
     spark = log.sparkSession
-    parsed = log.select("received_at", "line", parse_access_line("line").alias("p"))
+    parsed = with_access_fields(log.select("received_at", "line"))
     good = (parsed.where("p.parsed")
             .withWatermark("received_at", dedup_window)
             .dropDuplicates(["received_at", "line"])
