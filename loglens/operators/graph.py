@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import DEFAULT_MAX_HOT_KEYS, hot_keys, join_split_hot
+
 
 class _Rounds:
     """Keeps the current round's table persisted and the previous one freed."""
@@ -40,7 +42,8 @@ class _Rounds:
 
 
 def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-                       tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 1) -> DataFrame:
+                       tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 1,
+                       max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Stationary random-walk score (PageRank) of every vertex on an edge.
 
     ``edges`` should be distinct and free of self-loops. With N vertices,
@@ -48,10 +51,15 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
     the total score of vertices without out-edges; scores sum to 1. Iterates
     until the L1 change is below ``tol`` or ``max_iter`` rounds.
 
+    Vertices with more than ``1/max_hot`` of all edges are split off in the
+    per-round join (see ``join_split_hot``).
+
     Returns ``(node, score)``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).checkpoint()
+    total = outdeg.select(F.coalesce(F.sum("outdeg"), F.lit(0))).first()[0]
+    hot = hot_keys(outdeg, "src", "outdeg", total, max_hot).checkpoint()
     weighted = (e.join(outdeg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
                 .repartition("src")
@@ -69,7 +77,7 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
     base = (1.0 - damping) / n
     rounds = _Rounds(checkpoint_every)
     for _ in range(max_iter):
-        contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "score"), "src")
+        contrib = (join_split_hot(weighted, ranks.select(F.col("node").alias("src"), "score"), "src", hot)
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("c")))
         new_score = F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
         nxt = rounds.advance(ranks.join(contrib, ranks.node == contrib.dst, "left")
@@ -83,13 +91,14 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
+                         checkpoint_every: int = 1, max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Smallest vertex name of each vertex's connected component.
 
     ``links`` are undirected. Labels start as the vertex itself; each round
     takes the minimum over neighbours and then jumps once through the label's
     own label, so paths shrink geometrically. Minimum is a combinable
-    aggregate, so high-degree vertices are reduced map-side.
+    aggregate, so high-degree vertices are reduced map-side, and vertices
+    with more than ``1/max_hot`` of all links are split off in the join.
 
     Returns ``(node, component)``.
     """
@@ -99,10 +108,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter:
            .distinct()
            .repartition("src")
            .checkpoint())
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    degree = und.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
+    total = degree.select(F.coalesce(F.sum("deg"), F.lit(0))).first()[0]
+    hot = hot_keys(degree, "src", "deg", total, max_hot).checkpoint()
+    labels = degree.select(F.col("src").alias("node"), F.col("src").alias("label"))
     rounds = _Rounds(checkpoint_every)
     for _ in range(max_iter):
-        nbr = (und.join(labels.select(F.col("node").alias("src"), "label"), "src")
+        nbr = (join_split_hot(und, labels.select(F.col("node").alias("src"), "label"), "src", hot)
                .groupBy("dst").agg(F.min("label").alias("nbr")))
         stepped = (labels.join(nbr, labels.node == nbr.dst, "left")
                    .select("node", F.col("label").alias("old"),

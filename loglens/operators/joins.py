@@ -128,3 +128,27 @@ def range_lookup(points: DataFrame, ranges: RangeTable, point: str, how: str = "
     keys = points.select(point).where(F.col(point).isNotNull()).distinct()
     found = range_join(keys, ranges, point, how="inner")
     return points.join(found, point, how)
+
+
+DEFAULT_MAX_HOT_KEYS = 1000
+
+
+def hot_keys(counts: DataFrame, key: str, count: str, total: int, max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Keys holding more than ``total / max_hot`` rows: at most ``max_hot``
+    of them, so the result may be broadcast."""
+    return counts.where(F.col(count) > F.lit(total / max_hot)).select(key)
+
+
+def join_split_hot(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Inner equi-join of a large table to a table with one row per key,
+    with the keys in ``hot`` (a bounded set) split off.
+
+    Rows of hot keys meet a broadcast of their few ``small`` rows where they
+    lie, without moving; all other rows take the ordinary join. A key holding
+    a third of ``big`` therefore never lands in a single join task.
+    """
+    hot_b = F.broadcast(hot)
+    hot_small = F.broadcast(small.join(hot_b, key, "left_semi"))
+    hot_part = big.join(hot_b, key, "left_semi").join(hot_small, key)
+    cold_part = big.join(hot_b, key, "left_anti").join(small, key)
+    return hot_part.unionByName(cold_part)
