@@ -11,7 +11,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, app_name: str = "loglens",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and the UI off.
+    """A session with adaptive execution on, the UI off and the RocksDB
+    state store for streams (state lives off the JVM heap, so large stream
+    state does not pressure executors' garbage collection).
 
     On a cluster leave ``master`` unset so the launcher decides.
     """
@@ -20,7 +22,9 @@ def build_session(master: str | None = None, app_name: str = "loglens",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

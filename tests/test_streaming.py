@@ -115,3 +115,19 @@ def test_table_stream_reads_whole_table(spark, sf01, tmp_path, name):
         "checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.read.parquet(out).count() == df.count()
+
+
+def test_streams_run_on_rocksdb_state(spark, tmp_path, sf01):
+    """The stateful jobs also run with the RocksDB state store."""
+    active = spark
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = active.conf.get(key, None)
+    active.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        got = jobs.most_followed_stream_job(active, sf01, str(tmp_path / "w"))
+        assert_same(got, sf01, follows.MOST_FOLLOWED_PER_CATEGORY_SQL)
+    finally:
+        if before is None:
+            active.conf.unset(key)
+        else:
+            active.conf.set(key, before)
