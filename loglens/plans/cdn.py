@@ -273,12 +273,28 @@ def distinct_clients_exact(log: DataFrame, rules: DataFrame) -> DataFrame:
     return located.groupBy(F.col("province").alias("location")).agg(F.count(F.lit(1)).alias("clients"))
 
 
-def approx_distinct_clients_by_region(log: DataFrame, rules: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct addresses per province: each row is located by
-    a broadcast join with no shuffle, and only per-task sketches move."""
+def approx_distinct_clients_by_region(log: DataFrame, rules: DataFrame, rsd: float = 0.01,
+                                      exact_below: int = 200) -> DataFrame:
+    """Distinct client addresses per province in bounded memory.
+
+    Every row is located by a broadcast join with no shuffle and only
+    HyperLogLog++ sketches (relative error ``rsd``) move. Sketches can merge
+    two addresses in one register, so a small province could be undercounted
+    by one; provinces whose estimate is at most ``exact_below`` are therefore
+    counted exactly in a second pass restricted to them. That list holds at
+    most one row per province, so it is broadcast, and the exact pass moves
+    at most ``exact_below`` distinct addresses per listed province.
+    """
     located = locate(log_clients(log, keep=[]).where(F.col("ip_number").isNotNull()), rules, ["province"])
-    return located.groupBy(F.col("province").alias("location")).agg(
-        F.approx_count_distinct("ip_number", rsd).alias("approx_clients"))
+    located = located.select(F.col("province").alias("location"), "ip_number")
+    approx = (located.groupBy("location")
+              .agg(F.approx_count_distinct("ip_number", rsd).alias("approx_clients"))
+              .checkpoint())
+    small = approx.where(F.col("approx_clients") <= exact_below).select(F.col("location").alias("_small"))
+    exact = (located.join(F.broadcast(small), F.col("location").eqNullSafe(F.col("_small")), "left_semi")
+             .groupBy("location").agg(F.count_distinct("ip_number").alias("_exact")))
+    joined = approx.join(exact, approx.location.eqNullSafe(exact.location), "left")
+    return joined.select(approx.location, F.coalesce("_exact", "approx_clients").alias("approx_clients"))
 
 
 def approx_bytes_quantiles_by_region(log: DataFrame, rules: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -260,3 +260,15 @@ def test_corpus_files_keep_line_order(spark, tmp_path):
     assert lines == [f"line {i}" for i in range(1, 300)]
     back = sorted(r.value for r in words.text_lines_round_trip(df, str(tmp_path / "again")).collect())
     assert back == sorted(r[2] for r in rows)
+
+
+def test_approx_distinct_is_exact_for_small_provinces(spark):
+    # Made-up rules and requests: one province with 150 addresses, one with 3000.
+    rules = rules_df(spark, ["a,0,999999,甲省", "b,1000000,1999999,乙省"])
+    addrs = [f"0.{i // 256}.{i % 256}.1" for i in range(150)] + \
+            [f"0.{16 + i // 256}.{i % 256}.7" for i in range(3000)] + ["9.9.9.9", "9.9.9.9"]
+    got = {r.location: r.approx_clients for r in cdn.approx_distinct_clients_by_region(log_df(spark, addrs), rules)
+           .collect()}
+    assert got["甲省"] == 150
+    assert got[None] == 1
+    assert abs(got["乙省"] - 3000) <= 150
