@@ -1,14 +1,22 @@
-"""Jobs without a fixed answer, checked against brute force or their laws."""
+"""Jobs without a fixed answer, checked against brute force or their laws,
+on the regular tables and on the copies with nulls and repeated rows."""
 
 import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import cdn, follows, keyed, visits, words
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf01(request, data_root):
+    import os
+    return os.path.join(data_root, request.param)
+
+
 def _edges_local(spark, sf01):
     return [tuple(r) for r in follows.follow_graph_edges(
         spark.read.parquet(f"{sf01}/follow_edges.parquet")).collect()]
