@@ -57,8 +57,11 @@ def top_sections(visits: DataFrame, k: int = 5, url: str = "url") -> DataFrame:
 
 
 def visits_per_section_hour(visits: DataFrame) -> DataFrame:
+    """Visits per section and UTC hour; the hour is computed from epoch
+    seconds, so the session time zone does not matter."""
     v = valid_visits(visits, keep=["visited_at"])
-    return count_by(v.withColumn("hour", F.date_trunc("hour", "visited_at")), "section", "hour", name="visits")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("visited_at") / 3600) * 3600)
+    return count_by(v.withColumn("hour", hour), "section", "hour", name="visits")
 
 
 def partition_per_section(visits: DataFrame, sections: list[str] = KNOWN_SECTIONS) -> DataFrame:

@@ -272,3 +272,18 @@ def test_approx_distinct_is_exact_for_small_provinces(spark):
     assert got["甲省"] == 150
     assert got[None] == 1
     assert abs(got["乙省"] - 3000) <= 150
+
+
+def test_visit_hours_ignore_session_time_zone(spark):
+    rows = spark.createDataFrame([(dt.datetime(2026, 12, 1, 7, 59, 59), "http://h/a/b"),
+                                  (dt.datetime(2026, 12, 1, 8, 0, 0), "http://h/a/b")],
+                                 "visited_at timestamp, url string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted((r.h, r.visits) for r in visits.visits_per_section_hour(rows)
+                     .select(F.unix_seconds("hour").alias("h"), "visits").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    base = int(dt.datetime(2026, 12, 1, 7, tzinfo=dt.timezone.utc).timestamp())
+    assert got == [(base, 1), (base + 3600, 1)]
