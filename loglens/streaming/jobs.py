@@ -154,3 +154,26 @@ def hits_by_region_stream_run(spark, tables_dir, work_dir=None):
 
 def cdn_log_ingest_run(spark, tables_dir, work_dir=None):
     return cdn_log_ingest_job(spark, tables_dir, _work(spark, work_dir, "cdn-ingest"))
+
+
+# Reference SQL (DuckDB) for the typed ingest: distinct rows whose line has
+# the access-log shape with a valid client address.
+def _ingest_sql() -> str:
+    from ..functions.accesslog import ACCESS_LINE_PATTERN
+    pattern = ACCESS_LINE_PATTERN.replace("'", "''")
+    names = "['client', 't', 'method', 'path', 'version', 'status', 'size', 'referer', 'agent']"
+    return f"""
+WITH d AS (SELECT DISTINCT received_at, line FROM cdn_log),
+g AS (SELECT received_at, regexp_extract(line, '{pattern}', {names}) AS s FROM d
+      WHERE regexp_matches(line, '{pattern}'))
+SELECT received_at, s.client,
+       CAST(split_part(s.client, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(s.client, '.', 2) AS BIGINT) * 65536
+         + CAST(split_part(s.client, '.', 3) AS BIGINT) * 256 + CAST(split_part(s.client, '.', 4) AS BIGINT) AS ip_number,
+       strptime(s.t, '%Y-%m-%dT%H:%M:%S%z') AS event_time, s.method, s.path, TRY_CAST(s.status AS INTEGER) AS status,
+       CASE WHEN s.size <> '-' THEN TRY_CAST(s.size AS BIGINT) END AS size,
+       CASE WHEN s.referer <> '-' THEN s.referer END AS referer, s.agent
+FROM g
+"""
+
+
+CDN_LOG_INGEST_SQL = _ingest_sql()

@@ -131,3 +131,10 @@ def test_streams_run_on_rocksdb_state(spark, tmp_path, sf01):
             active.conf.unset(key)
         else:
             active.conf.set(key, before)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cdn_log_ingest_matches_sql(spark, data_root, tmp_path, folder):
+    tables = os.path.join(data_root, folder)
+    got = jobs.cdn_log_ingest_job(spark, tables, str(tmp_path / "w"))
+    assert_same(got, tables, jobs.CDN_LOG_INGEST_SQL)
