@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from .joins import DEFAULT_MAX_HOT_KEYS, hot_keys, join_split_hot
 
 
@@ -56,6 +57,7 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
 
     Returns ``(node, score)``.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).checkpoint()
     total = outdeg.select(F.coalesce(F.sum("outdeg"), F.lit(0))).first()[0]
@@ -102,6 +104,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter:
 
     Returns ``(node, component)``.
     """
+    shared_dir(links.sparkSession)
     und = (links.select(F.col(a).alias("src"), F.col(b).alias("dst"))
            .union(links.select(F.col(b).alias("src"), F.col(a).alias("dst")))
            .where(F.col("src") != F.col("dst"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def _cols(xs) -> list:
     return [xs] if isinstance(xs, (str, Column)) else list(xs)
@@ -67,6 +69,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     shared folder. Row counts per partition give each partition's offset; that
     table has one row per partition, so broadcasting it is bounded.
     """
+    shared_dir(df.sparkSession)
     tagged = (df.orderBy(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint())

@@ -26,7 +26,7 @@ from ..functions.records import delimited_fields, parse_integer
 from ..operators.joins import RangeTable, assert_disjoint, overlap_flags, prepare_ranges, range_join, range_lookup
 from ..operators.layout import cluster_by, with_partition_id
 from ..operators.ranking import top_n_per_group
-from ..session import new_work_dir
+from ..session import new_work_dir, shared_dir
 from ..sources.jdbc import append_jdbc
 from ..sources.tables import read_table
 
@@ -204,6 +204,7 @@ def hits_by_region_load(log: DataFrame, rules: DataFrame, load_date: dt.date, ur
     The small result is checkpointed before the append, so the returned rows
     are exactly those written and the log is not scanned twice for them.
     """
+    shared_dir(log.sparkSession)
     result = dated(hits_by_region(log, rules), load_date).checkpoint()
     if quarantine_path:
         invalid_log_lines(log).write.mode("append").parquet(quarantine_path)
@@ -231,6 +232,7 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 def hits_by_region_upsert(log: DataFrame, rules: DataFrame, store_path: str, load_date: dt.date,
                           quarantine_path: str | None = None) -> DataFrame:
     """Idempotent daily load into the partitioned store; returns the store."""
+    shared_dir(log.sparkSession)
     result = dated(hits_by_region(log, rules), load_date).checkpoint()
     if quarantine_path:
         invalid_log_lines(log).write.mode("append").parquet(quarantine_path)
@@ -285,6 +287,7 @@ def approx_distinct_clients_by_region(log: DataFrame, rules: DataFrame, rsd: flo
     most one row per province, so it is broadcast, and the exact pass moves
     at most ``exact_below`` distinct addresses per listed province.
     """
+    shared_dir(log.sparkSession)
     located = locate(log_clients(log, keep=[]).where(F.col("ip_number").isNotNull()), rules, ["province"])
     located = located.select(F.col("province").alias("location"), "ip_number")
     approx = (located.groupBy("location")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,17 +37,30 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs put checkpoints, stream state and written tables under it, so it must
-    be on storage that every executor and the driver can reach.
+    be on storage that every executor and the driver can reach. When nothing
+    is set and the session runs in local mode (one machine, where a local
+    folder is shared by every task), a new temporary folder is used; on a
+    cluster an unset folder is an error.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs")
+        path = tempfile.mkdtemp(prefix="loglens-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized by a reliable checkpoint under the shared folder,
+    which cuts its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
