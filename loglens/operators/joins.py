@@ -80,20 +80,20 @@ class RangeTable:
 
 def prepare_ranges(ranges: DataFrame, lo: str, hi: str, bin_bits: int = DEFAULT_BIN_BITS,
                    broadcast_rows: int | None = None, disjoint_key: str | None = None) -> RangeTable:
-    """Explodes ``ranges`` over their bins and counts the result once, so the
-    broadcast decision rests on a measured size (``broadcast_rows``, by
-    default ``DEFAULT_BROADCAST_ROWS``).
-
-    A table within the bound is persisted, so the size count, the optional
-    overlap check (``disjoint_key`` names the range id) and the broadcast all
-    read it once; a larger one is left to be recomputed by each consumer
-    rather than pinned in executor memory.
+    """Explodes ``ranges`` over their bins and checks the size, so the
+    broadcast decision rests on a proven bound (``broadcast_rows``, by
+    default ``DEFAULT_BROADCAST_ROWS``). The check counts at most one row past
+    the bound, so a huge table is not scanned to the end.
+
+    A table within the bound is persisted, so the optional overlap check
+    (``disjoint_key`` names the range id) and the broadcast read it once; a
+    larger one is recomputed by each consumer rather than pinned in storage.
     """
     limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    exploded = explode_bins(ranges, lo, hi, bin_bits, name="_rbin").persist(StorageLevel.MEMORY_AND_DISK)
-    fits = exploded.count() <= limit
-    if not fits:
-        exploded.unpersist()
+    exploded = explode_bins(ranges, lo, hi, bin_bits, name="_rbin")
+    fits = exploded.limit(limit + 1).count() <= limit
+    if fits:
+        exploded = exploded.persist(StorageLevel.MEMORY_AND_DISK)
     if disjoint_key is not None:
         _raise_if_overlapping(_overlaps_in_bins(exploded, disjoint_key, lo, hi, "_rbin"), disjoint_key)
     return RangeTable(exploded, lo, hi, bin_bits, fits)

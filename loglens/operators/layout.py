@@ -38,9 +38,9 @@ def partition_per_key(df: DataFrame, key: str, keys: list | None = None,
     spark = df.sparkSession
     if keys is None:
         found = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
-        k = found.count()
+        k = found.limit(max_keys + 1).count()
         if k > max_keys:
-            raise ValueError(f"{k} distinct keys, above max_keys={max_keys}")
+            raise ValueError(f"more than max_keys={max_keys} distinct keys")
         ids = found.select("_key", F.row_number().over(Window.orderBy("_key")).cast("int").alias(name))
     else:
         if len(keys) > max_keys:
