@@ -461,7 +461,7 @@ def customer_range_hits_job(spark, tables_dir):
                                read_table(spark, tables_dir, "events"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _OCT = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _TRIMMED = "regexp_replace(f[{i}], '^[ \\t]+|[ \\t]+$', '', 'g')"

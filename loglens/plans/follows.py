@@ -152,7 +152,7 @@ def event_type_top_users_job(spark, tables_dir):
     return event_type_top_users(read_table(spark, tables_dir, "events"))
 
 
-# Reference SQL (DuckDB) for the follower jobs, over a view ``follow_edges``.
+# Expected-result SQL (DuckDB) for the follower jobs, over a view ``follow_edges``.
 _EDGE_FIELDS_SQL = r"""
 parsed AS (
   SELECT followed_at, line,

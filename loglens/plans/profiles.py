@@ -82,7 +82,7 @@ def part_rank_job(spark, tables_dir):
     return part_rank(read_table(spark, tables_dir, "part"))
 
 
-# Reference SQL (DuckDB) for the profile jobs.
+# Expected-result SQL (DuckDB) for the profile jobs.
 _PROFILE_SQL = r"""
 f AS (SELECT line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM profile_lines),
 p AS (

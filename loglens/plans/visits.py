@@ -112,7 +112,7 @@ def page_section_top_items_job(spark, tables_dir):
     return top_items_by_section(read_table(spark, tables_dir, "pages"))
 
 
-# Reference SQL (DuckDB) for the visit jobs. ``{table}`` is the visit view.
+# Expected-result SQL (DuckDB) for the visit jobs. ``{table}`` is the visit view.
 _URL_SQL = r"""
 trimmed AS (
   SELECT *, regexp_replace(url, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS u FROM {table}),

@@ -146,7 +146,7 @@ def text_lines_round_trip_job(spark, tables_dir, out_path: str | None = None):
     return text_lines_round_trip(_lines(spark, tables_dir), out)
 
 
-# Reference SQL (DuckDB) for the word jobs.
+# Expected-result SQL (DuckDB) for the word jobs.
 _TOKENS_SQL = """
 toks AS (
   SELECT *, unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]

@@ -156,7 +156,7 @@ def cdn_log_ingest_run(spark, tables_dir, work_dir=None):
     return cdn_log_ingest_job(spark, tables_dir, _work(spark, work_dir, "cdn-ingest"))
 
 
-# Reference SQL (DuckDB) for the typed ingest: distinct rows whose line has
+# Expected-result SQL (DuckDB) for the typed ingest: distinct rows whose line has
 # the access-log shape with a valid client address.
 def _ingest_sql() -> str:
     from ..functions.accesslog import ACCESS_LINE_PATTERN
