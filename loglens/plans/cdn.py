@@ -31,6 +31,7 @@ from ..sources.jdbc import append_jdbc
 from ..sources.tables import read_table
 
 MAX_IPV4 = 4294967295
+# Date stamped on the daily regional counts when the caller gives none.
 LOAD_DATE = dt.date(2026, 12, 8)
 
 
