@@ -61,7 +61,7 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).checkpoint()
     total = outdeg.select(F.coalesce(F.sum("outdeg"), F.lit(0))).first()[0]
-    hot = hot_keys(outdeg, "src", "outdeg", total, max_hot).checkpoint()
+    hot = hot_keys(outdeg, "src", "outdeg", total, max_hot)
     weighted = (e.join(outdeg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
                 .repartition("src")
@@ -113,7 +113,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter:
            .checkpoint())
     degree = und.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     total = degree.select(F.coalesce(F.sum("deg"), F.lit(0))).first()[0]
-    hot = hot_keys(degree, "src", "deg", total, max_hot).checkpoint()
+    hot = hot_keys(degree, "src", "deg", total, max_hot)
     labels = degree.select(F.col("src").alias("node"), F.col("src").alias("label"))
     rounds = _Rounds(checkpoint_every)
     for _ in range(max_iter):
