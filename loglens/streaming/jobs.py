@@ -177,3 +177,13 @@ FROM g
 
 
 CDN_LOG_INGEST_SQL = _ingest_sql()
+
+
+# Expected-result SQL (DuckDB) for the hourly stream's side output: every
+# line that arrived more than two hours after its bracketed event time.
+HITS_BY_REGION_LATE_LINES_SQL = r"""
+SELECT received_at, line FROM cdn_log
+WHERE regexp_matches(line, '\[\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\]')
+  AND received_at > strptime(regexp_extract(line, '\[(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2})\]', 1),
+                             '%Y-%m-%dT%H:%M:%S%z') + INTERVAL 2 HOUR
+"""

@@ -79,7 +79,8 @@ def test_hits_by_region_stream_sets_late_rows_aside(spark, sf01, tmp_path):
     late = spark.read.parquet(f"{work}/late")
     assert late.count() > 0
     assert set(late.columns) == {"received_at", "line", "batch_id"}
-    assert got.count() > 0
+    assert_same(late.select("received_at", "line"), sf01, jobs.HITS_BY_REGION_LATE_LINES_SQL)
+    assert_same(got, sf01, cdn.HITS_BY_REGION_STREAM_SQL)
 
 
 def test_cdn_log_ingest_restart(spark, sf01, tmp_path):
