@@ -287,3 +287,12 @@ def test_visit_hours_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     base = int(dt.datetime(2026, 12, 1, 7, tzinfo=dt.timezone.utc).timestamp())
     assert got == [(base, 1), (base + 3600, 1)]
+
+
+def test_profile_quarantine_holds_invalid_lines(spark, tmp_path):
+    raw = ["1,a,30,50", "x,b,1,1", "", "2,c,20,2147483648", "3,d,1,2"]
+    df = spark.createDataFrame([(i + 1, x) for i, x in enumerate(raw)], "line_no long, line string")
+    path = str(tmp_path / "quarantine")
+    profiles.quarantine_profiles(df, path)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert got == [(2, "x,b,1,1"), (3, ""), (4, "2,c,20,2147483648")]

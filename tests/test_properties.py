@@ -60,3 +60,16 @@ def test_best_is_top_one_for_any_partitioning(spark, rows, parts):
     want = sorted((g, min(items, key=lambda k: (-items[k], k.encode("utf-8"))), max(items.values()))
                   for g, items in local.items())
     assert best == want
+
+
+@SETTINGS
+@given(rows=counts_st, parts=st.integers(1, 5), n=st.integers(1, 3))
+def test_top_lists_flatten_to_top_rows(spark, rows, parts, n):
+    from loglens.operators.ranking import top_n_lists
+    df = spark.createDataFrame(rows, "g string, item string, n long").groupBy("g", "item").agg(
+        F.sum("n").alias("n")).repartition(parts)
+    order = [F.desc("n"), F.asc("item")]
+    flat = sorted((r.g, r.rank, r.item, r.n) for r in top_n_per_group(df, "g", order, n).collect())
+    lists = top_n_lists(df, "g", order, n, ["item", "n"]).collect()
+    from_lists = sorted((r.g, i + 1, e.item, e.n) for r in lists for i, e in enumerate(r.top))
+    assert flat == from_lists
