@@ -96,7 +96,7 @@ def ip_rule_check(rules: DataFrame) -> DataFrame:
 def log_clients(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Log rows with ``client`` and ``ip_number`` (null when invalid)."""
     keep = keep if keep is not None else list(log.columns)
-    c = log.select(*keep, *([] if "line" in keep else ["line"]), client_field("line").alias("client"))
+    c = log.select(*keep, client_field("line").alias("client"))
     return c.withColumn("ip_number", ipv4_number("client"))
 
 
@@ -115,7 +115,7 @@ def invalid_log_lines(log: DataFrame) -> DataFrame:
 
 def hits_per_address(log: DataFrame, extra: list | None = None) -> DataFrame:
     """``(ip_number, *extra, hits)`` over lines with a valid client."""
-    c = valid_clients(log, keep=["line"] + list(extra or [])).drop("client", "line")
+    c = valid_clients(log, keep=list(extra or [])).drop("client")
     return c.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -144,7 +144,7 @@ def located_hits(log: DataFrame, rules: DataFrame, cols: list[str], how: str = "
     address once however busy it is.
     """
     ranges = rule_ranges(rules, cols)
-    rows = valid_clients(log, keep=["line"] + list(extra or [])).drop("client", "line")
+    rows = valid_clients(log, keep=list(extra or [])).drop("client")
     if ranges.broadcast:
         points = rows.withColumn("hits", F.lit(1).cast("bigint"))
     else:
@@ -304,7 +304,7 @@ def approx_distinct_clients_by_region(log: DataFrame, rules: DataFrame, rsd: flo
 def approx_bytes_quantiles_by_region(log: DataFrame, rules: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of response size per province
     (Greenwald-Khanna summaries merged across tasks)."""
-    rows = log_clients(log, keep=[]).select("ip_number", response_size("line").alias("size"))
+    rows = log_clients(log, keep=["line"]).select("ip_number", response_size("line").alias("size"))
     rows = rows.where(F.col("ip_number").isNotNull() & F.col("size").isNotNull())
     located = locate(rows, rules, ["province"], how="inner")
     q = F.percentile_approx("size", [0.5, 0.95], accuracy)
@@ -319,7 +319,7 @@ def sample_requests(log: DataFrame, fraction: float = 0.01, seed: int = 20261208
 
 def cluster_requests_by_client(log: DataFrame, n: int = 64) -> DataFrame:
     """Valid rows hash-partitioned into ``n`` partitions by client."""
-    valid = log_clients(log, keep=[]).where(F.col("ip_number").isNotNull()).select("client", "line")
+    valid = log_clients(log, keep=["line"]).where(F.col("ip_number").isNotNull()).select("client", "line")
     return with_partition_id(cluster_by(valid, "client", n))
 
 

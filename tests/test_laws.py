@@ -102,7 +102,7 @@ def test_approx_quantiles_rank_law(spark, sf01):
     log = spark.read.parquet(f"{sf01}/cdn_log.parquet")
     rules = spark.read.parquet(f"{sf01}/ip_rules.parquet")
     from loglens.functions.accesslog import response_size
-    rows = cdn.locate(cdn.log_clients(log, keep=[]).select("ip_number", response_size("line").alias("size"))
+    rows = cdn.locate(cdn.log_clients(log, keep=["line"]).select("ip_number", response_size("line").alias("size"))
                       .where("ip_number is not null and size is not null"), rules,
                       ["province"], how="inner")
     sizes = {}
@@ -136,7 +136,7 @@ def test_cluster_requests_by_client_laws(spark, sf01):
     per = out.groupBy("client").agg(F.countDistinct("partition_id").alias("p"))
     assert per.where("p > 1").count() == 0
     assert out.agg(F.min("partition_id"), F.max("partition_id")).first()[0] >= 0
-    valid = cdn.log_clients(spark.read.parquet(f"{sf01}/cdn_log.parquet"), keep=[]).where(
+    valid = cdn.log_clients(spark.read.parquet(f"{sf01}/cdn_log.parquet"), keep=["line"]).where(
         "ip_number is not null").select("client", "line")
     assert out.select("client", "line").exceptAll(valid).count() == 0
     assert valid.exceptAll(out.select("client", "line")).count() == 0
