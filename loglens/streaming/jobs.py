@@ -52,7 +52,9 @@ def hits_by_region_stream(log: DataFrame, rules: DataFrame, work_dir: str,
     late lines go unchanged to ``work_dir/late``. The rest are located by a
     stream-static broadcast join with the rules and counted per UTC hour. The
     watermark, well above the two-hour lateness rule, lets Spark drop the
-    state of hours that can no longer change.
+    state of hours that can no longer change. It assumes lines arrive in
+    ``received_at`` order (with event clocks at most minutes ahead): then a
+    line the watermark would discard is already late by the two-hour rule.
     """
     spark = log.sparkSession
     table = F.broadcast(explode_bins(cdn.rule_table(rules).select("lo", "hi", "province"), "lo", "hi",
