@@ -73,3 +73,69 @@ def test_top_lists_flatten_to_top_rows(spark, rows, parts, n):
     lists = top_n_lists(df, "g", order, n, ["item", "n"]).collect()
     from_lists = sorted((r.g, i + 1, e.item, e.n) for r in lists for i, e in enumerate(r.top))
     assert flat == from_lists
+
+
+# Plain-Python statements of the text rules, used as the expected answers.
+def _tokens(line):
+    if line == "":
+        return [""]
+    body = line.rstrip(" ")
+    return [] if body == "" else body.split(" ")
+
+
+def _fields(line):
+    import re
+    body = re.sub(r"[ \t\n\x0b\f\r]+$", "", line)
+    return re.split(r"[ \t\n\x0b\f\r]+", body)
+
+
+def _section_item(url):
+    if url is None:
+        return (None, None, False)
+    u = url.strip("".join(chr(c) for c in range(0x21)))
+    low = u.lower()
+    scheme = next((s for s in ("http://", "https://", "ftp://", "file://") if low.startswith(s)), None)
+    if scheme is None:
+        return (None, None, False)
+    rest = u[len(scheme):]
+    cut = min([i for i in (rest.find("/"), rest.find("?"), rest.find("#")) if i >= 0] or [len(rest)])
+    path = rest[cut:]
+    end = min([i for i in (path.find("?"), path.find("#")) if i >= 0] or [len(path)])
+    path = path[:end].rstrip("/")
+    seg = path.split("/")
+    if len(seg) >= 3 and seg[1] and seg[2]:
+        return (seg[1], seg[2], True)
+    return (None, None, False)
+
+
+def _ipv4(text):
+    parts = text.split(".")
+    if len(parts) != 4 or not all(p.isascii() and p.isdigit() for p in parts):
+        return None
+    nums = [int(p) for p in parts]
+    if any(n > 255 for n in nums):
+        return None
+    return nums[0] * 16777216 + nums[1] * 65536 + nums[2] * 256 + nums[3]
+
+
+_PIECES = list(" \t\r\n\x0b\fab.é/?#:0129") + ["http://", "HTTPS://", "ftp://", "25", "256", "\x01"]
+text_st = st.lists(st.lists(st.sampled_from(_PIECES), max_size=14).map("".join), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(lines=text_st)
+def test_text_rules_match_plain_python(spark, lines):
+    from loglens.functions.ipv4 import ipv4_number
+    from loglens.functions.records import whitespace_fields
+    from loglens.functions.text import line_tokens
+    from loglens.functions.urls import with_section_item
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, v string")
+    rows = df.select("i", line_tokens("v").alias("t"), whitespace_fields("v").alias("f"),
+                     ipv4_number("v").alias("n")).orderBy("i").collect()
+    for r, line in zip(rows, lines):
+        assert r.t == _tokens(line)
+        assert r.f == _fields(line)
+        assert r.n == _ipv4(line)
+    parsed = with_section_item(df, "v").orderBy("i").collect()
+    for r, line in zip(parsed, lines):
+        assert (r.section, r.item, r.valid) == _section_item(line)
