@@ -139,3 +139,52 @@ def test_text_rules_match_plain_python(spark, lines):
     parsed = with_section_item(df, "v").orderBy("i").collect()
     for r, line in zip(parsed, lines):
         assert (r.section, r.item, r.valid) == _section_item(line)
+
+
+def _int_in(text, lo, hi, strip):
+    import re
+    t = text.strip(strip)
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if lo <= v <= hi else None
+
+
+def _profile(line):
+    parts = line.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    if len(parts) < 4:
+        return (None, None, None, None, False)
+    pid = _int_in(parts[0], -2 ** 63, 2 ** 63 - 1, " ")
+    age = _int_in(parts[2], -2 ** 31, 2 ** 31 - 1, " ")
+    score = _int_in(parts[3], -2 ** 31, 2 ** 31 - 1, " ")
+    if None in (pid, age, score):
+        return (None, None, None, None, False)
+    return (pid, parts[1], age, score, True)
+
+
+def _rule(line):
+    parts = line.split(",")
+    if len(parts) < 4:
+        return (None, None, None, False)
+    lo = _int_in(parts[1], 0, 4294967295, " \t")
+    hi = _int_in(parts[2], 0, 4294967295, " \t")
+    if lo is None or hi is None or lo > hi:
+        return (None, None, None, False)
+    return (lo, hi, parts[3], True)
+
+
+_RECORD_PIECES = [",", " ", "\t", "-", "+", "0", "7", "42", "4294967295", "4294967296", "2147483648", "x", "é", "\r"]
+record_st = st.lists(st.lists(st.sampled_from(_RECORD_PIECES), max_size=12).map("".join), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(lines=record_st)
+def test_record_rules_match_plain_python(spark, lines):
+    from loglens.plans import cdn, profiles
+    df = spark.createDataFrame([(i + 1, x) for i, x in enumerate(lines)], "line_no long, line string")
+    got = [tuple(r)[1:] for r in profiles.parse_profile_lines(df).orderBy("line_no").collect()]
+    assert got == [_profile(x) for x in lines]
+    rules = [tuple(r)[1:] for r in cdn.parse_ip_rules(df).orderBy("line_no").collect()]
+    assert rules == [_rule(x) for x in lines]
