@@ -296,3 +296,21 @@ def test_profile_quarantine_holds_invalid_lines(spark, tmp_path):
     profiles.quarantine_profiles(df, path)
     got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert got == [(2, "x,b,1,1"), (3, ""), (4, "2,c,20,2147483648")]
+
+
+def test_empty_inputs(spark):
+    lines = spark.createDataFrame([], "path string, line_no long, value string")
+    assert words.word_counts(lines).count() == 0
+    assert words.top_words(lines).count() == 0
+    assert [tuple(r) for r in words.distinct_word_count(lines).collect()] == [(0, 0)]
+    assert words.approx_top_words(lines).count() == 0
+    edges = spark.createDataFrame([], "followed_at timestamp, line string")
+    assert follows.most_followed_per_category(edges).count() == 0
+    assert follows.user_influence_rank(edges).count() == 0
+    assert follows.follower_components(edges).count() == 0
+    log = spark.createDataFrame([], "received_at timestamp, line string")
+    assert cdn.hits_by_region(log, rules_df(spark)).count() == 0
+    assert cdn.approx_distinct_clients_by_region(log, rules_df(spark)).count() == 0
+    no_rules = spark.createDataFrame([], "line_no long, line string")
+    assert [tuple(r) for r in cdn.hits_by_region(log_df(spark), no_rules).collect()] == [(None, 7)]
+    assert profiles.rank_profiles(spark.createDataFrame([], "line_no long, line string")).count() == 0
