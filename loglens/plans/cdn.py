@@ -301,9 +301,11 @@ def approx_distinct_clients_by_region(log: DataFrame, rules: DataFrame, rsd: flo
     return joined.select(approx.location, F.coalesce("_exact", "approx_clients").alias("approx_clients"))
 
 
-def approx_bytes_quantiles_by_region(log: DataFrame, rules: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_bytes_quantiles_by_region(log: DataFrame, rules: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of response size per province
-    (Greenwald-Khanna summaries merged across tasks)."""
+    (Greenwald-Khanna summaries merged across tasks). Each answer is a size
+    present in the data whose rank is within ``n / accuracy`` of the exact
+    rank; the default keeps that ten times inside a 1% rank error."""
     rows = log_clients(log, keep=["line"]).select("ip_number", response_size("line").alias("size"))
     rows = rows.where(F.col("ip_number").isNotNull() & F.col("size").isNotNull())
     located = locate(rows, rules, ["province"], how="inner")
