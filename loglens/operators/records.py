@@ -16,36 +16,40 @@ from ..functions.records import delimited_fields, parse_integer, whitespace_fiel
 _INTEGER_TYPES = {"int", "integer", "bigint", "long", "smallint", "tinyint"}
 
 
-def _typed(fields: Column, pos: int, type_name: str, strip: str) -> tuple[Column, Column]:
+def _typed(fields: Column, pos: int, type_name: str, strip: str) -> Column:
+    """Field ``pos`` as ``type_name``, null when it is absent or does not parse."""
     raw = F.get(fields, pos)
     if type_name.lower() in _INTEGER_TYPES:
-        value = parse_integer(raw, type_name, strip)
-        return value, value.isNotNull()
+        return parse_integer(raw, type_name, strip)
     if type_name.lower() in ("string", "str"):
-        return raw, raw.isNotNull()
-    value = F.trim(raw).try_cast(type_name)
-    return value, value.isNotNull()
+        return raw
+    return F.trim(raw).try_cast(type_name)
+
+
+def _with_policy(out: DataFrame, on_invalid: str, message: str) -> DataFrame:
+    """Applies the invalid-record policy to rows carrying a ``valid`` flag."""
+    if on_invalid == "null":
+        return out
+    if on_invalid == "drop":
+        return out.where("valid").drop("valid")
+    if on_invalid == "error":
+        check = F.when(~F.col("valid"), F.raise_error(F.lit(message)))
+        return out.where(F.coalesce(check.isNull(), F.lit(True))).drop("valid")
+    raise ValueError(f"unknown on_invalid {on_invalid!r}")
 
 
 def _apply(df: DataFrame, fields: Column, spec: list[tuple[int, str, str]], min_fields: int,
            keep: list[str], on_invalid: str, strip: str, what: str) -> DataFrame:
+    # Typed values are selected before they are tested and used, so each is
+    # parsed once per row.
     f = df.select(*keep, fields.alias("_f"))
-    typed = [(name, _typed(F.col("_f"), pos, t, strip)[0]) for pos, name, t in spec]
-    f = f.select(*keep, "_f", *[v.alias(f"_v_{n}") for n, v in typed])
+    f = f.select(*keep, "_f", *[_typed(F.col("_f"), pos, t, strip).alias(f"_v_{n}") for pos, n, t in spec])
     valid = F.size("_f") >= min_fields
-    for n, _ in typed:
+    for _, n, _ in spec:
         valid = valid & F.col(f"_v_{n}").isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
-    f = f.select(*keep, *[f"_v_{n}" for n, _ in typed], valid.alias("valid"))
-    out = f.select(*keep, *[F.when(F.col("valid"), F.col(f"_v_{n}")).alias(n) for n, _ in typed], "valid")
-    if on_invalid == "drop":
-        return out.where("valid").drop("valid")
-    if on_invalid == "error":
-        check = F.when(~F.col("valid"), F.raise_error(F.lit(f"record that does not parse as {what}")))
-        return out.where(F.coalesce(check.isNull(), F.lit(True))).drop("valid")
-    if on_invalid != "null":
-        raise ValueError(f"unknown on_invalid {on_invalid!r}")
-    return out
+    f = f.select(*keep, *[f"_v_{n}" for _, n, _ in spec], F.coalesce(valid, F.lit(False)).alias("valid"))
+    out = f.select(*keep, *[F.when(F.col("valid"), F.col(f"_v_{n}")).alias(n) for _, n, _ in spec], "valid")
+    return _with_policy(out, on_invalid, f"record that does not parse as {what}")
 
 
 def parse_delimited(df: DataFrame, col: str, spec: list[tuple[int, str, str]], sep: str = ",",
@@ -72,14 +76,7 @@ def parse_whitespace(df: DataFrame, col: str, names: list[str], min_fields: int
     f = df.select(*(keep or []), fields.alias("_f"))
     valid = F.coalesce(F.size("_f") >= need, F.lit(False))
     out = f.select(*(keep or []), *[F.when(valid, F.get("_f", i)).alias(n) for i, n, _ in spec], valid.alias("valid"))
-    if on_invalid == "drop":
-        return out.where("valid").drop("valid")
-    if on_invalid == "error":
-        check = F.when(~F.col("valid"), F.raise_error(F.lit("record with too few fields")))
-        return out.where(F.coalesce(check.isNull(), F.lit(True))).drop("valid")
-    if on_invalid != "null":
-        raise ValueError(f"unknown on_invalid {on_invalid!r}")
-    return out
+    return _with_policy(out, on_invalid, "record with too few fields")
 
 
 def keep_groups(df: DataFrame, col: str, values: list) -> DataFrame:
