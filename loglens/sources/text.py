@@ -31,10 +31,8 @@ def write_lines(df: DataFrame, path: str, line: Column, sort: list[Column] | Non
     partitioned and sorted, so part files read in name order give the lines in
     order without funnelling the table through one task.
     """
-    out = df.select(line.alias("value"))
-    if sort:
-        out = df.orderBy(*sort).select(line.alias("value"))
-    out.write.mode("errorifexists").text(path)
+    rows = df.orderBy(*sort) if sort else df
+    rows.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_files_by_key(df: DataFrame, path: str, key: str, order: str, value: str) -> None:
