@@ -1,75 +1,63 @@
 """Iterative graph jobs over edge tables.
 
-Each round is one DataFrame plan. Its vertex table is checkpointed to the
-shared folder (every round by default; ``checkpoint_every`` persists the
-rounds in between instead) and one action on it yields the convergence
-figure. Checkpoints keep the plan from growing with every round, which was
-measured to cost more than the write, and mean a lost executor's work is
-recomputed from the last round rather than from the start.
+Each round is one DataFrame plan whose result is written to the shared folder
+(``RoundTables``), so neither the plan nor its size estimates grow with the
+number of rounds, and a lost executor's work is redone from the last round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-from .joins import DEFAULT_MAX_HOT_KEYS, hot_keys, join_split_hot
+from ..session import RoundTables, shared_dir
+from .joins import DEFAULT_MAX_HOT_KEYS, hot_keys
 
 
-class _Rounds:
-    """Keeps the current round's table persisted and the previous one freed."""
+class NotConvergedError(RuntimeError):
+    """An iterative job used up its rounds before its result was stable."""
 
-    def __init__(self, checkpoint_every: int):
-        self.every = checkpoint_every
-        self.current: DataFrame | None = None
-        self.n = 0
 
-    def advance(self, nxt: DataFrame) -> DataFrame:
-        self.n += 1
-        if self.n % self.every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        if self.current is not None:
-            self.current.unpersist()
-        self.current = nxt
-        return nxt
-
-    def done(self) -> None:
-        if self.current is not None:
-            self.current.unpersist()
+def _split_hot_sources(weighted: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Edges partitioned by source, once for all rounds, and apart from them
+    the edges of hot sources, which stay spread over the tasks they lie in."""
+    if hot is None:
+        return weighted.repartition("src").checkpoint(), None
+    hot_b = F.broadcast(hot)
+    cold = weighted.join(hot_b, "src", "left_anti").repartition("src").checkpoint()
+    return cold, weighted.join(hot_b, "src", "left_semi").checkpoint()
 
 
 def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-                       tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 1,
+                       tol: float = 1e-12, max_iter: int = 200,
                        max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Stationary random-walk score (PageRank) of every vertex on an edge.
 
     ``edges`` should be distinct and free of self-loops. With N vertices,
     ``s(v) = (1-d)/N + d * (sum over u->v of s(u)/outdeg(u) + D/N)`` where D is
     the total score of vertices without out-edges; scores sum to 1. Iterates
-    until the L1 change is below ``tol`` or ``max_iter`` rounds.
+    until the L1 change is below ``tol``; ``NotConvergedError`` if ``max_iter``
+    rounds do not get there.
 
-    Vertices with more than ``1/max_hot`` of all edges are split off in the
-    per-round join (see ``join_split_hot``).
+    Sources with more than ``1/max_hot`` of all edges (at most ``max_hot`` of
+    them) are kept out of the partitioning by source: their edges stay where
+    they lie and meet a broadcast of those few scores.
 
     Returns ``(node, score)``.
     """
-    shared_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    shared_dir(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).checkpoint()
     total = outdeg.select(F.coalesce(F.sum("outdeg"), F.lit(0))).first()[0]
     hot = hot_keys(outdeg, "src", "outdeg", total, max_hot)
-    weighted = (e.join(outdeg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-                .repartition("src")
-                .checkpoint())
+    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+    cold_edges, hot_edges = _split_hot_sources(weighted, hot)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = (nodes.join(outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    ranks = nodes.repartition("node").checkpoint()
+    tables = RoundTables(spark, "walk")
+    ranks = tables.save(nodes)
     stats = ranks.agg(F.count(F.lit(1)), F.sum(F.when(~F.col("has_out"), 1).otherwise(0))).first()
     n = stats[0]
     if n == 0:
@@ -77,56 +65,66 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
     ranks = ranks.withColumn("score", F.lit(1.0 / n))
     dangling = stats[1] / n
     base = (1.0 - damping) / n
-    rounds = _Rounds(checkpoint_every)
     for _ in range(max_iter):
-        contrib = (join_split_hot(weighted, ranks.select(F.col("node").alias("src"), "score"), "src", hot)
-                   .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("c")))
+        scores = ranks.select(F.col("node").alias("src"), "score")
+        moved = cold_edges.join(scores, "src").select("dst", "score", "w")
+        if hot_edges is not None:
+            hot_scores = F.broadcast(scores.join(F.broadcast(hot), "src", "left_semi"))
+            moved = moved.union(hot_edges.join(hot_scores, "src").select("dst", "score", "w"))
+        contrib = moved.groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("c"))
         new_score = F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
-        nxt = rounds.advance(ranks.join(contrib, ranks.node == contrib.dst, "left")
-                             .select("node", "has_out", F.col("score").alias("prev"), new_score.alias("score")))
+        nxt = tables.save(ranks.join(contrib, ranks.node == contrib.dst, "left")
+                          .select("node", "has_out", F.col("score").alias("prev"), new_score.alias("score")))
         change, dangling = nxt.agg(F.sum(F.abs(F.col("score") - F.col("prev"))),
                                    F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()
         ranks = nxt.drop("prev")
         if change < tol:
-            break
-    return ranks.select("node", "score").checkpoint()
+            return ranks.select("node", "score")
+    raise NotConvergedError(f"scores still changed by {change} after {max_iter} rounds")
+
+
+def _hang_larger_neighbours(links: DataFrame) -> DataFrame:
+    """Every vertex hands its larger neighbours to the smallest of its
+    neighbourhood. ``links`` are ``(hi, lo)`` pairs with ``hi > lo``."""
+    both = links.select(F.col("hi").alias("at"), F.col("lo").alias("to")).union(links.select("lo", "hi"))
+    least = both.groupBy("at").agg(F.min("to").alias("least"))
+    least = least.select("at", F.least("at", "least").alias("least"))
+    return (links.select(F.col("lo").alias("at"), "hi").join(least, "at")
+            .select("hi", F.col("least").alias("lo")).distinct())
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter: int = 100,
-                         checkpoint_every: int = 1, max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def _hang_smaller_neighbours(links: DataFrame) -> DataFrame:
+    """Every vertex joins itself and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("hi").agg(F.min("lo").alias("least"))
+    met = links.join(least, "hi")
+    return (met.select(F.col("lo").alias("hi"), F.col("least").alias("lo")).where("hi > lo")
+            .union(least.select("hi", F.col("least").alias("lo"))).distinct())
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Smallest vertex name of each vertex's connected component.
 
-    ``links`` are undirected. Labels start as the vertex itself; each round
-    takes the minimum over neighbours and then jumps once through the label's
-    own label, so paths shrink geometrically. Minimum is a combinable
-    aggregate, so high-degree vertices are reduced map-side, and vertices
-    with more than ``1/max_hot`` of all links are split off in the join.
+    ``links`` are undirected; null ends and self-links are ignored. Two steps
+    alternate until nothing changes: hanging larger, then smaller neighbours
+    on the smallest vertex in reach. Links are only ever replaced, never
+    added, and every component shrinks to a star around its smallest vertex in
+    a number of rounds that grows with the logarithm of its size, so a long
+    chain needs no more than a few. Minimum is a combinable aggregate, and the
+    joins are plain equi-joins, whose skewed partitions adaptive execution
+    splits.
 
-    Returns ``(node, component)``.
+    Returns ``(node, component)`` for every vertex on a link to another one.
     """
-    shared_dir(links.sparkSession)
-    und = (links.select(F.col(a).alias("src"), F.col(b).alias("dst"))
-           .union(links.select(F.col(b).alias("src"), F.col(a).alias("dst")))
-           .where(F.col("src") != F.col("dst"))
-           .distinct()
-           .repartition("src")
-           .checkpoint())
-    degree = und.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
-    total = degree.select(F.coalesce(F.sum("deg"), F.lit(0))).first()[0]
-    hot = hot_keys(degree, "src", "deg", total, max_hot)
-    labels = degree.select(F.col("src").alias("node"), F.col("src").alias("label"))
-    rounds = _Rounds(checkpoint_every)
-    for _ in range(max_iter):
-        nbr = (join_split_hot(und, labels.select(F.col("node").alias("src"), "label"), "src", hot)
-               .groupBy("dst").agg(F.min("label").alias("nbr")))
-        stepped = (labels.join(nbr, labels.node == nbr.dst, "left")
-                   .select("node", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        jump = stepped.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        nxt = rounds.advance(stepped.join(jump, stepped.label == jump.via, "left")
-                             .select("node", "old", F.least("label", F.coalesce("via_label", "label")).alias("label")))
-        changed = nxt.where(F.col("old") != F.col("label")).count()
-        labels = nxt.drop("old")
-        if changed == 0:
+    ends = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"),
+                        (F.col(a) != F.col(b)).alias("apart"))
+    tables = RoundTables(links.sparkSession, "components")
+    current = tables.save(ends.where("apart").select("hi", "lo").distinct())
+    mark = None
+    while True:
+        seen = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo") % (1 << 40))).first()
+        if seen == mark:
             break
-    return labels.select("node", F.col("label").alias("component")).checkpoint()
+        mark = seen
+        current = tables.save(_hang_smaller_neighbours(_hang_larger_neighbours(current)))
+    return (current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+            .union(current.select("lo", "lo").distinct()))

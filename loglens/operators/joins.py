@@ -140,21 +140,3 @@ def hot_keys(counts: DataFrame, key: str, count: str, total: int,
     that large."""
     hot = counts.where(F.col(count) > F.lit(total / max_hot)).select(key).checkpoint()
     return hot if hot.limit(1).count() else None
-
-
-def join_split_hot(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
-    """Inner equi-join of a large table to a table with one row per key,
-    with the keys in ``hot`` (a bounded set) split off.
-
-    Rows of hot keys meet a broadcast of their few ``small`` rows where they
-    lie, without moving; all other rows take the ordinary join. A key holding
-    a third of ``big`` therefore never lands in a single join task. With
-    ``hot`` None (no hot keys) this is the ordinary join.
-    """
-    if hot is None:
-        return big.join(small, key)
-    hot_b = F.broadcast(hot)
-    hot_small = F.broadcast(small.join(hot_b, key, "left_semi"))
-    hot_part = big.join(hot_b, key, "left_semi").join(hot_small, key)
-    cold_part = big.join(hot_b, key, "left_anti").join(small, key)
-    return hot_part.unionByName(cold_part)

@@ -24,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "loglens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
@@ -64,3 +65,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class RoundTables:
+    """The tables of an iterative job, one written per round.
+
+    A table on shared storage cuts the lineage, survives lost executors and
+    gives the next round's plan true sizes. (A checkpointed DataFrame keeps
+    the size estimate of the joins that made it, which multiplies from round
+    to round.) Writing a round deletes the round before the last one, so the
+    job holds two at most; the final table stays for whoever reads the result.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, name)
+        self.written = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.written}"
+        df.write.parquet(path)
+        if self.written >= 2:
+            self._delete(f"{self.root}/{self.written - 2}")
+        self.written += 1
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)

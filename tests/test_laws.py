@@ -193,12 +193,17 @@ def test_word_counts_report_lines(spark, sf01, tmp_path):
 
 def test_graph_jobs_with_hot_vertices_split(spark, sf01):
     """Splitting every vertex off as hot gives the same answers."""
-    from loglens.operators.graph import connected_components, random_walk_scores
+    from loglens.operators.graph import random_walk_scores
     edges = follows.follow_graph_edges(spark.read.parquet(f"{sf01}/follow_edges.parquet"))
     a = {r.node: r.score for r in random_walk_scores(edges, tol=1e-9).collect()}
     b = {r.node: r.score for r in random_walk_scores(edges, tol=1e-9, max_hot=10 ** 9).collect()}
     assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) < 1e-12
-    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    c = {r.node: r.component for r in connected_components(links).collect()}
-    d = {r.node: r.component for r in connected_components(links, max_hot=10 ** 9).collect()}
-    assert c == d
+
+
+def test_components_of_a_long_chain(spark):
+    """The smallest name sits beside the largest, and every second one apart."""
+    from loglens.operators.graph import connected_components
+    order = [i // 2 if i % 2 == 0 else 599 - i // 2 for i in range(600)]
+    links = [(f"{a:03d}", f"{b:03d}") for a, b in zip(order, order[1:])] + [("x", "y"), ("z", "z"), (None, "x")]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, ["a", "b"])).collect()}
+    assert got == {f"{i:03d}": "000" for i in range(600)} | {"x": "x", "y": "x"}
