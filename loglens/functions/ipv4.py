@@ -29,10 +29,10 @@ def is_ipv4(addr: str | Column) -> Column:
 def ipv4_value(addr: str | Column) -> Column:
     """Number of an address already known to be valid (see ``is_ipv4``)."""
     octets = F.split(as_col(addr), r"\.", -1)
-    return (F.get(octets, 0).cast("bigint") * 16777216
-            + F.get(octets, 1).cast("bigint") * 65536
-            + F.get(octets, 2).cast("bigint") * 256
-            + F.get(octets, 3).cast("bigint"))
+    return (F.get(octets, 0).try_cast("bigint") * 16777216
+            + F.get(octets, 1).try_cast("bigint") * 65536
+            + F.get(octets, 2).try_cast("bigint") * 256
+            + F.get(octets, 3).try_cast("bigint"))
 
 
 def ipv4_number(addr: str | Column) -> Column:

@@ -41,7 +41,7 @@ def group_count(df: DataFrame, *keys: str, name: str = "groups") -> DataFrame:
 def key_profile(df: DataFrame, key: str) -> DataFrame:
     """Row count and exact group count of a keyed table, in one row."""
     per_key = count_by(df, key, name="n")
-    return per_key.agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("groups"))
+    return per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("groups"))
 
 
 def with_max(df: DataFrame, col: str, name: str) -> DataFrame:

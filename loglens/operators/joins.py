@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,23 +79,20 @@ class RangeTable:
 
 def prepare_ranges(ranges: DataFrame, lo: str, hi: str, bin_bits: int = DEFAULT_BIN_BITS,
                    broadcast_rows: int | None = None, disjoint_key: str | None = None) -> RangeTable:
-    """Explodes ``ranges`` over their bins and checks the size, so the
-    broadcast decision rests on a proven bound (``broadcast_rows``, by
-    default ``DEFAULT_BROADCAST_ROWS``). The check counts at most one row past
-    the bound, so a huge table is not scanned to the end.
-
-    A table within the bound is persisted, so the optional overlap check
-    (``disjoint_key`` names the range id) and the broadcast read it once; a
-    larger one is recomputed by each consumer rather than pinned in storage.
+    """Explodes ``ranges`` over their bins, to be broadcast if they have at
+    most ``broadcast_rows`` rows then (by default ``DEFAULT_BROADCAST_ROWS``).
+    Their number follows from the bounds, so one small sum finds it.
+
+    Nothing is kept in storage: the next call sees the ranges as they are
+    then. ``disjoint_key`` names the range id for an overlap check.
     """
     limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
     exploded = explode_bins(ranges, lo, hi, bin_bits, name="_rbin")
-    fits = exploded.limit(limit + 1).count() <= limit
-    if fits:
-        exploded = exploded.persist(StorageLevel.MEMORY_AND_DISK)
     if disjoint_key is not None:
         _raise_if_overlapping(_overlaps_in_bins(exploded, disjoint_key, lo, hi, "_rbin"), disjoint_key)
-    return RangeTable(exploded, lo, hi, bin_bits, fits)
+    bins = F.shiftright(F.col(hi), bin_bits) - F.shiftright(F.col(lo), bin_bits) + 1
+    size = ranges.agg(F.coalesce(F.sum(bins), F.lit(0))).first()[0]
+    return RangeTable(exploded, lo, hi, bin_bits, size <= limit)
 
 
 def range_join(points: DataFrame, ranges: DataFrame | RangeTable, point: str, lo: str = "lo", hi: str = "hi",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_KEYS = 10_000
+#: A key table with more rows than this is not broadcast.
+BROADCAST_KEYS = 100_000
 
 
 def cluster_by(df: DataFrame, key: str, n: int) -> DataFrame:
@@ -18,37 +19,23 @@ def with_partition_id(df: DataFrame, name: str = "partition_id") -> DataFrame:
     return df.withColumn(name, F.spark_partition_id())
 
 
-def key_ids(spark, keys: list, key_type: str = "string", name: str = "partition_id"):
-    """A small table ``(key, id)`` giving listed key i the id i + 1."""
-    rows = [(k, i + 1) for i, k in enumerate(keys)]
-    return spark.createDataFrame(rows, f"_key {key_type}, {name} int")
+def key_ids(df: DataFrame, key: str, keys: list | None = None, name: str = "partition_id") -> DataFrame:
+    """``(_key, name)`` giving the i-th key the id i, from 1: of ``keys``, or of
+    the distinct non-null keys of ``df`` in ascending order."""
+    if keys is not None:
+        key_type = df.schema[key].dataType.simpleString()
+        return df.sparkSession.createDataFrame([(k, i + 1) for i, k in enumerate(keys)], f"_key {key_type}, {name} int")
+    found = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
+    return found.select("_key", F.row_number().over(Window.orderBy("_key")).cast("int").alias(name))
 
 
-def partition_per_key(df: DataFrame, key: str, keys: list | None = None,
-                      name: str = "partition_id", max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
+def partition_per_key(df: DataFrame, key: str, keys: list | None = None, name: str = "partition_id") -> DataFrame:
     """Gives each of K keys its own partition, 1..K, and puts every other key
     (null included) in partition 0; the result has K + 1 partitions and
-    ``name`` holds each row's partition index.
-
-    With ``keys`` None, K is the distinct non-null keys in ascending order,
-    found by Spark; more than ``max_keys`` of them is an error, since that
-    many partitions would be a misuse of this layout. The key-to-id table has
-    at most ``max_keys`` rows and is broadcast.
-    """
-    spark = df.sparkSession
-    if keys is None:
-        found = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
-        k = found.limit(max_keys + 1).count()
-        if k > max_keys:
-            raise ValueError(f"more than max_keys={max_keys} distinct keys")
-        ids = found.select("_key", F.row_number().over(Window.orderBy("_key")).cast("int").alias(name))
-    else:
-        if len(keys) > max_keys:
-            raise ValueError(f"{len(keys)} keys, above max_keys={max_keys}")
-        k = len(keys)
-        key_type = df.schema[key].dataType.simpleString()
-        ids = key_ids(spark, list(keys), key_type, name)
-    tagged = (df.join(F.broadcast(ids), F.col(key) == F.col("_key"), "left")
+    ``name`` holds each row's partition index. See ``key_ids`` for K."""
+    ids = key_ids(df, key, keys, name)
+    k = ids.count()
+    tagged = (df.join(F.broadcast(ids) if k <= BROADCAST_KEYS else ids, F.col(key) == F.col("_key"), "left")
               .drop("_key")
               .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int")))
     return tagged.repartitionById(k + 1, name)

@@ -1,12 +1,4 @@
-"""Bounded-memory summaries.
-
-Heavy hitters use the Misra-Gries summary. Each task folds Arrow batches of
-items into at most ``k`` counters: a batch's exact counts are added, and if
-more than ``k`` counters remain, the (k+1)-th largest value is subtracted from
-all and non-positive counters are dropped. Each counter undercounts by at most
-``n_task / (k + 1)`` and never overcounts, so summing the task summaries (a
-combinable Spark aggregate) undercounts any item by at most ``N / (k + 1)``.
-"""
+"""Bounded-memory summaries."""
 
 from __future__ import annotations
 
@@ -16,36 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries_partitions(k: int, col: str):
-    def fold(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[col].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({col: summary.index.astype(object), "est": summary.values.astype("int64")})
-
-    return fold
-
-
 def frequent_items(items: DataFrame, col: str, report_at: float, error: float) -> DataFrame:
-    """Items whose Misra-Gries estimate is at least ``report_at * N``.
-
-    Estimates never exceed the exact count and fall short by at most
-    ``error * N`` (``k = ceil(1 / error)`` counters per task). Choose
-    ``report_at`` between ``floor + error`` and ``support - error`` to report
-    every item with count at least ``support * N`` and none below
-    ``floor * N``. Returns ``(col, est_count)``; ``N`` counts non-null items.
+    """Items whose estimated count is at least ``report_at * N``.
+
+    Spark's frequent-items sketch keeps a fixed number of counters, sized so
+    that an estimate is within ``error * N`` of the exact count, and sketches
+    of different tasks merge. Choose ``report_at`` between ``floor + error``
+    and ``support - error`` to report every item with count at least
+    ``support * N`` and none below ``floor * N``. Returns ``(col, est_count)``;
+    ``N`` counts non-null items.
     """
-    k = max(1, math.ceil(1.0 / error))
-    vals = items.select(col).where(F.col(col).isNotNull())
-    total = vals.select(F.count(F.lit(1))).scalar()
-    schema = f"{col} string, est long"
-    partial = vals.mapInPandas(_misra_gries_partitions(k, col), schema)
-    summed = partial.groupBy(col).agg(F.sum("est").alias("est_count"))
-    return summed.where(F.col("est_count") >= F.lit(report_at) * total)
+    counters, most = math.ceil(4 / error), math.ceil(1 / report_at) + 1
+    top = items.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {max(counters, most)})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("item")).where(F.col("item.count") >= F.lit(report_at) * F.col("n"))
+            .select(F.col("item.item").alias(col), F.col("item.count").alias("est_count")))

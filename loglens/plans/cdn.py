@@ -26,13 +26,17 @@ from ..functions.records import delimited_fields, parse_integer
 from ..operators.joins import RangeTable, assert_disjoint, overlap_flags, prepare_ranges, range_join, range_lookup
 from ..operators.layout import cluster_by, with_partition_id
 from ..operators.ranking import top_n_per_group
-from ..session import new_work_dir, shared_dir
+from ..session import checkpointed, new_work_dir, shared_dir
+from ..sources.delimited import read_delimited
 from ..sources.jdbc import append_jdbc
 from ..sources.tables import read_table
+from ..sources.text import write_lines
 
 MAX_IPV4 = 4294967295
 # Date stamped on the daily regional counts when the caller gives none.
 LOAD_DATE = dt.date(2026, 12, 8)
+# Day of the report straight from the log when the caller names none.
+REPORT_DAY = dt.date(2026, 12, 3)
 
 
 # ---------------------------------------------------------------- rules
@@ -91,6 +95,23 @@ def ip_rule_check(rules: DataFrame) -> DataFrame:
     return bad.unionByName(repeats).unionByName(overlaps)
 
 
+def rule_coverage_by_province(rules: DataFrame) -> DataFrame:
+    """``(province, addresses)``: how many different addresses the valid rules
+    of a province cover. In order of their first address, each rule adds what
+    reaches beyond all rules before it."""
+    spans = parse_ip_rules(rules).where("valid").select("province", "lo", "hi").distinct()
+    before = Window.partitionBy("province").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest(F.col("lo"), F.coalesce(F.max("hi").over(before) + 1, F.col("lo")))
+    added = spans.select("province", F.greatest(F.col("hi") - start + 1, F.lit(0)).alias("added"))
+    return added.groupBy("province").agg(F.sum("added").alias("addresses"))
+
+
+def rules_from_text_file(spark: SparkSession, path: str) -> DataFrame:
+    """``(lo, hi, province)`` of the well-formed lines of a rule file."""
+    fields = [(1, "lo", "bigint"), (2, "hi", "bigint"), (3, "province", "string")]
+    return read_delimited(spark, path, fields, min_fields=4, on_invalid="drop")
+
+
 # ---------------------------------------------------------------- log lines
 
 def log_clients(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -213,14 +234,12 @@ def hits_by_region_load(log: DataFrame, rules: DataFrame, load_date: dt.date, ur
     return result
 
 
-def upsert_daily_counts(rows: DataFrame, store_path: str) -> None:
-    """Replaces the rows of the dates present in ``rows`` in a store
-    partitioned by ``cdn_date``; other dates are untouched, so a rerun
-    gives the same table."""
-    (rows.select("location", F.col("counts").cast("bigint"), "cdn_date")
-         .repartition("cdn_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cdn_date").parquet(store_path))
+def replace_daily_counts(counts: DataFrame, store_path: str, load_date: dt.date) -> None:
+    """Makes ``(location, counts)`` all there is for ``load_date`` in a store
+    partitioned by ``cdn_date``, even if there are no rows; other dates are
+    untouched."""
+    (counts.select("location", F.col("counts").cast("bigint")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{store_path}/cdn_date={load_date.isoformat()}"))
 
 
 STORE_SCHEMA = "location STRING, counts BIGINT, cdn_date DATE"
@@ -232,12 +251,13 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 def hits_by_region_upsert(log: DataFrame, rules: DataFrame, store_path: str, load_date: dt.date,
                           quarantine_path: str | None = None) -> DataFrame:
-    """Idempotent daily load into the partitioned store; returns the store."""
+    """Idempotent daily load into the partitioned store; returns the store.
+    Invalid lines replace those that an earlier run for the date set aside."""
     shared_dir(log.sparkSession)
     result = dated(hits_by_region(log, rules), load_date).checkpoint()
     if quarantine_path:
-        invalid_log_lines(log).write.mode("append").parquet(quarantine_path)
-    upsert_daily_counts(result, store_path)
+        invalid_log_lines(log).write.mode("overwrite").parquet(f"{quarantine_path}/cdn_date={load_date.isoformat()}")
+    replace_daily_counts(result, store_path, load_date)
     return read_store(log.sparkSession, store_path)
 
 
@@ -315,8 +335,11 @@ def approx_bytes_quantiles_by_region(log: DataFrame, rules: DataFrame, accuracy:
 
 
 def sample_requests(log: DataFrame, fraction: float = 0.01, seed: int = 20261208) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``."""
-    return log.select("received_at", "line").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample of stored rows: each is kept with chance ``fraction``,
+    decided by the seed, its file and its place there. However Spark splits
+    the files, the same rows are kept, and equal rows are drawn one by one."""
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return log.where(F.pmod(place, F.lit(1 << 40)) < F.lit(fraction * (1 << 40))).select("received_at", "line")
 
 
 def cluster_requests_by_client(log: DataFrame, n: int = 64) -> DataFrame:
@@ -448,17 +471,29 @@ def first_n_log_rows_job(spark, tables_dir):
     return first_n_log_rows(_log(spark, tables_dir))
 
 
-def daily_region_report(log: DataFrame, rules: DataFrame) -> DataFrame:
-    """Map-ready report of one day's requests: short region name, requests
-    and the day's largest count, from the log and rules directly."""
+def daily_region_report(log: DataFrame, rules: DataFrame, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Map-ready report of the requests of one local day: short region name,
+    requests and the day's largest count, from the log and rules directly."""
     from .regions import region_report
-    return region_report(hits_by_region(log, rules))
+    requests = log.where(event_local_date("line") == F.lit(day))
+    return region_report(checkpointed(hits_by_region(requests, rules)))
 
 
 def daily_region_report_job(spark, tables_dir):
     return daily_region_report(_log(spark, tables_dir), _rules(spark, tables_dir))
 
 
+def rule_coverage_by_province_job(spark, tables_dir):
+    return rule_coverage_by_province(_rules(spark, tables_dir))
+
+
+def rules_from_text_file_job(spark, tables_dir, path: str | None = None):
+    """Writes the rule lines to a text file, as they are delivered, and loads it."""
+    path = path or new_work_dir(spark, "rule-file") + "/rules"
+    write_lines(_rules(spark, tables_dir), path, F.col("line"))
+    return rules_from_text_file(spark, path)
+
+
 def customer_range_hits_job(spark, tables_dir):
     return customer_range_hits(read_table(spark, tables_dir, "customer"), read_table(spark, tables_dir, "nation"),
                                read_table(spark, tables_dir, "events"))
@@ -590,7 +625,16 @@ FROM timed WHERE received_at <= event_time + INTERVAL 2 HOUR GROUP BY ALL
 DAILY_REGION_REPORT_SQL = _CDN + """
 SELECT replace(replace(province, '省', ''), '市', '') AS region, count(*) AS counts,
        max(count(*)) OVER () AS max_counts
-FROM located GROUP BY province
+FROM located WHERE regexp_extract(line, '\\[(\\d{4}-\\d{2}-\\d{2})T\\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}\\]', 1) = '2026-12-03'
+GROUP BY province
+"""
+
+RULE_COVERAGE_BY_PROVINCE_SQL = f"""
+WITH {_RULES_SQL},
+steps AS (SELECT province, lo, hi, max(hi) OVER (PARTITION BY province ORDER BY lo, hi
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM rules)
+SELECT province, CAST(sum(greatest(hi - greatest(lo, coalesce(before + 1, lo)) + 1, 0)) AS BIGINT) AS addresses
+FROM steps GROUP BY province
 """
 
 CUSTOMER_RANGE_HITS_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.aggregates import union_all
+from ..operators.aggregates import key_profile, union_all
 from ..operators.layout import partition_per_key
 from ..sources.tables import read_table
 
@@ -59,7 +59,6 @@ FROM events
 def events_key_profile(events: DataFrame) -> DataFrame:
     """Rows and exact number of users (a null user counting as one group)
     of the events table, in one row."""
-    from ..operators.aggregates import key_profile
     return key_profile(events.select("user_id"), "user_id")
 
 
@@ -72,3 +71,23 @@ SELECT count(*) AS rows,
        count(DISTINCT user_id) + CASE WHEN count(*) FILTER (WHERE user_id IS NULL) > 0 THEN 1 ELSE 0 END AS groups
 FROM events
 """
+
+
+KEYED_TABLES = (("lineitem", "l_orderkey"), ("orders", "o_custkey"), ("events", "user_id"), ("customer", "c_nationkey"),
+                ("location_info", "location"), ("location_info", "cdn_date"))
+
+
+def key_profile_by_table(spark, tables_dir, tables=KEYED_TABLES):
+    """Rows and exact number of groups of any tables, one row for each given
+    table and key column; all null keys are one group."""
+    return union_all(*[
+        key_profile(read_table(spark, tables_dir, table), key).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), F.col("rows").alias("row_count"),
+            F.col("groups").alias("group_count"))
+        for table, key in tables])
+
+
+KEY_PROFILE_BY_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS row_count, "
+    f"count(DISTINCT {key}) + CASE WHEN count(*) > count({key}) THEN 1 ELSE 0 END AS group_count FROM {table}"
+    for table, key in KEYED_TABLES)

@@ -37,8 +37,9 @@ def valid_profiles(profiles: DataFrame) -> DataFrame:
 
 def quarantine_profiles(profiles: DataFrame, path: str) -> None:
     """Writes the invalid lines, with their ``line_no``, to ``path``."""
-    parsed = parse_profile_lines(profiles).where(~F.col("valid")).select("line_no")
-    profiles.join(parsed, "line_no", "left_semi").select("line_no", "line").write.mode("append").parquet(path)
+    parsed = parse_delimited(profiles, "line", PROFILE_FIELDS, ",", min_fields=4, drop_trailing_empty=True,
+                             keep=["line_no", "line"], on_invalid="null")
+    parsed.where(~F.col("valid")).select("line_no", "line").write.mode("append").parquet(path)
 
 
 def rank_profiles(profiles: DataFrame) -> DataFrame:

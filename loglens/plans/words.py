@@ -8,15 +8,15 @@ aggregate, so a frequent word costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import line_tokens, text_lines
 from ..operators.aggregates import count_by
-from ..operators.ranking import top_k, top_n_per_group
+from ..operators.ranking import sort_records, top_k, top_n_per_group
 from ..operators.sketches import frequent_items
 from ..sources.tables import read_table
-from ..session import new_work_dir
+from ..session import checkpointed, new_work_dir
 from ..sources.text import read_lines, write_files_by_key, write_lines
 
 
@@ -40,11 +40,15 @@ def word_counts(lines: DataFrame, value: str = "value", keep_empty: bool = True)
     return counts.orderBy(F.desc("count"), F.asc("word"))
 
 
+def report_line() -> Column:
+    """A count as the report writes it: ``(word,count)``."""
+    return F.format_string("(%s,%d)", F.col("word"), F.col("count"))
+
+
 def write_word_counts(counts: DataFrame, path: str) -> None:
     """Writes ``(word,count)`` lines in count order to a new folder; fails if
     it exists. Range-sorted part files keep the order across files."""
-    line = F.format_string("(%s,%d)", F.col("word"), F.col("count"))
-    write_lines(counts, path, line, sort=[F.desc("count"), F.asc("word")])
+    write_lines(counts, path, report_line(), sort=[F.desc("count"), F.asc("word")])
 
 
 def top_words(lines: DataFrame, k: int = 20, value: str = "value") -> DataFrame:
@@ -70,7 +74,7 @@ def distinct_word_count(lines: DataFrame) -> DataFrame:
 
 def approx_top_words(lines: DataFrame, support: float = 0.001, floor: float = 0.0005,
                      error: float = 0.0001) -> DataFrame:
-    """Heavy-hitter tokens in bounded memory per task.
+    """Heavy-hitter tokens in bounded memory.
 
     Reports every token with count at least ``support * N`` and none below
     ``floor * N``; estimates are within ``error * N`` (N = non-empty tokens).
@@ -108,11 +112,19 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_counts_job(spark, tables_dir, out_path: str | None = None):
     """Counts all tokens and writes the ``(word,count)`` report to
     ``out_path`` (a new folder under the shared folder by default)."""
-    counts = word_counts(_lines(spark, tables_dir))
+    counts = checkpointed(word_counts(_lines(spark, tables_dir)))
     write_word_counts(counts, out_path or new_work_dir(spark, "word-counts") + "/report")
     return counts
 
 
+def word_count_report_lines_job(spark, tables_dir, out_path: str | None = None):
+    """Writes the ``(word,count)`` report and returns its lines with their places."""
+    counts = checkpointed(count_by(tokens(_lines(spark, tables_dir)), "word"))
+    write_word_counts(counts, out_path or new_work_dir(spark, "word-count-lines") + "/report")
+    placed = sort_records(counts, [F.desc("count"), F.asc("word")], "position")
+    return placed.select(F.col("position").cast("bigint").alias("position"), report_line().alias("line"))
+
+
 def top_words_job(spark, tables_dir):
     return top_words(_lines(spark, tables_dir))
 
@@ -178,6 +190,11 @@ WORD_COUNTS_PER_FILE_SQL = "WITH" + _TOKENS_SQL + """
 SELECT path, word, count(*) AS count FROM toks WHERE word <> '' GROUP BY ALL
 """
 
+WORD_COUNT_REPORT_LINES_SQL = "WITH" + _TOKENS_SQL + """
+SELECT row_number() OVER (ORDER BY count DESC, word) AS position, '(' || word || ',' || count || ')' AS line
+FROM (SELECT word, count(*) AS count FROM toks GROUP BY ALL)
+"""
+
 TOP_WORDS_PER_FILE_SQL = "WITH" + _TOKENS_SQL + """
 SELECT path, CAST(rn AS INTEGER) AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY count DESC, word) AS rn

@@ -1,2 +1,2 @@
-"""Readers and writers: stored tables, text files, delimited text, JDBC and
-generated rows."""
+"""Readers and writers: stored tables, text files, delimited text and
+JDBC databases."""

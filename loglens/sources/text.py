@@ -9,21 +9,17 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """One row per line of the text files at ``path`` (a file, folder or glob).
 
-    The column is ``value``; line terminators (LF or CRLF) are removed. Files
+    The column is ``value``. Lines end at a line feed and nothing else, so a
+    carriage return stays part of its line. Files
     are split by ``spark.sql.files.maxPartitionBytes``; ``min_partitions``
     only raises the parallelism when asked for.
     """
-    df = spark.read.text(path)
+    df = spark.read.text(path, lineSep="\n")
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         df = df.repartition(min_partitions)
     return df
 
 
-def format_rows(template: str, *cols: str | Column) -> Column:
-    """A report line per row, ``template`` in ``printf`` style."""
-    return F.format_string(template, *cols)
-
-
 def write_lines(df: DataFrame, path: str, line: Column, sort: list[Column] | None = None) -> None:
     """Writes one text line per row to a new folder ``path``.
 
@@ -32,7 +28,7 @@ def write_lines(df: DataFrame, path: str, line: Column, sort: list[Column] | Non
     order without funnelling the table through one task.
     """
     rows = df.orderBy(*sort) if sort else df
-    rows.select(line.alias("value")).write.mode("errorifexists").text(path)
+    rows.select(line.alias("value")).write.mode("errorifexists").text(path, lineSep="\n")
 
 
 def write_files_by_key(df: DataFrame, path: str, key: str, order: str, value: str) -> None:
@@ -45,4 +41,4 @@ def write_files_by_key(df: DataFrame, path: str, key: str, order: str, value: st
     (df.repartitionByRange(key, order)
        .sortWithinPartitions(key, order)
        .select(key, value)
-       .write.mode("errorifexists").partitionBy(key).text(path))
+       .write.mode("errorifexists").partitionBy(key).text(path, lineSep="\n"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.accesslog import event_local_date, event_time, with_access_fields
 from ..functions.ipv4 import client_field, ipv4_number
-from ..operators.joins import explode_bins
+from ..operators.joins import prepare_ranges, range_join
 from ..operators.ranking import best_per_group, top_n_per_group
 from ..plans import cdn, follows, visits, words
 from ..sources.tables import table_path
-from .runner import latest_totals, run_available, running_totals, table_stream
+from .runner import batch_writer, latest_totals, run_available, running_totals, table_stream
 
 LATE_AFTER = "2 hours"
 
@@ -44,70 +47,80 @@ def top_items_by_section_stream(visit_rows: DataFrame, work_dir: str, n: int = 2
     return ranked.select("section", F.col("rank").cast("int"), "item", "visits")
 
 
-def hits_by_region_stream(log: DataFrame, rules: DataFrame, work_dir: str,
-                          watermark: str = "6 hours") -> DataFrame:
+def _each_batch(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Runs ``write`` on every batch, which is parsed once for all its outputs."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(run), checkpoint)
+
+
+def hits_by_region_stream(log: DataFrame, rules: DataFrame, work_dir: str) -> DataFrame:
     """Hourly requests per province by event time.
 
     A line is late when it arrived more than two hours after its event time;
-    late lines go unchanged to ``work_dir/late``. The rest are located by a
-    stream-static broadcast join with the rules and counted per UTC hour. The
-    watermark, well above the two-hour lateness rule, lets Spark drop the
-    state of hours that can no longer change. It assumes lines arrive in
-    ``received_at`` order (with event clocks at most minutes ahead): then a
-    line the watermark would discard is already late by the two-hour rule.
+    late lines go unchanged to ``work_dir/late``. The rest are located and
+    counted per UTC hour. Every batch writes its late lines and its few counts
+    to folders of its own, which a replay overwrites, and the result is their
+    sum, so lines may arrive in any order and one wrong clock drops nothing.
     """
-    spark = log.sparkSession
-    table = F.broadcast(explode_bins(cdn.rule_table(rules).select("lo", "hi", "province"), "lo", "hi",
-                                     name="_rbin"))
+    table = prepare_ranges(cdn.rule_table(rules).select("lo", "hi", "province"), "lo", "hi")
     rows = log.select("received_at", "line", event_time("line").alias("event_time"),
                       ipv4_number(client_field("line")).alias("ip_number"))
     late = F.col("received_at") > F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")
+    counts = "window_start timestamp, location string, hits long, batch_id long"
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.where(late).select("received_at", "line").write.mode("overwrite").parquet(
-            f"{work_dir}/late/batch_id={batch_id}")
-
-    run_available(rows.writeStream.foreachBatch(route), f"{work_dir}/checkpoint-late")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(f"{work_dir}/late")(batch.where(late).select("received_at", "line"), batch_id)
+        on_time = batch.where(F.col("ip_number").isNotNull() & F.col("event_time").isNotNull() & ~late)
+        hour = F.window("event_time", "1 hour").start.alias("window_start")
+        batch_writer(f"{work_dir}/counts")(
+            range_join(on_time, table, "ip_number").groupBy(hour, F.col("province").alias("location"))
+            .agg(F.count(F.lit(1)).alias("hits")), batch_id)
 
-    on_time = rows.where(F.col("ip_number").isNotNull() & F.col("event_time").isNotNull() & ~late)
-    on_time = on_time.withColumn("_pbin", F.shiftright("ip_number", 16))
-    located = on_time.join(table, (F.col("_pbin") == F.col("_rbin"))
-                           & F.col("ip_number").between(F.col("lo"), F.col("hi")), "left")
-    counts = (located.withWatermark("event_time", watermark)
-              .groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
-                       F.col("province").alias("location"))
-              .agg(F.count(F.lit(1)).alias("hits")))
-    running_totals(counts, f"{work_dir}/totals", f"{work_dir}/checkpoint")
-    return latest_totals(spark, f"{work_dir}/totals", ["window_start", "location"], "hits")
+    _each_batch(rows, f"{work_dir}/checkpoint", write)
+    return (log.sparkSession.read.schema(counts).parquet(f"{work_dir}/counts")
+            .groupBy("window_start", "location").agg(F.sum("hits").alias("hits")))
 
 
-INGEST_COLUMNS = ["received_at", "client", "ip_number", "event_time", "method", "path", "status",
-                  "size", "referer", "agent"]
+INGEST_SCHEMA = ("received_at timestamp, client string, ip_number long, event_time timestamp, method string, path string, "
+                 "status int, size long, referer string, agent string")
+INGEST_COLUMNS = [field.split()[0] for field in INGEST_SCHEMA.split(", ")]
 
 
-def cdn_log_ingest(log: DataFrame, work_dir: str, dedup_window: str = "1 hour") -> DataFrame:
+def cdn_log_ingest(log: DataFrame, work_dir: str) -> DataFrame:
     """Typed access-log table partitioned by the event's local date.
 
-    Lines that parse are de-duplicated (exact repeats of ``received_at`` and
-    ``line`` are written once; state older than ``dedup_window`` behind the
-    newest arrival is dropped) and appended with Spark's exactly-once file
-    sink to ``work_dir/table``. The other lines go unchanged to
-    ``work_dir/quarantine``.
+    Each batch is parsed once. Lines that parse go to ``work_dir/table``, one
+    row for all exact repeats of ``received_at`` and ``line``: repeats within
+    the batch, and rows that earlier batches stored for the same dates, are
+    left out however long ago they came. The other lines go unchanged to
+    ``work_dir/quarantine``. A batch has its own folder in both, so a replayed
+    batch replaces itself.
     """
     spark = log.sparkSession
-    parsed = with_access_fields(log.select("received_at", "line"))
-    good = (parsed.where("p.parsed")
-            .withWatermark("received_at", dedup_window)
-            .dropDuplicates(["received_at", "line"])
-            .select("received_at", "p.client", ipv4_number("p.client").alias("ip_number"),
-                    "p.event_time", "p.method", "p.path", "p.status", "p.size", "p.referer", "p.agent",
-                    event_local_date("line").alias("event_date")))
-    run_available(good.writeStream.format("parquet").partitionBy("event_date")
-                  .option("path", f"{work_dir}/table"), f"{work_dir}/checkpoint-table")
-    bad = parsed.where(~F.col("p.parsed")).select("received_at", "line")
-    run_available(bad.writeStream.format("parquet").option("path", f"{work_dir}/quarantine"),
-                  f"{work_dir}/checkpoint-quarantine")
-    return spark.read.parquet(f"{work_dir}/table").select(*INGEST_COLUMNS)
+    table = f"{work_dir}/table"
+    stored_schema = f"{INGEST_SCHEMA}, line_digest string, batch_id long, event_date date"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good = (batch.where("p.parsed").dropDuplicates(["received_at", "line"])
+                .select("received_at", "p.client", ipv4_number("p.client").alias("ip_number"), "p.event_time", "p.method",
+                        "p.path", "p.status", "p.size", "p.referer", "p.agent", F.sha2("line", 256).alias("line_digest"),
+                        event_local_date("line").alias("event_date")))
+        if batch_id > 0:
+            known = (spark.read.schema(stored_schema).parquet(table).where(F.col("batch_id") < batch_id)
+                     .select("event_date", "received_at", "line_digest"))
+            same = [good[c].eqNullSafe(known[c]) for c in known.columns]
+            good = good.join(known, same, "left_anti")
+        batch_writer(table, ["event_date"])(good, batch_id)
+        batch_writer(f"{work_dir}/quarantine")(batch.where("not p.parsed").select("received_at", "line"), batch_id)
+
+    _each_batch(with_access_fields(log.select("received_at", "line")), f"{work_dir}/checkpoint", write)
+    return spark.read.schema(stored_schema).parquet(table).select(*INGEST_COLUMNS)
 
 
 def word_counts_stream_job(spark, tables_dir, work_dir, max_files=None):

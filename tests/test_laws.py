@@ -130,6 +130,16 @@ def test_sample_requests_laws(spark, sf01):
     assert a.exceptAll(log.select("received_at", "line")).count() == 0
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf01):
+    want = sorted(map(tuple, cdn.sample_requests_job(spark, sf01).collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert sorted(map(tuple, cdn.sample_requests_job(spark, sf01).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_cluster_requests_by_client_laws(spark, sf01):
     out = cdn.cluster_requests_by_client_job(spark, sf01)
     assert out.rdd.getNumPartitions() == 64

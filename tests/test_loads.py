@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from loglens.plans import cdn, regions
-from loglens.sources.jdbc import read_jdbc
+from loglens.sources.jdbc import append_jdbc, read_jdbc
 
 from .compare import assert_same
 
@@ -39,6 +39,26 @@ def test_upsert_is_idempotent(spark, sf01, tmp_path):
     assert_same(cdn.read_store(spark, store), sf01, cdn.HITS_BY_REGION_UPSERT_SQL)
 
 
+def test_upsert_without_valid_lines_clears_the_date(spark, sf01, tmp_path):
+    log = spark.read.parquet(f"{sf01}/cdn_log.parquet").limit(500)
+    rules = spark.read.parquet(f"{sf01}/ip_rules.parquet")
+    store, aside = str(tmp_path / "store"), str(tmp_path / "aside")
+    assert cdn.hits_by_region_upsert(log, rules, store, cdn.LOAD_DATE, aside).count() > 0
+    bad = log.withColumn("line", F.lit("no client"))
+    for _ in range(2):
+        assert cdn.hits_by_region_upsert(bad, rules, store, cdn.LOAD_DATE, aside).count() == 0
+    assert spark.read.parquet(aside).count() == 500
+
+
+def test_database_is_read_over_several_connections(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    rows = spark.range(100).selectExpr("id", "id % 7 as v")
+    append_jdbc(rows, url, "numbers")
+    back = read_jdbc(spark, url, "numbers", partition_column="id", bounds=(10, 60), partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.ID if hasattr(r, "ID") else r.id for r in back.collect()) == list(range(100))
+
+
 def test_location_table_round_trip_keeps_nulls(spark, tmp_path):
     rows = spark.createDataFrame([("甲省", 4, None), ("乙市", None, dt.date(2026, 10, 2)), ("甲省", 4, None)],
                                  "location string, counts int, cdn_date date")

@@ -12,9 +12,9 @@ from loglens.functions.text import line_tokens
 from loglens.functions.urls import url_section_item
 from loglens.operators.aggregates import group_count, key_profile, with_max
 from loglens.operators.joins import OverlappingRangesError, assert_disjoint, overlap_flags, range_join
+from loglens.operators.layout import key_ids
 from loglens.operators.ranking import best_for_groups, sort_records, top_n_lists, top_n_per_group
 from loglens.plans import cdn, follows, keyed, profiles, regions, visits, words
-from loglens.sources.generated import random_pairs
 
 
 def lines_df(spark, values):
@@ -180,14 +180,11 @@ def test_join_with_union(spark):
     assert got == [(1, "p", "M"), (1, "p", "M"), (2, "q", "N")]
 
 
-def test_random_pairs_and_key_profile(spark):
-    pairs = random_pairs(spark, partitions=4, rows_each=250, value_bytes=40, key_space=500, seed=42)
-    prof = key_profile(pairs, "key").first()
-    assert (prof.rows, prof.groups) == (1000, 426)
-    assert group_count(pairs, "key").first().groups == 426
-    again = random_pairs(spark, partitions=8, rows_each=125, value_bytes=40, key_space=500, seed=42)
-    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, again.collect()))
-    assert len(pairs.first().value) == 40
+def test_key_profile_counts_null_keys_once(spark):
+    rows = spark.createDataFrame([(1,), (1,), (None,), (None,), (2,)], "key int")
+    assert tuple(key_profile(rows, "key").first()) == (5, 3)
+    assert group_count(rows, "key").first().groups == 3
+    assert tuple(key_profile(rows.limit(0), "key").first()) == (0, 0)
 
 
 def test_ranking_helpers(spark):
@@ -314,3 +311,26 @@ def test_empty_inputs(spark):
     no_rules = spark.createDataFrame([], "line_no long, line string")
     assert [tuple(r) for r in cdn.hits_by_region(log_df(spark), no_rules).collect()] == [(None, 7)]
     assert profiles.rank_profiles(spark.createDataFrame([], "line_no long, line string")).count() == 0
+
+
+def test_many_keys_get_their_own_ids(spark):
+    rows = spark.range(12_345).selectExpr("id * 3 as key")
+    ids = {r._key: r.partition_id for r in key_ids(rows, "key").collect()}
+    assert ids == {i * 3: i + 1 for i in range(12_345)}
+
+
+def test_lookups_see_replaced_rules(spark, tmp_path):
+    path = str(tmp_path / "rules")
+    log = spark.createDataFrame([("1.2.3.4 - -",)], "line string").selectExpr("timestamp'2026-12-01' as received_at", "line")
+    for province in ("Old", "New"):
+        # overwritten in place, as another process would
+        spark.createDataFrame([(1, f"x,0,4294967295,{province}")], "line_no long, line string").coalesce(1).write.mode("overwrite").parquet(path)
+        spark.catalog.refreshByPath(path)
+        assert cdn.hits_by_region(log, spark.read.parquet(path)).first().location == province
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_text_lines_end_at_line_feeds_only(spark, tmp_path):
+    rows = [("f", 1, "a\rb"), ("f", 2, "c\r"), ("f", 3, "")]
+    back = words.text_lines_round_trip(spark.createDataFrame(rows, "path string, line_no long, value string"), str(tmp_path / "t"))
+    assert sorted(r.value for r in back.collect()) == ["", "a\rb", "c\r"]

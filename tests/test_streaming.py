@@ -139,3 +139,27 @@ def test_cdn_log_ingest_matches_sql(spark, data_root, tmp_path, folder):
     tables = os.path.join(data_root, folder)
     got = jobs.cdn_log_ingest_job(spark, tables, str(tmp_path / "w"))
     assert_same(got, tables, jobs.CDN_LOG_INGEST_SQL)
+
+
+def test_ingest_accounts_for_every_row_in_any_order(spark, tmp_path):
+    """Old lines after new ones, repeats across batches, control characters
+    and foreign offsets. The lines are made up for the test."""
+    shape = '{} - - [2026-12-0{}T10:00:00{}] "GET {} HTTP/1.1" 200 17 "-" "agent"'
+    lines = [("2026-12-05 10:00:00", shape.format("1.2.3.4", 5, "+08:00", "/new")), ("2026-12-01 10:00:00", shape.format("1.2.3.4", 1, "+08:00", "/old")),
+             ("2026-12-05 10:00:00", shape.format("1.2.3.4", 5, "+08:00", "/new")), ("2026-12-05 10:00:00", shape.format("1.2.3.4", 5, "+00:00", "/offset")),
+             ("2026-12-02 10:00:00", shape.format("1.2.3.4", 2, "+08:00", "/a\x01b"))]
+    landing = tmp_path / "in"
+    for i, row in enumerate(lines):
+        df = spark.createDataFrame([row], "at string, line string").selectExpr("timestamp(at) as received_at", "line").coalesce(1)
+        df.write.mode("append").parquet(str(landing))
+        stream = table_stream(spark, str(landing), "*.parquet", df.schema, 1)
+        got = jobs.cdn_log_ingest(stream, str(tmp_path / "w"))
+    assert sorted((r.path, r.status, r.size) for r in got.collect()) == [("/a\x01b", 200, 17), ("/new", 200, 17), ("/old", 200, 17)]
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "w/quarantine")).collect()] == [lines[3][1]]
+
+
+def test_ingest_of_a_log_without_a_parsing_line(spark, tmp_path):
+    df = spark.createDataFrame([("junk",)], "line string").selectExpr("timestamp'2026-12-01' as received_at", "line")
+    df.write.parquet(str(tmp_path / "in"))
+    got = jobs.cdn_log_ingest(table_stream(spark, str(tmp_path / "in"), "*.parquet", df.schema, 1), str(tmp_path / "w"))
+    assert got.columns == jobs.INGEST_COLUMNS and got.count() == 0
