@@ -112,6 +112,25 @@ def rules_from_text_file(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, fields, min_fields=4, on_invalid="drop")
 
 
+def compact_rules(rules: DataFrame) -> DataFrame:
+    """The fewest ``(lo, hi, province)`` rules that say the same: valid rules of
+    a province that repeat or adjoin become one. Raises
+    ``OverlappingRangesError`` if two distinct rules overlap."""
+    table = rule_table(rules).select("lo", "hi", "province")
+    upwards = Window.partitionBy("province").orderBy("lo")
+    gap = F.coalesce(F.col("lo") - F.lag("hi").over(upwards) > 1, F.lit(False)).cast("int")
+    runs = table.withColumn("gap", gap).withColumn("run", F.sum("gap").over(upwards))
+    return runs.groupBy("province", "run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select("lo", "hi", "province")
+
+
+def compact_rule_file(rules: DataFrame, path: str) -> DataFrame:
+    """Writes ``compact_rules`` by ``lo`` to a new text file, with the dotted
+    start address first, and returns the rules as loaded from there."""
+    line = F.concat_ws(",", ipv4_text("lo"), "lo", "hi", "province")
+    write_lines(compact_rules(rules), path, line, sort=[F.asc("lo")])
+    return rules_from_text_file(rules.sparkSession, path)
+
+
 # ---------------------------------------------------------------- log lines
 
 def log_clients(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -494,6 +513,10 @@ def rules_from_text_file_job(spark, tables_dir, path: str | None = None):
     return rules_from_text_file(spark, path)
 
 
+def compact_rule_file_job(spark, tables_dir, path: str | None = None):
+    return compact_rule_file(_rules(spark, tables_dir), path or new_work_dir(spark, "compact-rules") + "/rules")
+
+
 def customer_range_hits_job(spark, tables_dir):
     return customer_range_hits(read_table(spark, tables_dir, "customer"), read_table(spark, tables_dir, "nation"),
                                read_table(spark, tables_dir, "events"))
@@ -637,6 +660,13 @@ SELECT province, CAST(sum(greatest(hi - greatest(lo, coalesce(before + 1, lo)) +
 FROM steps GROUP BY province
 """
 
+COMPACT_RULE_FILE_SQL = f"""
+WITH {_RULES_SQL},
+steps AS (SELECT *, coalesce(lo - lag(hi) OVER (PARTITION BY province ORDER BY lo) > 1, false)::INT AS gap FROM rules),
+runs AS (SELECT *, sum(gap) OVER (PARTITION BY province ORDER BY lo) AS run FROM steps)
+SELECT min(lo) AS lo, max(hi) AS hi, province FROM runs GROUP BY province, run
+"""
+
 CUSTOMER_RANGE_HITS_SQL = """
 WITH m AS (SELECT count(*) AS m FROM customer),
 r AS (SELECT c_custkey * 262144 AS lo, c_custkey * 262144 + 199999 AS hi, n_name AS province

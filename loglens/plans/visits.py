@@ -6,13 +6,14 @@ A visit's section and item are path segments 1 and 2 of its URL (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.urls import with_section_item
 from ..operators.aggregates import count_by, distinct_keys
 from ..operators.layout import partition_per_key
 from ..operators.ranking import top_k, top_n_lists, top_n_per_group
+from ..session import checkpointed
 from ..sources.tables import read_table
 
 # Sections with a partition of their own, in partition order 1..12.
@@ -64,6 +65,22 @@ def visits_per_section_hour(visits: DataFrame) -> DataFrame:
     return count_by(v.withColumn("hour", hour), "section", "hour", name="visits")
 
 
+def rising_items_daily(visits: DataFrame, n: int = 3, utc_offset_hours: int = 8) -> DataFrame:
+    """``(section, day, rank, item, visits, rise)``: the ``n`` items of each
+    section and local day whose visits rose most against the day before, ties by
+    item. The first day of the log has nothing to compare with and no rows."""
+    v = valid_visits(visits, keep=["visited_at"])
+    day = F.floor((F.unix_seconds("visited_at") + utc_offset_hours * 3600) / 86400).cast("int")
+    counts = checkpointed(count_by(v.withColumn("day", F.date_from_unix_date(day)), "section", "item", "day", name="visits"))
+    by_day = Window.partitionBy("section", "item").orderBy("day")
+    before = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("visits").over(by_day))
+    rises = counts.withColumn("rise", F.col("visits") - F.coalesce(before, F.lit(0)))
+    first_day = counts.select(F.min("day")).scalar()
+    ranked = top_n_per_group(rises.where((F.col("day") > first_day) & (F.col("rise") > 0)), ["section", "day"],
+                             [F.desc("rise"), F.asc("item")], n)
+    return ranked.select("section", "day", F.col("rank").cast("int"), "item", "visits", "rise")
+
+
 def partition_per_section(visits: DataFrame, sections: list[str] = KNOWN_SECTIONS) -> DataFrame:
     """Valid visits laid out with each known section in its own partition
     (1..K) and every other section in partition 0."""
@@ -103,6 +120,10 @@ def visits_per_section_hour_job(spark, tables_dir):
     return visits_per_section_hour(_visits(spark, tables_dir))
 
 
+def rising_items_daily_job(spark, tables_dir):
+    return rising_items_daily(_visits(spark, tables_dir))
+
+
 def partition_per_section_job(spark, tables_dir):
     return partition_per_section(_visits(spark, tables_dir))
 
@@ -174,6 +195,16 @@ VISITS_PER_SECTION_HOUR_SQL = _url_sql("visit_log") + """
 SELECT section, date_trunc('hour', visited_at) AS hour, count(*) AS visits FROM v GROUP BY ALL
 """
 
+RISING_ITEMS_DAILY_SQL = _url_sql("visit_log") + """,
+c AS (SELECT section, item, CAST(visited_at::TIMESTAMP + INTERVAL 8 HOUR AS DATE) AS day, count(*) AS visits FROM v GROUP BY ALL),
+r AS (SELECT c.*, c.visits - coalesce(p.visits, 0) AS rise
+      FROM c LEFT JOIN c p ON p.section = c.section AND p.item = c.item AND p.day = c.day - 1)
+SELECT section, day, CAST(rank AS INTEGER) AS rank, item, visits, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY section, day ORDER BY rise DESC, item) AS rank
+  FROM r WHERE rise > 0 AND day > (SELECT min(day) FROM c))
+WHERE rank <= 3
+"""
+
 PARTITION_PER_SECTION_SQL = _url_sql("visit_log") + """
 SELECT section, item,
        CAST(coalesce(list_position(['cloud', 'datasys', 'design', 'embedded', 'finance', 'frontend',

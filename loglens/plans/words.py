@@ -16,7 +16,7 @@ from ..operators.aggregates import count_by
 from ..operators.ranking import sort_records, top_k, top_n_per_group
 from ..operators.sketches import frequent_items
 from ..sources.tables import read_table
-from ..session import checkpointed, new_work_dir
+from ..session import RoundTables, checkpointed, new_work_dir
 from ..sources.text import read_lines, write_files_by_key, write_lines
 
 
@@ -93,6 +93,26 @@ def document_word_counts(documents: DataFrame) -> DataFrame:
     return count_by(tokens(document_lines(documents)), "word")
 
 
+def document_keywords(documents: DataFrame, n: int = 5) -> DataFrame:
+    """``(doc_id, rank, word, score)``: the ``n`` words of each document that set
+    it apart most, by occurrences times ``ln(documents / documents with the
+    word)``, rounded to six decimals; ties by word.
+
+    Texts without a word give no row and count nowhere. How many documents have
+    a word is written out first: the planner then knows the table's size, and
+    adaptive execution can split the partition of a very common word.
+    """
+    words = documents.select("doc_id", F.filter(F.split("text", " |\r?\n", -1), lambda w: w != "").alias("words"))
+    words = words.where(F.size("words") > 0)
+    spread = count_by(words.select(F.explode(F.array_distinct("words")).alias("word")), "word", name="spread")
+    spread = RoundTables(documents.sparkSession, "word-spread").save(spread)
+    total = words.select(F.count(F.lit(1))).scalar()
+    uses = count_by(words.select("doc_id", F.explode("words").alias("word")), "doc_id", "word", name="uses")
+    scored = uses.join(spread, "word").withColumn("score", F.round(F.col("uses") * F.log(total / F.col("spread")), 6))
+    ranked = top_n_per_group(scored, "doc_id", [F.desc("score"), F.asc("word")], n)
+    return ranked.select("doc_id", F.col("rank").cast("int"), "word", "score")
+
+
 def write_corpus(lines: DataFrame, path: str) -> None:
     """Writes each file's lines, in ``line_no`` order, as text under ``path``
     (one folder per source path)."""
@@ -153,6 +173,10 @@ def document_word_counts_job(spark, tables_dir):
     return document_word_counts(read_table(spark, tables_dir, "documents"))
 
 
+def document_keywords_job(spark, tables_dir):
+    return document_keywords(read_table(spark, tables_dir, "documents"))
+
+
 def text_lines_round_trip_job(spark, tables_dir, out_path: str | None = None):
     out = out_path or new_work_dir(spark, "corpus-text") + "/files"
     return text_lines_round_trip(_lines(spark, tables_dir), out)
@@ -215,4 +239,14 @@ toks AS (
 SELECT word, count(*) AS count FROM toks GROUP BY word
 """
 
+DOCUMENT_KEYWORDS_SQL = """
+WITH toks AS (SELECT doc_id, unnest(string_split_regex(text, ' |\\r?\\n')) AS word FROM documents WHERE text IS NOT NULL),
+tf AS (SELECT doc_id, word, count(*) AS tf FROM toks WHERE word <> '' GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+scored AS (SELECT doc_id, word, round(tf * ln((SELECT count(DISTINCT doc_id) FROM tf) / df), 6) AS score FROM tf JOIN df USING (word))
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, word, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank FROM scored)
+WHERE rank <= 5
+"""
+
 TEXT_LINES_ROUND_TRIP_SQL = "SELECT value FROM word_lines"
