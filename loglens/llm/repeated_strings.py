@@ -98,13 +98,76 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["anchor", "doc_id", "at", "before", "around"])
 
 
-def _suffix_array(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows of a byte matrix, and the length of the prefix that
-    each row in that order shares with the one before."""
-    order = np.lexsort(strings.view(">u8").T[::-1])
+def _suffix_array(strings: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows of a byte matrix, filled up with zeros beyond their
+    ``length``, and the prefix that each row in that order shares with the one
+    before."""
+    order = np.lexsort([length, *strings.view(">u8").T[::-1]])
     differs = strings[order[1:]] != strings[order[:-1]]
     shared = np.where(differs.any(1), differs.argmax(1), strings.shape[1])
-    return order, np.concatenate(([0], shared))
+    return order, np.concatenate(([0], np.minimum(shared, np.minimum(length[order[1:]], length[order[:-1]]))))
+
+
+def prefix_intervals(shared: list[int], least: int) -> Iterator[tuple[int, int, int]]:
+    """The nodes of the prefix tree of a suffix array, deeper ones first, as
+    ``(depth, begin, end)``: rows ``begin`` to ``end`` share ``depth`` bytes, at
+    least ``least``, and no row next to them does. ``shared[i]`` is what row i
+    shares with the one before."""
+    stack: list[tuple[int, int]] = []
+    for i in range(1, len(shared) + 1):
+        depth, begin = shared[i] if i < len(shared) else -1, i - 1
+        while stack and stack[-1][0] > depth:
+            deeper, begin = stack.pop()
+            yield deeper, begin, i
+        if depth >= least and (not stack or stack[-1][0] < depth):
+            stack.append((depth, begin))
+
+
+class _Least:
+    """Least value of any stretch of an array, from those of doubling widths."""
+
+    def __init__(self, values: np.ndarray):
+        self.levels = [values.astype(np.uint8)]
+        while (width := 1 << len(self.levels)) <= len(values):
+            below = self.levels[-1]
+            self.levels.append(np.minimum(below[:len(values) - width + 1], below[width // 2:][:len(values) - width + 1]))
+        self.flat = np.concatenate(self.levels)
+        self.at = np.concatenate(([0], np.cumsum([len(x) for x in self.levels])))
+
+    def between(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Of the values after ``low`` up to ``high``."""
+        level = np.frexp((high - low).astype(np.float64))[1] - 1
+        base = self.at[level]
+        return np.minimum(self.flat[base + low + 1], self.flat[base + high - (1 << level) + 1]).astype(np.int64)
+
+
+def maximal_repeats(by_right: np.ndarray, right_shared: np.ndarray, by_left: np.ndarray,
+                    left_shared: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of occurrences of one string of at least ``LENGTH`` bytes around
+    the anchor that can't be longer for all of them, a batch at a time: the
+    occurrences, where each group begins among them, and the bytes that each
+    group shares before the anchor and from it on.
+
+    An interval of the array of what follows holds all occurrences that go on
+    alike. It is split by what comes before: occurrences with different bytes
+    there are a repeat only up to that point.
+    """
+    place = np.empty(len(by_left), np.int64)
+    place[by_left] = np.arange(len(by_left))
+    least = _Least(left_shared)
+    nodes = np.array(list(prefix_intervals(right_shared.tolist(), ANCHOR)), np.int64).reshape(-1, 3)
+    two = nodes[:, 2] - nodes[:, 1] == 2
+    right, begin, _ = nodes[two].T
+    pairs = np.stack((by_right[begin], by_right[begin + 1]), 1)
+    left = least.between(place[pairs].min(1), place[pairs].max(1))
+    fits = left + right >= LENGTH
+    yield pairs[fits].ravel(), np.arange(fits.sum()) * 2, left[fits], right[fits]
+    for right, begin, end in nodes[~two].tolist():
+        places = np.sort(place[by_right[begin:end]])
+        shared = [0, *least.between(places[:-1], places[1:]).tolist()]
+        members = by_left[places]
+        for left, a, b in prefix_intervals(shared, LENGTH - right):
+            yield members[a:b], np.zeros(1, np.int64), np.array([left]), np.array([right])
 
 
 def repeated_windows(around: list[bytes], before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,21 +183,16 @@ def repeated_windows(around: list[bytes], before: np.ndarray) -> tuple[np.ndarra
     forwards = np.where(to < ends[:, None], data[np.minimum(to, len(data) - 1)], 0).astype(np.uint8)
     to = middle[:, None] - 1 - left
     backwards = np.where(to >= (ends - size)[:, None], data[np.maximum(to, 0)], 0).astype(np.uint8)
-    (by_right, right_shared), (by_left, left_shared) = _suffix_array(forwards), _suffix_array(backwards)
-    nearest = before - (size - LENGTH)
-    low, high = np.full(len(around), -1), np.full(len(around), -1)
-    interval, part = np.empty(len(around), np.int64), np.empty(len(around), np.int64)
-    for start in range(LENGTH - ANCHOR + 1):
-        own = np.flatnonzero((nearest <= start) & (start <= before))
-        interval[by_right] = np.cumsum(right_shared < LENGTH - start)
-        part[by_left] = np.cumsum(left_shared < start)
-        _, first = np.unique(interval[own] * (len(around) + 1) + part[own], return_index=True)
-        again = np.ones(len(own), bool)
-        again[first] = False
-        again = own[again]
-        high[again] = start
-        low[again] = np.where(low[again] < 0, start, low[again])
-    return high, low
+    high, low = np.full(len(around), -1), np.full(len(around), LENGTH)
+    for found, begin, shared_before, shared_after in maximal_repeats(*_suffix_array(forwards, size - before), *_suffix_array(backwards, before)):
+        if not len(found):
+            continue
+        group = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(found))))
+        later = found != np.minimum.reduceat(found, begin)[group]
+        found, group = found[later], group[later]
+        np.maximum.at(high, found, shared_before[group])
+        np.minimum.at(low, found, LENGTH - shared_after[group])
+    return high, np.where(high < 0, -1, low)
 
 
 def _repeats(table: pa.Table) -> pa.Table:
