@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.aggregates import collect_by, count_by
 from ..operators.graph import connected_components, random_walk_scores
-from ..operators.records import parse_whitespace
+from ..operators.records import keep_groups, parse_whitespace
 from ..operators.ranking import best_for_groups, best_per_group, secondary_sort, top_n_per_group
 from ..sources.tables import read_table
 
@@ -43,7 +43,7 @@ def most_followed_per_category(edges: DataFrame) -> DataFrame:
 
 
 def keep_listed_categories(edges: DataFrame, categories: list[str] = LISTED_CATEGORIES) -> DataFrame:
-    return valid_edges(edges).where(F.col("category").isin(categories))
+    return keep_groups(valid_edges(edges), "category", categories)
 
 
 def most_followed_in_listed_categories(edges: DataFrame,
