@@ -7,11 +7,11 @@ anchors that occur twice have to meet, and one anchor speaks for all windows
 that picked it, about 35 on average.
 
 Where they meet, the texts from the anchor on are sorted into a suffix array,
-and those before it, read backwards, into a second one. The common prefixes of
-neighbours give the intervals of the prefix tree at every depth. An interval of
-one array is split by the other, since occurrences that go on differently to
-the left are not the same string; each part is a group with all occurrences of
-one repeated string. All but the first occurrence in the corpus go.
+and those before it, read backwards, into a second one. A scan with a stack over
+the prefixes that neighbours share gives the nodes of the prefix tree. Each node
+is split where its occurrences differ to the left, by the same scan over the
+second array. What comes out are maximal repeats, each with all its occurrences.
+All but the first occurrence in the corpus go.
 
 Anchors with more than ``HOT`` occurrences don't meet in one task. Their windows
 are compared by hash instead, with a combinable minimum.
