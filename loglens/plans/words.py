@@ -104,9 +104,10 @@ def document_keywords(documents: DataFrame, n: int = 5) -> DataFrame:
     """
     words = documents.select("doc_id", F.filter(F.split("text", " |\r?\n", -1), lambda w: w != "").alias("words"))
     words = words.where(F.size("words") > 0)
-    spread = count_by(words.select(F.explode(F.array_distinct("words")).alias("word")), "word", name="spread")
-    spread = RoundTables(documents.sparkSession, "word-spread").save(spread)
-    total = words.select(F.count(F.lit(1))).scalar()
+    # The empty word, which no text has, stands for the document itself.
+    once = words.select(F.explode(F.array_append(F.array_distinct("words"), F.lit(""))).alias("word"))
+    spread = RoundTables(documents.sparkSession, "word-spread").save(count_by(once, "word", name="spread"))
+    total = spread.where("word = ''").select(F.max("spread")).scalar()
     uses = count_by(words.select("doc_id", F.explode("words").alias("word")), "doc_id", "word", name="uses")
     scored = uses.join(spread, "word").withColumn("score", F.round(F.col("uses") * F.log(total / F.col("spread")), 6))
     ranked = top_n_per_group(scored, "doc_id", [F.desc("score"), F.asc("word")], n)
