@@ -10,77 +10,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import RoundTables, shared_dir
-from .joins import DEFAULT_MAX_HOT_KEYS, hot_keys
+from ..session import RoundTables
+
+#: Steps of the random walk that are planned together.
+STEPS = 4
+#: Links of one source that lie together.
+PART_LINKS = 100_000
 
 
 class NotConvergedError(RuntimeError):
     """An iterative job used up its rounds before its result was stable."""
 
 
-def _split_hot_sources(weighted: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """Edges partitioned by source, once for all rounds, and apart from them
-    the edges of hot sources, which stay spread over the tasks they lie in."""
-    if hot is None:
-        return weighted.repartition("src").checkpoint(), None
-    hot_b = F.broadcast(hot)
-    cold = weighted.join(hot_b, "src", "left_anti").repartition("src").checkpoint()
-    return cold, weighted.join(hot_b, "src", "left_semi").checkpoint()
+def _walk(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """What each source hands to the vertices it points at, as ``(node, score)``.
+    A source's row is repeated for each part of its links."""
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    sent = scores.select(F.col("node").alias("src"), parts, (F.col("score") * F.col("share")).alias("score"))
+    return links.join(sent, ["src", "part"]).select(F.col("dst").alias("node"), "score")
 
 
 def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-                       tol: float = 1e-12, max_iter: int = 200,
-                       max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                       tol: float = 1e-12, max_iter: int = 200, part_links: int = PART_LINKS) -> DataFrame:
     """Stationary random-walk score (PageRank) of every vertex on an edge.
 
     ``edges`` should be distinct and free of self-loops. With N vertices,
     ``s(v) = (1-d)/N + d * (sum over u->v of s(u)/outdeg(u) + D/N)`` where D is
-    the total score of vertices without out-edges; scores sum to 1. Iterates
-    until the L1 change is below ``tol``; ``NotConvergedError`` if ``max_iter``
-    rounds do not get there.
+    the total score of vertices without out-edges; scores sum to 1.
+
+    All vertices get the same from jumps and from D, so ``s`` is proportional
+    to the solution of ``y(v) = 1 + d * sum over u->v of y(u)/outdeg(u)``,
+    which needs no totals on the way. Only relays, vertices with both in- and
+    out-edges, depend on each other: rounds run over the links between them,
+    and all others follow in one step before and one after. ``STEPS`` steps
+    make one round with one written table. Scores only grow towards the
+    solution, so the growth of their sum is the L1 change; rounds end when it is
+    below ``tol`` of the whole, and with ``NotConvergedError`` if ``max_iter``
+    steps do not get there.
 
-    Sources with more than ``1/max_hot`` of all edges (at most ``max_hot`` of
-    them) are kept out of the partitioning by source: their edges stay where
-    they lie and meet a broadcast of those few scores.
+    The links of a source are dealt into parts of about ``part_links``, so one
+    that has most of them does not end up in one task.
 
     Returns ``(node, score)``.
     """
     spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).checkpoint()
-    total = outdeg.select(F.coalesce(F.sum("outdeg"), F.lit(0))).first()[0]
-    hot = hot_keys(outdeg, "src", "outdeg", total, max_hot)
-    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    cold_edges, hot_edges = _split_hot_sources(weighted, hot)
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = (nodes.join(outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    tables = RoundTables(spark, "walk")
-    ranks = tables.save(nodes)
-    stats = ranks.agg(F.count(F.lit(1)), F.sum(F.when(~F.col("has_out"), 1).otherwise(0))).first()
-    n = stats[0]
-    if n == 0:
-        return ranks.select("node", F.lit(0.0).alias("score"))
-    ranks = ranks.withColumn("score", F.lit(1.0 / n))
-    dangling = stats[1] / n
-    base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        scores = ranks.select(F.col("node").alias("src"), "score")
-        moved = cold_edges.join(scores, "src").select("dst", "score", "w")
-        if hot_edges is not None:
-            hot_scores = F.broadcast(scores.join(F.broadcast(hot), "src", "left_semi"))
-            moved = moved.union(hot_edges.join(hot_scores, "src").select("dst", "score", "w"))
-        contrib = moved.groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("c"))
-        new_score = F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
-        nxt = tables.save(ranks.join(contrib, ranks.node == contrib.dst, "left")
-                          .select("node", "has_out", F.col("score").alias("prev"), new_score.alias("score")))
-        change, dangling = nxt.agg(F.sum(F.abs(F.col("score") - F.col("prev"))),
-                                   F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()
-        ranks = nxt.drop("prev")
-        if change < tol:
-            return ranks.select("node", "score")
-    raise NotConvergedError(f"scores still changed by {change} after {max_iter} rounds")
+    edges = RoundTables(spark, "walk-edges").save(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")))
+    out = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
+    reached = edges.select(F.col("dst").alias("node")).distinct().withColumn("reached", F.lit(True))
+    nodes = RoundTables(spark, "walk-nodes").save(out.join(reached, "node", "full").select(
+        "node", (F.lit(damping) / F.col("outdeg")).alias("share"), F.ceil(F.col("outdeg") / part_links).cast("int").alias("parts"),
+        (F.col("outdeg").isNotNull() & F.col("reached").isNotNull()).alias("relay")))
+    links = RoundTables(spark, "walk-links").save(
+        edges.join(nodes.withColumnRenamed("node", "src"), "src")
+        .select("src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst", "share", "relay"))
+
+    given = links.where("not relay").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("given"))
+    start = RoundTables(spark, "walk-start").save(
+        nodes.join(given, "node", "left").select("node", (F.coalesce("given", F.lit(0.0)) + 1).alias("score"), "share", "parts", "relay"))
+    relays = start.where("relay").drop("relay")
+    from_relays = links.where("relay").select("src", "part", "dst")
+    between = RoundTables(spark, "walk-relays").save(from_relays.join(relays.select(F.col("node").alias("dst")), "dst", "left_semi"))
+
+    tables, scores = RoundTables(spark, "walk"), relays
+    n, total = start.agg(F.count(F.lit(1)), F.sum(F.when(F.col("relay"), F.col("score")))).first()
+    grown, steps = total or 0.0, 0
+    while grown > tol * n:
+        if steps >= max_iter:
+            raise NotConvergedError(f"scores still grew by {grown / n} after {steps} steps")
+        for _ in range(STEPS):
+            came = _walk(scores, between).select("node", "score", F.lit(None).alias("share"), F.lit(None).alias("parts"))
+            scores = (relays.unionByName(came).groupBy("node")
+                      .agg(F.sum("score").alias("score"), F.max("share").alias("share"), F.max("parts").alias("parts")))
+        scores = tables.save(scores)
+        before, total = total, scores.agg(F.sum("score")).first()[0]
+        grown, steps = total - before, steps + STEPS
+    whole = RoundTables(spark, "walk-scores").save(
+        start.select("node", "score").union(_walk(scores, from_relays)).groupBy("node").agg(F.sum("score").alias("score")))
+    return whole.select("node", (F.col("score") / F.lit(whole.agg(F.sum("score")).first()[0])).alias("score"))
 
 
 def _hang_larger_neighbours(links: DataFrame) -> DataFrame:

@@ -124,15 +124,3 @@ def range_lookup(points: DataFrame, ranges: RangeTable, point: str, how: str = "
     keys = points.select(point).where(F.col(point).isNotNull()).distinct()
     found = range_join(keys, ranges, point, how="inner")
     return points.join(found, point, how)
-
-
-DEFAULT_MAX_HOT_KEYS = 1000
-
-
-def hot_keys(counts: DataFrame, key: str, count: str, total: int,
-             max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys holding more than ``total / max_hot`` rows, checkpointed: at most
-    ``max_hot`` of them, so the result may be broadcast. None when no key is
-    that large."""
-    hot = counts.where(F.col(count) > F.lit(total / max_hot)).select(key).checkpoint()
-    return hot if hot.limit(1).count() else None

@@ -201,12 +201,12 @@ def test_word_counts_report_lines(spark, sf01, tmp_path):
     assert Counter(lines) == Counter(want)
 
 
-def test_graph_jobs_with_hot_vertices_split(spark, sf01):
-    """Splitting every vertex off as hot gives the same answers."""
+def test_walk_with_the_links_of_every_source_split(spark, sf01):
+    """Dealing links into parts, however small, gives the same scores."""
     from loglens.operators.graph import random_walk_scores
     edges = follows.follow_graph_edges(spark.read.parquet(f"{sf01}/follow_edges.parquet"))
     a = {r.node: r.score for r in random_walk_scores(edges, tol=1e-9).collect()}
-    b = {r.node: r.score for r in random_walk_scores(edges, tol=1e-9, max_hot=10 ** 9).collect()}
+    b = {r.node: r.score for r in random_walk_scores(edges, tol=1e-9, part_links=1).collect()}
     assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) < 1e-12
 
 
@@ -217,3 +217,25 @@ def test_components_of_a_long_chain(spark):
     links = [(f"{a:03d}", f"{b:03d}") for a, b in zip(order, order[1:])] + [("x", "y"), ("z", "z"), (None, "x")]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, ["a", "b"])).collect()}
     assert got == {f"{i:03d}": "000" for i in range(600)} | {"x": "x", "y": "x"}
+
+
+def test_walk_on_small_graphs(spark):
+    """A ring with a way in and a way out, a star without relays, and no links at all."""
+    from loglens.operators.graph import NotConvergedError, random_walk_scores
+
+    def scores(links, **options):
+        return {r.node: r.score for r in random_walk_scores(spark.createDataFrame(links, "src string, dst string"), **options).collect()}
+
+    ring = [("a", "b"), ("b", "c"), ("c", "a"), ("in", "a"), ("b", "out")]
+    got = scores(ring)
+    names = sorted({v for link in ring for v in link})
+    chance = np.zeros((5, 5))
+    for a, b in ring:
+        chance[names.index(b), names.index(a)] = 1 / sum(a == other for other, _ in ring)
+    chance[:, chance.sum(0) == 0] = 1 / 5
+    want = np.linalg.solve(np.eye(5) - 0.85 * chance, np.full(5, 0.15 / 5))
+    assert got.keys() == set(names) and max(abs(got[v] - x) for v, x in zip(names, want)) < 1e-11
+    assert scores([("a", "x"), ("b", "x")]) == pytest.approx({"a": 1 / 4.7, "b": 1 / 4.7, "x": 2.7 / 4.7})
+    assert scores([]) == {}
+    with pytest.raises(NotConvergedError):
+        scores(ring, max_iter=4)
