@@ -40,6 +40,8 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
     r"widget)(?:$|[\s_-])", re.I)
+#: A container path up to its outermost article.
+ARTICLE = re.compile(r".*?/article(?:\.[^/]*)?/")
 #: A page's container holds at least this share of its text.
 MAIN_SHARE = 0.6
 
@@ -96,7 +98,9 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
 
 
 def main_container(blocks: list[tuple[str, str, int]]) -> tuple[str, int]:
-    """Path of the innermost container with most of the text, and its size."""
+    """Path of the innermost container with most of the text, and its size. A
+    container inside an article stands for the whole article, so that headings
+    and paragraphs beside it stay."""
     held: dict[str, int] = defaultdict(int)
     for path, text, linked in blocks:
         size = max(len(text) - 2 * linked, 0)
@@ -104,7 +108,10 @@ def main_container(blocks: list[tuple[str, str, int]]) -> tuple[str, int]:
         while end >= 0:
             held[path[:end + 1]] += size
             end = path.find("/", end + 1)
-    return max(((p, n) for p, n in held.items() if n >= MAIN_SHARE * held["/"]), key=lambda x: (len(x[0]), x[0]), default=("/", 0))
+    path = max((p for p, n in held.items() if n >= MAIN_SHARE * held["/"]), key=lambda p: (len(p), p), default="/")
+    if article := ARTICLE.match(path):
+        path = article[0]
+    return path, held[path]
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,8 @@ def test_main_text_of_pages(spark):
                        f"<a href=x>{long * 3}</a></div>"), f"{long.strip()}\none\ntwo"),
         ("b.com", page(f"<div class='post-7'><p>Short.</p></div><div class='side bar'><p>{long}</p></div>"), "Short."),
         ("b.com", page(f"<div class='post-8'><p>{long}</p></div><div class='side bar'>tags</div>"), long.strip()),
+        ("d.com", page(f"<article class='post'><h1>Title</h1><div class='entry'><p>{long}</p></div><p>By A.</p></article><div>Legal</div>"),
+         f"Title\n{long.strip()}\nBy A."),
         ("c.com", "plain 1 < 2 text", "plain 1 < 2 text"), ("c.com", "", ""), ("c.com", None, ""), ("c.com", "<p>open <b", "open <b"),
     ]
     df = spark.createDataFrame([(i, f"http://{h}/{i}", html, "old") for i, (h, html, _) in enumerate(pages)],
