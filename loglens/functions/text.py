@@ -27,4 +27,4 @@ def line_tokens(line: str | Column) -> Column:
 def text_lines(text: str | Column) -> Column:
     """``ARRAY<STRING>`` of the lines of a text, split at every line feed; a
     carriage return before a line feed is dropped."""
-    return F.split(as_col(text), "\r?\n", -1)
+    return F.split(F.replace(as_col(text), F.lit("\r\n"), F.lit("\n")), "\n", -1)
