@@ -25,7 +25,9 @@ from .tables import schema_with
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
-#: A sentence longer than this many words is taken as several.
+#: Long sentences are taken as several, each of at least this many words, ...
+APART = 4
+#: ... and of at most this many.
 LONGEST = 25
 
 FULL_STOP = np.zeros(256, bool)
@@ -48,15 +50,29 @@ class Runs:
     again: np.ndarray
 
 
-def _sentence_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _sentence_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Numbers of the words that begin a sentence: after a full stop, on a new
-    line, or where a sentence reaches its greatest length."""
+    line, or inside a long sentence where the words themselves say so.
+
+    Such a word has the smallest hash, taken with the word before it, among
+    the ``APART`` words on either side. A passage that two texts share is thus
+    cut alike in both, even if it begins in mid-sentence. Where words repeat so
+    that none is smallest, a sentence ends at its greatest length.
+    """
     new = np.zeros(len(starts) + 1, bool)
     new[first] = True
     new = new[:-1]
     lines = np.concatenate(([0], np.cumsum(data == 0x0A)))
     new[1:] |= FULL_STOP[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
     number = np.arange(len(starts))
+    bounds = np.append(np.flatnonzero(new), len(starts))
+    sentence = np.cumsum(new) - 1
+    pair = np.zeros(len(starts), np.uint64)
+    pair[1:] = tb.mix(hashes[1:] + tb.mix(hashes[:-1]))
+    inside = np.flatnonzero((number - bounds[sentence] >= APART) & (bounds[sentence + 1] - number > APART))
+    for k in range(1, APART + 1):
+        inside = inside[(pair[inside] < pair[inside - k]) & (pair[inside] <= pair[inside + k])]
+    new[inside] = True
     since = number - np.maximum.accumulate(np.where(new, number, 0))
     return np.flatnonzero(since % LONGEST == 0)
 
@@ -64,7 +80,8 @@ def _sentence_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fir
 def sentence_runs(texts: pa.Array) -> Runs:
     data, offsets = tb.utf8(texts)
     starts, ends, first = tb.spans(~tb.SPACE[data], offsets)
-    word_at = _sentence_starts(data, starts, ends, first) if len(starts) else np.zeros(0, np.int64)
+    words = tb.span_hashes(data, starts, ends)
+    word_at = _sentence_starts(data, starts, ends, first, words) if len(starts) else np.zeros(0, np.int64)
     first_sentence = np.searchsorted(word_at, first)
     rows = tb.rows_of(first_sentence)
     bounds = np.append(word_at, len(starts))  # words of sentence i: bounds[i] to bounds[i + 1]
@@ -76,7 +93,7 @@ def sentence_runs(texts: pa.Array) -> Runs:
     end = np.concatenate((forward[fits_forward], number[fits_back] + 1))
     pairs = np.unique(begin * (len(word_at) + 1) + end)
     begin, end = pairs // (len(word_at) + 1), pairs % (len(word_at) + 1)
-    hashes = tb.range_hashes(tb.span_hashes(data, starts, ends), bounds[begin], bounds[end])
+    hashes = tb.range_hashes(words, bounds[begin], bounds[end])
     return Runs(data, offsets, starts[word_at], first_sentence, begin, end, rows[begin], hashes,
                 tb.seen_before(hashes, rows[begin]))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -142,6 +143,26 @@ def test_repeated_passages_go_and_the_first_stays(spark):
                    6: rows[5][1], 7: rows[6][1], 8: None, 9: "", None: passage}
 
 
+def test_passages_in_mid_sentence_are_found(spark):
+    """Made-up texts: 55 words without a full stop, in the middle of other sentences."""
+    rng = random.Random(3)
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+
+    rows, passages = [], {}
+    for i in range(0, 80, 2):
+        shared = words(55)
+        for k in (i, i + 1):
+            before, after = words(rng.randrange(60)), words(rng.randrange(60))
+            rows.append((k, " ".join(before + shared + after)))
+            passages[k] = set(shared)
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        gone = set(text.split()) - set(got[k].split())
+        assert gone <= passages[k] and (len(gone) >= 20 if k % 2 else not gone)
+
+
 def test_passages_keep_clean_documents_and_whole_sentences(docs, rows):
     got = {r.doc_id: r for r in sentence_spans.remove_repeated_passages(docs).collect()}
     assert len(got) == len(rows)
