@@ -9,9 +9,11 @@
    candidates: each is linked to one centre of its band, so a group of any
    size sends one row for each member, never its pairs.
 4. The share of equal registers, corrected for chance collisions, estimates
-   the overlap; links far below the threshold go. What hangs together is a
-   family.
-5. Within families, overlaps are counted on the full sets. A member is compared
+   the overlap; links far below the threshold go.
+5. A centre can be unlike two members that are alike, such as a long page that
+   quotes both. Members that aren't close to their centre are therefore
+   compared with each other too. What hangs together is a family.
+6. Within families, overlaps are counted on the full sets. A member is compared
    with the others only while it lies outside the family's largest group, as
    that is all it takes to find the connected groups. Large families are cut
    into blocks, and every two blocks meet in a task of bounded memory.
@@ -42,7 +44,13 @@ BANDS = REGISTERS // BAND
 SIMILAR_PERCENT = 80
 #: Candidates with a lower estimated overlap don't count as one family.
 LOOSE = 0.4
-#: Shingle hashes that one block of a family holds at most, on average.
+#: Estimates of pairs at the threshold lie above this one, by six deviations.
+NEAR = 0.65
+#: What is this close to a centre has its near documents linked to the centre
+#: as well: shares of different registers add up at most, so that theirs is at
+#: least CLOSE + NEAR - 1, which is LOOSE.
+CLOSE = 0.75
+#: Shingle hashes or registers that one block holds at most, on average.
 FAMILY_BYTES = 24 << 20
 
 #: For every register, the order in which it looks for a filled one.
@@ -126,8 +134,35 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = estimate(_registers(batch.column("ra")), _registers(batch.column("rb"))) >= LOOSE if len(batch) else []
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        overlap = estimate(_registers(batch.column("ra")), _registers(batch.column("rb"))) if len(batch) else []
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(overlap, pa.float64())],
+                                         names=["a", "b", "overlap"])
+
+
+def near_groups(rows: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """A group number for each row of registers, equal where estimates of at
+    least ``NEAR`` connect them; ``linked`` rows are connected already."""
+    group, compared = np.arange(len(rows)), np.zeros(len(rows), bool)
+    group[linked] = linked.argmax()
+    while True:
+        outside = np.flatnonzero(~compared & (group != np.bincount(group).argmax()))
+        if not len(outside):
+            return group
+        one = outside[0]
+        near = estimate(rows[one:one + 1], rows) >= NEAR
+        group[np.isin(group, group[near])] = group[one]
+        compared[one] = True
+
+
+def _links(ids: pa.ChunkedArray, group: np.ndarray) -> pa.Table:
+    """Every id beside the first one of its group."""
+    _, first, which = np.unique(group, return_index=True, return_inverse=True)
+    ids = ids.combine_chunks()
+    return pa.table({"a": ids, "b": ids.take(pa.array(first[which]))})
+
+
+def _compare_members(table: pa.Table) -> pa.Table:
+    return _links(table.column("doc_id"), near_groups(_registers(table.column("registers")), table.column("linked").to_numpy()))
 
 
 def _sets(size: int):
@@ -165,13 +200,33 @@ def similar_groups(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np
 def _confirm(percent: int):
     def run(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        group = similar_groups(sets, percent)
-        _, first, which = np.unique(group, return_index=True, return_inverse=True)
-        ids = table.column("doc_id").combine_chunks()
-        return pa.table({"a": ids, "b": ids.take(pa.array(first[which]))})
+        return _links(table.column("doc_id"), similar_groups(sets, percent))
     return run
 
 
+def _meetings(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt into ``n_blocks`` by document, once for each other block
+    that theirs meets; ``i`` and ``j`` name the two."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")
+    other = F.explode(F.when(F.col("n_blocks") == 1, F.array(F.lit(0)))
+                      .otherwise(F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), F.col("block"))))
+    return (rows.withColumn("block", block).withColumn("other", other)
+            .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+
+
+def _links_beside_centres(members: DataFrame, overlaps: DataFrame, ones: DataFrame, id_type: str) -> DataFrame:
+    """Links between members of a band that aren't close to its centre, where
+    one of them at least isn't linked to it."""
+    apart = (members.join(overlaps.where(F.col("overlap") < CLOSE), ["a", "b"])
+             .select("band", F.col("a").alias("doc_id"), (F.col("overlap") >= LOOSE).alias("linked")))
+    n_blocks = F.ceil(F.count(F.lit(1)) * 2 * REGISTERS / FAMILY_BYTES).cast("int")
+    open_bands = (apart.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("done"), n_blocks.alias("n_blocks"))
+                  .where("n > 1 and not done").select("band", "n_blocks"))
+    rows = apart.join(open_bands, "band").join(ones.select("doc_id", "registers"), "doc_id")
+    return (_meetings(rows).select("band", "i", "j", "doc_id", "linked", "registers").groupBy("band", "i", "j")
+            .applyInArrow(_compare_members, f"a {id_type}, b {id_type}").where("a != b"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -195,10 +250,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = SIMI
     bands = ones.select("doc_id", "registers").mapInArrow(_bands, f"band long, doc_id {id_type}")
     centres = (bands.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("b"), F.count(F.lit(1)).alias("n"))
                .where("n > 1").drop("n"))
-    links = bands.join(centres, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-    links = (links.join(ones.select(F.col("doc_id").alias("a"), F.col("registers").alias("ra")), "a")
-             .join(ones.select(F.col("doc_id").alias("b"), F.col("registers").alias("rb")), "b")
-             .select("a", "b", "ra", "rb").mapInArrow(_estimate, f"a {id_type}, b {id_type}"))
+    members = stored(bands.join(centres, "band").where("doc_id != b").select("band", F.col("doc_id").alias("a"), "b"), "members")
+    overlaps = members.select("a", "b").distinct()
+    overlaps = (overlaps.join(ones.select(F.col("doc_id").alias("a"), F.col("registers").alias("ra")), "a")
+                .join(ones.select(F.col("doc_id").alias("b"), F.col("registers").alias("rb")), "b")
+                .select("a", "b", "ra", "rb").mapInArrow(_estimate, f"a {id_type}, b {id_type}, overlap double"))
+    overlaps = stored(overlaps, "overlaps")
+    links = (overlaps.where(F.col("overlap") >= LOOSE).select("a", "b")
+             .union(_links_beside_centres(members, overlaps, ones, id_type)))
     families = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     families = families.join(ones.select("doc_id", "n_shingles"), "doc_id")
     sizes = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") * 8 / FAMILY_BYTES).cast("int").alias("n_blocks"))
@@ -206,12 +265,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = SIMI
 
     sets = join_checked(texts, members, "doc_id", "inner").mapInArrow(
         _sets(shingle), f"doc_id {id_type}, family {id_type}, n_blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")
-    other = F.explode(F.when(F.col("n_blocks") == 1, F.array(F.lit(0)))
-                      .otherwise(F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), F.col("block"))))
-    cells = (sets.withColumn("block", block).withColumn("other", other)
-             .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    confirmed = stored(cells.select("family", "i", "j", "doc_id", "shingles").groupBy("family", "i", "j")
+    confirmed = stored(_meetings(sets).select("family", "i", "j", "doc_id", "shingles").groupBy("family", "i", "j")
                        .applyInArrow(_confirm(percent), f"a {id_type}, b {id_type}"), "links")
     groups = connected_components(confirmed)
     found = (classes.join(groups, classes.one == groups.node, "left")

@@ -10,7 +10,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.llm import decontamination, near_duplicates, packing, quality_rules, sentence_spans
 
@@ -119,6 +121,22 @@ def test_near_duplicates_equal_all_pairs(docs, rows, size, monkeypatch):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_duplicates_are_found_beside_pages_that_quote_them(spark):
+    """Two made-up texts of equal registers in many bands, and for each band a
+    page with the words that fill it there, which becomes the band's centre."""
+    words = [f"w{i}" for i in range(6000)]
+    hashes = [near_duplicates.distinct_shingles(pa.array([w]), 1)[0][0] for w in words]
+    band = {w: int(h >> np.uint64(56)) // near_duplicates.BAND for w, h in zip(words, hashes)}
+    shared, rest = words[:1800], words[2200:]
+    texts = [shared + words[1800:2000], shared + words[2000:2200]]
+    for k in range(near_duplicates.BANDS):
+        texts.append([w for w in shared if band[w] == k] + [w for w in rest[k::near_duplicates.BANDS] if band[w] != k])
+    ids = [r.id for r in spark.range(len(texts)).orderBy(F.xxhash64("id").desc()).collect()]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in zip(ids, texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 1).collect()}
+    assert got == {i: min(ids[:2]) if i in ids[:2] else i for i in ids}
+
+
 def test_sketches_estimate_overlap():
     rng = np.random.default_rng(3)
     for shared, own in ((800, 100), (100, 100), (0, 500)):
