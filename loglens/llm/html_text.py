@@ -3,8 +3,12 @@
 Pages of a host share a template. Each page votes for the container that holds
 most of its text outside links and page furniture; containers are named by
 their path of tags and classes, without numbers, so that they compare between
-pages. The path with the most votes is then used for all pages of the host. A
-page without it falls back to its own choice.
+pages. The path with the most votes is the host's.
+
+An article with most of a page's text is the page's text. Other pages keep all
+their text but links: what stands in the host's container, and what stands
+beside it, unless it is mostly link text or its container is so on the host's
+pages.
 """
 
 from __future__ import annotations
@@ -114,45 +118,82 @@ def main_container(blocks: list[tuple[str, str, int]]) -> tuple[str, int]:
     return path, held[path]
 
 
+def page_text(blocks: list[tuple[str, str, int]], agreed: str | None, link_lists: list[str]) -> str:
+    """Text of a page from its blocks, the host's container and the host's
+    containers of links."""
+    beside = [path.startswith(tuple(link_lists)) or 2 * linked >= len(text) for path, text, linked in blocks]
+    total = sum(len(text) for (_, text, _), out in zip(blocks, beside) if not out)
+    own, _ = main_container(blocks)
+    for main in (agreed, own):
+        if main and ARTICLE.match(main):
+            inside = [text for path, text, _ in blocks if path.startswith(main)]
+            if inside and sum(map(len, inside)) >= MAIN_SHARE * total:
+                return "\n".join(inside)
+    main = agreed if agreed and any(path.startswith(agreed) for path, _, _ in blocks) else own
+    return "\n".join(text for (path, text, _), out in zip(blocks, beside) if not out or path.startswith(main))
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with ``size`` for each page's choice, and one for each container of
+    a host's pages with its text, its link text and the number of pages."""
     for block in tb.blocks(batches, "html"):
-        found = [main_container(text_blocks(html or "")) for html in block.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([block.column("_host"), pa.array([p for p, _ in found], pa.string()),
-                                          pa.array([n for _, n in found], pa.int64())], names=["_host", "path", "size"])
+        votes, held = [], defaultdict(lambda: [0, 0, 0])
+        for host, html in zip(block.column("_host").to_pylist(), block.column("html").to_pylist()):
+            blocks = text_blocks(html or "")
+            votes.append((host, *main_container(blocks), None, None, None))
+            seen = set()
+            for path, text, linked in blocks:
+                end = path.find("/", 1)
+                while end >= 0:
+                    sums = held[host, path[:end + 1]]
+                    sums[0] += len(text)
+                    sums[1] += min(linked, len(text))
+                    sums[2] += path[:end + 1] not in seen
+                    seen.add(path[:end + 1])
+                    end = path.find("/", end + 1)
+        rows = votes + [(host, path, None, *sums) for (host, path), sums in held.items()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.string()] * 2 + [pa.int64()] * 4)],
+            names=["_host", "path", "size", "n_chars", "linked", "n_pages"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in tb.blocks(batches, "html"):
         texts = []
-        for html, agreed in zip(block.column("html").to_pylist(), block.column("_path").to_pylist()):
-            blocks = text_blocks(html or "")
-            own = [text for path, text, _ in blocks if agreed and path.startswith(agreed)]
-            if not own:
-                main, _ = main_container(blocks)
-                own = [text for path, text, _ in blocks if path.startswith(main)]
-            texts.append("\n".join(own))
+        for html, agreed, links in zip(*(block.column(c).to_pylist() for c in ("html", "_path", "_links"))):
+            texts.append(page_text(text_blocks(html or ""), agreed, links or []))
         yield tb.with_columns(block, {"text": pa.array(texts, pa.string())})
 
 
 def host_containers(pages: DataFrame) -> DataFrame:
-    """``(_host, _path)``: the container that most pages of a host chose; among
-    equals the one with more text."""
-    votes = (pages.select("_host", "html").mapInArrow(_vote, "_host string, path string, size long").where("size > 0")
-             .groupBy("_host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")))
-    return votes.groupBy("_host").agg(F.max_by("path", F.struct("n", "size", "path")).alias("_path"))
+    """``(_host, _path, _links)``: the container that most pages of a host chose,
+    among equals the one with more text; and the containers on at least a
+    hundredth of its pages whose text is at least half link text, without those
+    around the chosen one."""
+    votes = (pages.select("_host", "html")
+             .mapInArrow(_vote, "_host string, path string, size long, n_chars long, linked long, n_pages long")
+             .where("size > 0 or linked is not null").groupBy("_host", "path")
+             .agg(F.count("size").alias("n"), F.sum("size").alias("size"), F.sum("n_pages").alias("n_pages"),
+                  (2 * F.sum("linked") >= F.sum("n_chars")).alias("links")))
+    hosts = votes.groupBy("_host").agg(F.max_by("path", F.when(F.col("n") > 0, F.struct("n", "size", "path"))).alias("_path"),
+                                       F.collect_list(F.when(F.col("links"), F.struct("path", "n_pages"))).alias("_links"),
+                                       F.sum("n").alias("n"))
+    template = F.filter("_links", lambda x: (100 * x.n_pages >= F.col("n"))
+                        & ~F.coalesce(F.startswith(F.col("_path"), x.path), F.lit(False)))
+    return hosts.select("_host", "_path", F.transform(template, lambda x: x.path).alias("_links"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the article's ``text`` instead of ``html``.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
+    Menus, lists of links, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and comments are left out. Character references are decoded, white space
     within a block becomes one space, and blocks are joined by line feeds. Null
     and empty pages have an empty text. An existing ``text`` is replaced.
     """
-    pages = pages.drop("text", "_host", "_path").withColumn("_host", url_parts(F.col("url"))[0])
+    pages = pages.drop("text", "_host", "_path", "_links").withColumn("_host", url_parts(F.col("url"))[0])
     joined = join_checked(pages, host_containers(pages), "_host")
-    return joined.mapInArrow(_extract, schema_with(joined, "text string")).drop("html", "_host", "_path")
+    return joined.mapInArrow(_extract, schema_with(joined, "text string")).drop("html", "_host", "_path", "_links")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,20 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_text_beside_the_main_container_stays(spark):
+    long = ("word " * 40).strip()
+    pages = [
+        ("a.com", page(f"<main><h1>Title</h1><p>Intro</p><section><p>{long}</p></section><p>End</p></main>"), f"Title\nIntro\n{long}\nEnd"),
+        ("b.com", page(f"<div class='one'><p>{long}</p></div><div class='two'><p>{long[:99]}</p></div><ul><li><a href=x>More</a></ul>"),
+         f"{long}\n{long[:99].strip()}"),
+        ("b.com", page(f"<div class='one'><p>{long}</p></div>"), long),
+        ("b.com", page(f"<div class='one'><p>Short.</p></div><div class='two'><p>{long}</p></div>"), f"Short.\n{long}"),
+    ]
+    df = spark.createDataFrame([(i, f"http://{h}/{i}", html) for i, (h, html, _) in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(df).collect()}
+    assert got == {i: text for i, (_, _, text) in enumerate(pages)}
+
+
 def test_grades_hold_on_unseen_documents(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("anu", "elo", "iri", "ost", "uka", "ema")]
