@@ -44,23 +44,61 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
     r"widget)(?:$|[\s_-])", re.I)
+#: Names that say what stands beside the article: "has-sidebar", "content-with-banner".
+BESIDE = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
+#: Furniture that is other people's text, and furniture that is never the article.
+#: The other words also name layouts, with the article inside.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$|[\s_-])", re.I)
+NOTICES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|cookies?|consent|modal|newsletter|notices?|popup|promo\w*|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 #: A container path up to its outermost article.
 ARTICLE = re.compile(r".*?/article(?:\.[^/]*)?/")
 #: A page's container holds at least this share of its text.
 MAIN_SHARE = 0.6
 
 
+def furniture_rank(tag: str, names: str) -> int | None:
+    """None for an element that isn't furniture by its names; else 0 if they may
+    name a layout, 1 for other people's text, 2 for notices and adverts."""
+    if tag in ("html", "body", "main") or not names or not FURNITURE.search(names := BESIDE.sub("", names)):
+        return None
+    rank = 2 if NOTICES.search(names) else 1 if REPLIES.search(names) else 0
+    return rank if tag != "article" else 0 if rank else None
+
+
+def outside_furniture(blocks: list[tuple[str, str, int]], places: list[tuple[int, ...]], ranks: list[int]) -> list[tuple[str, str, int]]:
+    """The blocks that aren't in furniture; ``places`` has the elements named as
+    such around each. One with most of the page's text isn't furniture. Replies
+    count as the page's text only where there is no other."""
+    for most in (0, 1):
+        usable = [(block, place) for block, place in zip(blocks, places) if all(ranks[e] <= most for e in place)]
+        held: dict[int, int] = defaultdict(int)
+        total = 0
+        for (_, text, linked), place in usable:
+            size = max(len(text) - 2 * linked, 0)
+            total += size
+            for e in place:
+                held[e] += size
+        if kept := [block for block, place in usable if all(held[e] >= MAIN_SHARE * max(total, 1) for e in place)]:
+            return kept
+    return []
+
+
 def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """Blocks of text outside page furniture, in page order: the path of the
     container, the text, and how many raw characters of it are link text."""
     out: list[tuple[str, str, int]] = []
+    places: list[tuple[int, ...]] = []
+    ranks: list[int] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, str, bool, bool]] = []  # with path, skipping and in a link as they were before
-    path, skipping, in_link, linked, last = "/", False, False, 0, 0
+    # With path, skipping, in a link and furniture around as they were before.
+    open_tags: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []
+    path, skipping, in_link, place, linked, last = "/", False, False, (), 0, 0
 
     def end_block() -> None:
         if text := " ".join(unescape("".join(parts)).split()):
             out.append((path, text, linked))
+            places.append(place)
         parts.clear()
 
     for m in MARKUP.finditer(html):
@@ -82,23 +120,27 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
             close = tag if tag in ("li", "td", "th", "tr", "dt", "dd", "option") else "p" if tag in BLOCKS else ""
         for i in range(len(open_tags) - 1, -1, -1) if close else ():
             if open_tags[i][0] == close:
-                _, path, skipping, in_link = open_tags[i]
+                _, path, skipping, in_link, place = open_tags[i]
                 del open_tags[i:]
                 break
             if open_tags[i][0] in BLOCKS and (close not in BLOCKS or not m["end"]):
                 break
         if m["end"]:
             continue
-        open_tags.append((tag, path, skipping, in_link))
+        open_tags.append((tag, path, skipping, in_link, place))
         names = " ".join(a or b or c for a, b, c in CLASS.findall(m["attributes"])) if m["attributes"] else ""
-        skipping = skipping or tag in FURNITURE_TAGS or bool(names and tag != "body" and FURNITURE.search(names))
+        rank = furniture_rank(tag, names)
+        skipping = skipping or tag in FURNITURE_TAGS or (rank is not None and tag not in BLOCKS)
+        if rank is not None and not skipping:
+            place += (len(ranks),)
+            ranks.append(rank)
         in_link = in_link or tag == "a"
         if tag in CONTAINERS:
             path += ".".join([tag, *re.sub(r"\d+", "", names).split()]) + "/"
     if not skipping:
         parts.append(html[last:])
     end_block()
-    return out
+    return outside_furniture(out, places, ranks)
 
 
 def main_container(blocks: list[tuple[str, str, int]]) -> tuple[str, int]:

@@ -77,6 +77,21 @@ def test_text_beside_the_main_container_stays(spark):
     assert got == {i: text for i, (_, _, text) in enumerate(pages)}
 
 
+def test_layout_classes_do_not_empty_a_page():
+    long = ("word " * 40).strip()
+    comments = f"<div class='comments'><p>{long} {long}</p></div>"
+    for body, want in [
+        (f"<main class='has-sidebar'><p>{long}</p></main>", [long]),
+        (f"<div class='content with-banner'><p>{long}</p></div><div class='sidebar'><p>Tags</p></div>", [long]),
+        (f"<div class='sidebar-left'><h1>Title</h1><p>{long}</p>{comments}</div><p>Legal</p>", ["Title", long, "Legal"]),
+        (f"<article class='post share'><p>{long}</p></article><article class='nav-item'><p>{long}</p></article>", [long, long]),
+        (f"<p>Short.</p>{comments}", ["Short."]),
+        (comments, [f"{long} {long}"]),
+        ("<div class='cookie-notice'><p>We use cookies.</p></div>", []),
+    ]:
+        assert [text for _, text, _ in html_text.text_blocks(page(body))] == want, body
+
+
 def test_grades_hold_on_unseen_documents(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("anu", "elo", "iri", "ost", "uka", "ema")]
