@@ -78,19 +78,26 @@ def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
             .where("found = n").groupBy("host", "path").agg(F.max("confidence").alias("confidence")))
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules=RULES) -> DataFrame:
+def document_number(url: Column) -> Column:
+    """The number at the end of a url's path, which names the document shown; or null."""
+    return F.regexp_extract(url_parts(url)[1], r"/([0-9]+)/?$", 1).try_cast("long")
+
+
+def judge_urls(pages: DataFrame, labels: DataFrame, rules=RULES, shown: Column | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``confidence``.
 
     ``rule`` is the longest listed rule that fits, or null; then the verdict is
     block if a mined rule matches (``confidence`` says how surely) and allow
-    otherwise. ``labels`` rate the documents that pages show, by the page's id:
-    one of low quality or toxic makes a bad page. A null url has an empty host
+    otherwise. ``labels`` rate documents: one of low quality or toxic makes a bad
+    page. ``shown`` is the id of the document that a page shows; without it,
+    pages and documents have the same ids. A null url has an empty host
     and path. Columns of the added names are replaced.
     """
     host, path = url_parts(F.col("url"))
-    parts = pages.drop("host", "path", "rule", "verdict", "confidence", "_fit").withColumn("host", host).withColumn("path", path)
-    bad = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    labelled = parts.select("page_id", url_tokens(F.col("host"), F.col("path")).alias("tokens")).join(bad, "page_id")
+    shown = F.col("page_id") if shown is None else shown
+    parts = pages.drop("host", "path", "rule", "verdict", "confidence", "_fit", "_shown").withColumn("host", host).withColumn("path", path)
+    bad = labels.groupBy(F.col("doc_id").alias("_shown")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labelled = parts.select(shown.alias("_shown"), url_tokens(F.col("host"), F.col("path")).alias("tokens")).join(bad, "_shown")
     matched = matched_rules(parts.select("host", "path"), mine_rules(labelled))
     return (parts.join(matched, ["host", "path"], "left")
             .withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules))
@@ -102,5 +109,5 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules=RULES) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every page's url."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    return (judge_urls(pages, read_table(spark, tables_dir, "labels"))
+    return (judge_urls(pages, read_table(spark, tables_dir, "labels"), shown=document_number(F.col("url")))
             .select("page_id", "host", "path", "rule", "verdict", "confidence"))

@@ -38,6 +38,15 @@ def test_listed_and_mined_url_rules(spark):
     assert nothing.count() == 0
 
 
+def test_labels_are_those_of_the_documents_shown(spark, tmp_path):
+    urls = [f"http://{'pills' if i % 2 else 'news'}.org/de/{i}?x=1" for i in range(80)]
+    spark.createDataFrame([(900 - i, u) for i, u in enumerate(urls)], "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(1000)], "doc_id long, quality int, toxic int")
+    labels.where("doc_id < 80 or doc_id > 900").write.parquet(str(tmp_path / "labels.parquet"))
+    got = {(r.host, r.verdict) for r in url_rules.page_url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {("pills.org", "block"), ("news.org", "allow")}
+
+
 def page(body, attributes=""):
     return (f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t='</p>';</script></head><body {attributes}>"
             f"<nav><a href='/'>Home</a></nav>{body}<footer>&copy; us</footer></body></html>")
