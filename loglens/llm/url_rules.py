@@ -28,8 +28,7 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-MIN_SUPPORT = 0.005
-#: Fewer pages than this say nothing, however small the share asked for.
+#: So many bad pages make a rule, however many others there are.
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.6
 BAD = "bad page"
@@ -57,11 +56,13 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(parts, segments), lambda x: F.length(x) > 5))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """``(tokens, confidence, support)`` of token sets that tell bad pages.
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """``(tokens, confidence, support)`` of token sets that tell bad pages and
+    stand on ``min_pages`` of them, or on all pages if there are fewer.
     ``labelled`` has ``tokens`` and the boolean ``bad``; null counts as good."""
     items = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    support = min(max(min_support, MIN_PAGES / max(items.count(), 1)), 1.0)
+    # FP-growth rounds the share up to whole pages.
+    support = min((min_pages - 0.5) / max(items.count(), 1), 1.0)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     return (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
             .select(F.col("antecedent").alias("tokens"), "confidence", "support"))
@@ -97,7 +98,10 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules=RULES, shown: Column |
     shown = F.col("page_id") if shown is None else shown
     parts = pages.drop("host", "path", "rule", "verdict", "confidence", "_fit", "_shown").withColumn("host", host).withColumn("path", path)
     bad = labels.groupBy(F.col("doc_id").alias("_shown")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    labelled = parts.select(shown.alias("_shown"), url_tokens(F.col("host"), F.col("path")).alias("tokens")).join(bad, "_shown")
+    # A document's own number tells nothing of other pages.
+    number = F.concat(F.lit("path "), F.coalesce(shown.cast("string"), F.lit("")))
+    tokens = F.array_remove(url_tokens(F.col("host"), F.col("path")), number)
+    labelled = parts.select(shown.alias("_shown"), tokens.alias("tokens")).join(bad, "_shown")
     matched = matched_rules(parts.select("host", "path"), mine_rules(labelled))
     return (parts.join(matched, ["host", "path"], "left")
             .withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules))

@@ -47,6 +47,11 @@ def test_labels_are_those_of_the_documents_shown(spark, tmp_path):
     assert got == {("pills.org", "block"), ("news.org", "allow")}
 
 
+def test_a_bad_host_gives_a_rule_among_many_pages(spark):
+    labelled = spark.range(20000).selectExpr("array(if(id < 20, 'host pills', if(id < 39, 'host few', 'host news'))) as tokens", "id < 39 as bad")
+    assert [(r.tokens, r.confidence) for r in url_rules.mine_rules(labelled).collect()] == [(["host pills"], 1.0)]
+
+
 def page(body, attributes=""):
     return (f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t='</p>';</script></head><body {attributes}>"
             f"<nav><a href='/'>Home</a></nav>{body}<footer>&copy; us</footer></body></html>")
