@@ -15,7 +15,8 @@ first one on, until h usable ones are covered. A document with too few usable
 parts is dealt once more by another hash; so is any partner that it could miss.
 
 Documents with a common key are linked to one of them, never to each other at
-once. Exact overlaps decide which links hold. Only where a key's documents still
+once. Bitmaps that tell how much two sets differ at least rule out most wrong links,
+and exact overlaps decide about the rest. Only where a key's documents still
 lie in several groups, those outside the largest group are compared with the
 others. If too many lie outside, the key counts as costly, and its documents come
 again in the next round, where they skip it.
@@ -45,6 +46,9 @@ DEALS = 3
 #: Costly keys that tasks know, the costliest first.
 MOST_COSTLY = 1_000_000
 
+#: Bits of a set's bitmap, at least and at most.
+FEWEST_BITS, MOST_BITS = 64, 1 << 15
+
 
 class Bands:
     """Size bands of sets and their numbers of parts, for one threshold.
@@ -140,8 +144,31 @@ def _keys(shingle: int, percent: int, costly):
     return run
 
 
+def parity_bits(sets: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A bitmap for each set, with about as many bits as it has elements. A bit
+    tells whether an odd number of elements fall on it, so two bitmaps differ in no
+    more bits than their sets do in elements."""
+    sizes = 1 << np.minimum(np.ceil(np.log2(np.maximum(np.diff(at), FEWEST_BITS))).astype(np.int64), MOST_BITS.bit_length() - 1)
+    first = np.concatenate(([0], np.cumsum(sizes)))
+    row = tb.rows_of(at)
+    spot = first[row] + (tb.mix(sets).astype(np.int64) & (sizes[row] - 1))
+    bits = np.packbits((np.bincount(spot, minlength=first[-1]) & 1).astype(bool), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((first // 8).astype(np.int32)), pa.py_buffer(bits.tobytes())])
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many elements two sets differ at least. The longer bitmap is folded
+    to the length of the shorter one."""
+    small, large = sorted((a, b), key=len)
+    x, size = int.from_bytes(large, "little"), len(large) * 8
+    while size > len(small) * 8:
+        size //= 2
+        x = (x >> size) ^ (x & ((1 << size) - 1))
+    return (x ^ int.from_bytes(small, "little")).bit_count()
+
+
 def _measure(shingle: int):
-    """The size of each set, and two sums that tell different sets apart."""
+    """The size and the bitmap of each set, and two sums that tell different sets apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tb.blocks(batches):
             sets, at = distinct_shingles(block.column("text"), shingle)
@@ -149,7 +176,20 @@ def _measure(shingle: int):
             for salt in (1, 2):
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(tb.mix(sets ^ np.uint64(salt)), dtype=np.uint64)))
                 sums.append(pa.array((total[at[1:]] - total[at[:-1]]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(np.diff(at)), *sums], names=["doc_id", "n_shingles", "set_a", "set_b"])
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(np.diff(at)), *sums, parity_bits(sets, at)],
+                                             names=["doc_id", "n_shingles", "set_a", "set_b", "bits"])
+    return run
+
+
+def _may_link(percent: int):
+    def possible(n_a: int, n_b: int, a: bytes, b: bytes) -> bool:
+        return (100 * min(n_a, n_b) >= percent * max(n_a, n_b)
+                and (100 + percent) * least_difference(a, b) <= (100 - percent) * (n_a + n_b))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b"))
+            yield batch.select(["a", "b"]).filter(pa.array([possible(*row) for row in zip(*columns)], pa.bool_()))
     return run
 
 
@@ -174,12 +214,16 @@ def _confirm(shingle: int, percent: int):
     return run
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def confirmed_links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the ``(a, b)`` pairs whose full sets overlap enough."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    ends = f"a {id_type}, b {id_type}"
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    pairs = stored(pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(_may_link(percent), ends), "pairs")
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"))
-    return both.select("a", "b", "text", "other_text").mapInArrow(_confirm(shingle, percent), f"a {id_type}, b {id_type}")
+    return both.select("a", "b", "text", "other_text").mapInArrow(_confirm(shingle, percent), ends)
 
 
 def _open_keys(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -202,7 +246,7 @@ def _pairs_across(grouped: DataFrame, keys: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
 
 
-def linked_groups(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def linked_groups(texts: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(node, component)`` of documents with different sets that links connect."""
     spark = texts.sparkSession
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -212,12 +256,12 @@ def linked_groups(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
         shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         members = stored(keys.join(shared, "key").distinct(), "members")
         stars = members.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-        found = stored(confirmed_links(stars, texts, shingle, percent), "links")
+        found = stored(confirmed_links(stars, sets, texts, shingle, percent), "links")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         grouped, keys = _open_keys(members, groups)
         costs = (F.col("apart") > APART) & (F.col("key") % 2 == 0) if rounds_left else F.lit(False)
-        found = stored(confirmed_links(_pairs_across(grouped, keys.where(~costs)), texts, shingle, percent), "links")
+        found = stored(confirmed_links(_pairs_across(grouped, keys.where(~costs)), sets, texts, shingle, percent), "links")
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links)
@@ -242,12 +286,13 @@ def overlap_components(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    sets = stored(texts.mapInArrow(_measure(shingle), f"doc_id {id_type}, n_shingles long, set_a long, set_b long"), "sets")
+    sets = stored(texts.mapInArrow(_measure(shingle), f"doc_id {id_type}, n_shingles long, set_a long, set_b long, "
+                                                    "bits binary"), "sets")
     key = ["n_shingles", "set_a", "set_b"]
     classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(F.min("doc_id").alias("one")), "classes")
     copies = sets.select("doc_id").distinct().join(classes.select(F.col("one").alias("doc_id")), "doc_id", "left_anti")
     distinct = join_checked(texts.where("doc_id is not null"), copies, "doc_id", "left_anti")
-    groups = linked_groups(distinct, shingle, percent)
+    groups = linked_groups(distinct, sets, shingle, percent)
     found = classes.join(groups, classes.one == groups.node, "left").select(*key, F.coalesce("component", "one").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return sets.join(found, key, "left").select("doc_id", "n_shingles", own.alias("component_id"))
