@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import textblocks as tb
+from .keybits import KeyBits
 from .tables import stored
 
 RANKED = 4096
@@ -35,11 +36,9 @@ TILE = 1024
 #: Pairs in a tile from which it is counted cell by cell.
 DENSE = TILE * TILE // 8
 #: Pairs that a task gathers before it counts them.
-GATHERED = 4 << 20
+GATHERED = 1 << 20
 #: Slots of the table that leads from an id to its rank.
 SLOTS = 1 << 18
-#: Size of the table of frequent units: 16 MB.
-BITS = 1 << 27
 
 #: What ends a piece of text: . , ; : ! ? and line breaks.
 BREAK = np.zeros(256, bool)
@@ -95,7 +94,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [block.column("lang").take(pa.array(tb.rows_of(first)[one])), _texts(data, starts[one], ends[one]),
              pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "word", "id", "n"]))
         gathered += len(found)
-        if gathered >= GATHERED // 4:
+        if gathered >= GATHERED // 2:
             yield together()
             counted, gathered = [], 0
     if gathered:
@@ -106,21 +105,12 @@ class FrequentUnits:
     """The ranks of the most frequent units, and the bits of all frequent ones."""
 
     def __init__(self, units: DataFrame):
-        """``units`` are ``(id, n)``. At most ``RANKED`` rows and ``BITS`` bits come to the driver."""
-        slot = F.pmod("id", F.lit(BITS))
-        words = (units.groupBy(F.shiftright(slot, 6).alias("at"))
-                 .agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(id, {BITS}) % 64 as int)))").alias("bits")).toPandas())
-        bits = np.zeros(BITS // 64, np.int64)
-        bits[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-        self.bits = bits.view(np.uint8)
+        """``units`` are ``(id, n)``. At most ``RANKED`` of them come to the driver."""
+        self.bits = KeyBits(units, "id")
         self.ids = units.orderBy(F.desc("n"), "id").limit(RANKED).select("id").toPandas()["id"].to_numpy(np.int64).view(np.uint64)
         self.at = np.zeros(SLOTS, np.int64)
         self.at[self.ids % np.uint64(SLOTS)] = np.arange(len(self.ids))
 
-    def has(self, ids: np.ndarray) -> np.ndarray:
-        slot = ids % np.uint64(BITS)
-        return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
     def ranks(self, ids: np.ndarray) -> np.ndarray:
         """Ranks from 0; -1 for units without one, and for the few whose slot
         another one took."""
@@ -172,7 +162,7 @@ def _count_pairs(units, length: int):
         for block in tb.blocks(batches):
             ids, follows, _ = _words(block)
             for k in range(length):
-                good = units[k].value.has(ids)
+                good = units[k].value.bits.has(ids)
                 both = np.flatnonzero(follows[1:] & good[:-1] & good[1:])
                 if k < length - 1:
                     # Unit i and the one after it make the longer unit i.

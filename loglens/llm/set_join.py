@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..sources.tables import read_table
 from . import textblocks as tb
+from .keybits import KeyBits
 from .near_duplicates import distinct_shingles
 from .tables import join_checked, stored
 
@@ -127,9 +128,9 @@ def part_keys(sets: np.ndarray, at: np.ndarray, band: np.ndarray, parts: np.ndar
     return np.concatenate([*keys_out, np.zeros(0, np.uint64)]), np.concatenate([*rows_out, np.zeros(0, np.int64)])
 
 
-def _keys(shingle: int, percent: int, costly):
+def _keys(shingle: int, percent: int, costly, wanted=None):
     """Keys of each document in its own band and in the one below, where it may be
-    the larger partner."""
+    the larger partner; only those in the ``wanted`` bits, if given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for block in tb.blocks(batches):
@@ -139,6 +140,9 @@ def _keys(shingle: int, percent: int, costly):
                 # A single part would hold the whole set, and equal sets are one already.
                 rows = np.flatnonzero((band >= 0) & (bands.parts[band] > 1))
                 keys, row = part_keys(*_take_rows(sets, at, rows), band[rows], bands.parts[band[rows]], costly.value)
+                if wanted:
+                    some = wanted.value.has(keys)
+                    keys, row = keys[some], row[some]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), block.column("doc_id").take(pa.array(rows[row]))],
                                                  names=["key", "doc_id"])
     return run
@@ -182,14 +186,22 @@ def _measure(shingle: int):
 
 
 def _may_link(percent: int):
-    def possible(n_a: int, n_b: int, a: bytes, b: bytes) -> bool:
-        return (100 * min(n_a, n_b) >= percent * max(n_a, n_b)
-                and (100 + percent) * least_difference(a, b) <= (100 - percent) * (n_a + n_b))
+    """``(a, b)`` pairs of each row's document with the ``others`` beside it, without
+    those whose sizes or bitmaps rule a link out."""
+    def possible(n: int, bits: bytes, other: dict) -> bool:
+        return (100 * min(n, other["n"]) >= percent * max(n, other["n"])
+                and (100 + percent) * least_difference(bits, other["bits"]) <= (100 - percent) * (n + other["n"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b"))
-            yield batch.select(["a", "b"]).filter(pa.array([possible(*row) for row in zip(*columns)], pa.bool_()))
+            found = []
+            for k in range(0, len(batch), 256):
+                for row in batch.slice(k, 256).to_pylist():
+                    found += [(max(row["doc_id"], other["doc_id"]), min(row["doc_id"], other["doc_id"])) for other in row["others"]
+                              if row["component"] != other["component"] and possible(row["n"], row["bits"], other)]
+            a, b = zip(*found) if found else ((), ())
+            id_type = batch.schema.field("doc_id").type
+            yield pa.RecordBatch.from_arrays([pa.array(a, id_type), pa.array(b, id_type)], names=["a", "b"])
     return run
 
 
@@ -214,54 +226,68 @@ def _confirm(shingle: int, percent: int):
     return run
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Those of the ``(a, b)`` pairs whose full sets overlap enough."""
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    ends = f"a {id_type}, b {id_type}"
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
-    pairs = stored(pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(_may_link(percent), ends), "pairs")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"))
-    return both.select("a", "b", "text", "other_text").mapInArrow(_confirm(shingle, percent), ends)
+class Documents:
+    """The documents to link, with the sizes and bitmaps of their sets."""
+
+    def __init__(self, texts: DataFrame, sets: DataFrame, shingle: int, percent: int):
+        self.texts, self.shingle, self.percent = texts, shingle, percent
+        self.sets = sets.select("doc_id", F.col("n_shingles").alias("n"), "bits")
+        id_type = texts.schema["doc_id"].dataType.simpleString()
+        self.key_fields, self.ends = f"key long, doc_id {id_type}", f"a {id_type}, b {id_type}"
+
+    def links(self, met: DataFrame) -> DataFrame:
+        """Pairs that hold, of rows ``(doc_id, component, n, bits, others)`` as ``_may_link`` takes them."""
+        pairs = met.select("doc_id", "component", "n", "bits", "others").mapInArrow(_may_link(self.percent), self.ends)
+        pairs = stored(pairs.distinct(), "pairs")
+        both = (pairs.join(self.texts.select(F.col("doc_id").alias("a"), "text"), "a")
+                .join(self.texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"))
+        return stored(both.select("a", "b", "text", "other_text").mapInArrow(_confirm(self.shingle, self.percent), self.ends), "links")
+
+    def links_to_first(self, stars: DataFrame) -> DataFrame:
+        """Links between the ends of ``(doc_id, first)`` pairs."""
+        first = self.sets.select(F.col("doc_id").alias("first"), F.array(F.struct("doc_id", F.col("doc_id").alias("component"), "n", "bits")).alias("others"))
+        return self.links(stars.join(self.sets, "doc_id").join(first, "first").withColumn("component", F.col("doc_id")))
+
+    def links_across(self, members: DataFrame, keys: DataFrame) -> DataFrame:
+        """Links between the documents outside a key's largest group and those of its other
+        groups. The former meet each member as lists of about ``APART``, not one by one."""
+        there = members.join(keys, "key").join(self.sets, "doc_id")
+        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("apart") / APART)).alias("part")
+        outside = (there.where("component != largest").groupBy("key", part)
+                   .agg(F.collect_list(F.struct("doc_id", "component", "n", "bits")).alias("others")))
+        return self.links(there.join(outside, "key"))
 
 
 def _open_keys(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of keys with a third document and several groups, and for each such
-    key how many documents lie outside its largest group."""
+    """The members with their groups, and the keys that have several groups. For each of
+    those, the largest group and the number of documents outside it."""
     grouped = join_checked(members, groups.select(F.col("node").alias("doc_id"), "component"), "doc_id")
     grouped = stored(grouped.withColumn("component", F.coalesce("component", "doc_id")), "grouped")
     counts = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = F.max(F.struct("n", "component"))
-    keys = (counts.groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), largest.alias("largest"))
-            .where("groups > 1 and n > 2").select("key", (F.col("n") - F.col("largest.n")).alias("apart"), F.col("largest.component").alias("largest")))
-    return grouped, stored(keys, "open-keys")
-
-
-def _pairs_across(grouped: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every document outside a key's largest group beside those of other groups."""
-    there = grouped.join(keys, "key").select("key", "doc_id", "component", "largest", "first")
-    outside = there.where("component != largest").select("key", F.col("doc_id").alias("a"), F.col("component").alias("own"), F.col("first").alias("done"))
-    pairs = outside.join(there, "key").where("own != component and a != first and doc_id != first")
-    return pairs.select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
+    keys = counts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"))
+    return grouped, stored(keys.where("n > most.n").select("key", (F.col("n") - F.col("most.n")).alias("apart"), F.col("most.component").alias("largest")), "open-keys")
 
 
-def linked_groups(texts: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+def linked_groups(docs: Documents) -> DataFrame:
     """``(node, component)`` of documents with different sets that links connect."""
-    spark = texts.sparkSession
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    costly, docs, links, groups = np.zeros(0, np.uint64), texts, None, None
+    broadcast = docs.texts.sparkSession.sparkContext.broadcast
+    costly, texts, links = np.zeros(0, np.uint64), docs.texts, None
     for rounds_left in range(ROUNDS - 1, -1, -1):
-        keys = docs.mapInArrow(_keys(shingle, percent, spark.sparkContext.broadcast(costly)), f"key long, doc_id {id_type}")
-        shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        members = stored(keys.join(shared, "key").distinct(), "members")
-        stars = members.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-        found = stored(confirmed_links(stars, sets, texts, shingle, percent), "links")
+        skip = broadcast(costly)
+        keys = texts.mapInArrow(_keys(docs.shingle, docs.percent, skip), docs.key_fields)
+        shared = stored(keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1"), "shared-keys")
+        # Both documents of a key with two are known; only the others' members are asked for again.
+        crowded = shared.where("n > 2").select("key", "first")
+        keys = texts.mapInArrow(_keys(docs.shingle, docs.percent, skip, broadcast(KeyBits(crowded, "key"))), docs.key_fields)
+        members = stored(keys.join(crowded, "key").distinct(), "members")
+        stars = shared.where("n = 2").select(F.col("last").alias("doc_id"), "first").union(members.select("doc_id", "first"))
+        found = docs.links_to_first(stars.where("doc_id != first").distinct())
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         grouped, keys = _open_keys(members, groups)
         costs = (F.col("apart") > APART) & (F.col("key") % 2 == 0) if rounds_left else F.lit(False)
-        found = stored(confirmed_links(_pairs_across(grouped, keys.where(~costs)), sets, texts, shingle, percent), "links")
+        found = docs.links_across(grouped, keys.where(~costs))
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links)
@@ -270,7 +296,7 @@ def linked_groups(texts: DataFrame, sets: DataFrame, shingle: int, percent: int)
         if not len(known):
             break
         costly = np.union1d(costly, known.view(np.uint64))
-        docs = join_checked(texts, grouped.join(dear, "key").select("doc_id").distinct(), "doc_id", "left_semi")
+        texts = join_checked(docs.texts, grouped.join(dear, "key").select("doc_id").distinct(), "doc_id", "left_semi")
     return groups
 
 
@@ -292,7 +318,7 @@ def overlap_components(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(F.min("doc_id").alias("one")), "classes")
     copies = sets.select("doc_id").distinct().join(classes.select(F.col("one").alias("doc_id")), "doc_id", "left_anti")
     distinct = join_checked(texts.where("doc_id is not null"), copies, "doc_id", "left_anti")
-    groups = linked_groups(distinct, sets, shingle, percent)
+    groups = linked_groups(Documents(distinct, sets, shingle, percent))
     found = classes.join(groups, classes.one == groups.node, "left").select(*key, F.coalesce("component", "one").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return sets.join(found, key, "left").select("doc_id", "n_shingles", own.alias("component_id"))
