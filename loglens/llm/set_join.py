@@ -19,7 +19,9 @@ once. Bitmaps that tell how much two sets differ at least rule out most wrong li
 and exact overlaps decide about the rest. Only where a key's documents still
 lie in several groups, those outside the largest group are compared with the
 others. If too many lie outside, the key counts as costly, and its documents come
-again in the next round, where they skip it.
+again in a second round, where they skip it. Those that are costly even then mostly
+consist of text that many share; what hangs together by their keys is a family, and
+the documents outside its largest group are compared with the family.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +43,8 @@ from .tables import join_checked, stored
 
 #: Documents outside a key's largest group up to which all are compared with them.
 APART = 50
-#: Rounds at most; the last one compares whatever is left.
-ROUNDS = 4
+#: Bitmaps that are compared at once.
+COMPARED_BYTES = 8 << 20
 #: Hashes that a document tries before it takes costly parts as well.
 DEALS = 3
 #: Costly keys that tasks know, the costliest first.
@@ -85,13 +88,12 @@ def _take_rows(values: np.ndarray, at: np.ndarray, rows: np.ndarray) -> tuple[np
 def part_keys(sets: np.ndarray, at: np.ndarray, band: np.ndarray, parts: np.ndarray,
               costly: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of every set and their rows. Sets have at least one element each;
-    ``band`` and ``parts`` hold one value for each of them. Keys are odd if they
-    were made without regard to ``costly``, a sorted array of keys."""
+    ``band`` and ``parts`` hold one value for each of them; ``costly`` is a sorted
+    array of keys to skip."""
     rows_out, keys_out = [], []
     rows, deal = np.arange(len(at) - 1), 0
     while len(rows):
-        last = deal >= DEALS
-        skipped_keys = costly[:0] if last else costly
+        skipped_keys = costly if deal < DEALS else costly[:0]
         first = np.concatenate(([0], np.cumsum(parts)))
         row = tb.rows_of(at)
         mixed = tb.mix(sets + np.uint64(deal + 1))
@@ -103,7 +105,7 @@ def part_keys(sets: np.ndarray, at: np.ndarray, band: np.ndarray, parts: np.ndar
         count = np.bincount(part, minlength=first[-1])
 
         def key(x: np.ndarray) -> np.ndarray:
-            return tb.mix(x) & np.uint64((1 << 64) - 2) | np.uint64(last)
+            return tb.mix(x)
 
         keys = key(total)
         skipped = (count == 0) | _is_in(keys, skipped_keys)
@@ -160,15 +162,31 @@ def parity_bits(sets: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((first // 8).astype(np.int32)), pa.py_buffer(bits.tobytes())])
 
 
-def least_difference(a: bytes, b: bytes) -> int:
-    """In how many elements two sets differ at least. The longer bitmap is folded
-    to the length of the shorter one."""
-    small, large = sorted((a, b), key=len)
-    x, size = int.from_bytes(large, "little"), len(large) * 8
-    while size > len(small) * 8:
-        size //= 2
-        x = (x >> size) ^ (x & ((1 << size) - 1))
-    return (x ^ int.from_bytes(small, "little")).bit_count()
+def _bytes_at(column: pa.Array, size: int, rows: np.ndarray) -> np.ndarray:
+    """The values of a binary column at ``rows``, all ``size`` bytes long."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset:][rows].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[at[:, None] + np.arange(size)].view(np.uint64)
+
+
+def least_differences(a: pa.Array, b: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many elements the sets of ``a[i]`` and ``b[j]`` differ at least, by their
+    bitmaps. Longer bitmaps are folded to the length of the others."""
+    size_a, size_b = (pc.binary_length(x).to_numpy(zero_copy_only=False).astype(np.int64)[at] for x, at in ((a, i), (b, j)))
+    out = np.zeros(len(i), np.int64)
+    for code in np.unique(size_a << 32 | size_b).tolist():
+        sizes = code >> 32, code & 0xFFFFFFFF
+        rows = np.flatnonzero((size_a == sizes[0]) & (size_b == sizes[1]))
+        step = max(1, COMPARED_BYTES // max(sizes))
+        for k in range(0, len(rows), step):
+            some = rows[k:k + step]
+            x, y = _bytes_at(a, sizes[0], i[some]), _bytes_at(b, sizes[1], j[some])
+            while x.shape[1] > y.shape[1]:
+                x = x[:, :x.shape[1] // 2] ^ x[:, x.shape[1] // 2:]
+            while y.shape[1] > x.shape[1]:
+                y = y[:, :y.shape[1] // 2] ^ y[:, y.shape[1] // 2:]
+            out[some] = np.bitwise_count(x ^ y).sum(1)
+    return out
 
 
 def _measure(shingle: int):
@@ -187,21 +205,19 @@ def _measure(shingle: int):
 
 def _may_link(percent: int):
     """``(a, b)`` pairs of each row's document with the ``others`` beside it, without
-    those whose sizes or bitmaps rule a link out."""
-    def possible(n: int, bits: bytes, other: dict) -> bool:
-        return (100 * min(n, other["n"]) >= percent * max(n, other["n"])
-                and (100 + percent) * least_difference(bits, other["bits"]) <= (100 - percent) * (n + other["n"]))
-
+    those whose groups are the same or whose sizes or bitmaps rule a link out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for k in range(0, len(batch), 256):
-                for row in batch.slice(k, 256).to_pylist():
-                    found += [(max(row["doc_id"], other["doc_id"]), min(row["doc_id"], other["doc_id"])) for other in row["others"]
-                              if row["component"] != other["component"] and possible(row["n"], row["bits"], other)]
-            a, b = zip(*found) if found else ((), ())
-            id_type = batch.schema.field("doc_id").type
-            yield pa.RecordBatch.from_arrays([pa.array(a, id_type), pa.array(b, id_type)], names=["a", "b"])
+            others = batch.column("others")
+            row = np.repeat(np.arange(len(batch)), others.value_lengths().to_numpy(zero_copy_only=False))
+            doc, group, size, bits = others.flatten().flatten()
+            n, m = batch.column("n").to_numpy()[row], size.to_numpy()
+            apart = pc.not_equal(batch.column("component").take(pa.array(row)), group).to_numpy(zero_copy_only=False)
+            j = np.flatnonzero(apart & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)))
+            differ = least_differences(batch.column("bits"), bits, row[j], j)
+            j = j[(100 + percent) * differ <= (100 - percent) * (n + m)[j]]
+            a, b = batch.column("doc_id").take(pa.array(row[j])), doc.take(pa.array(j))
+            yield pa.RecordBatch.from_arrays([pc.max_element_wise(a, b), pc.min_element_wise(a, b)], names=["a", "b"])
     return run
 
 
@@ -239,8 +255,9 @@ class Documents:
         """Pairs that hold, of rows ``(doc_id, component, n, bits, others)`` as ``_may_link`` takes them."""
         pairs = met.select("doc_id", "component", "n", "bits", "others").mapInArrow(_may_link(self.percent), self.ends)
         pairs = stored(pairs.distinct(), "pairs")
-        both = (pairs.join(self.texts.select(F.col("doc_id").alias("a"), "text"), "a")
-                .join(self.texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"))
+        texts = join_checked(self.texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+        both = (pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"))
         return stored(both.select("a", "b", "text", "other_text").mapInArrow(_confirm(self.shingle, self.percent), self.ends), "links")
 
     def links_to_first(self, stars: DataFrame) -> DataFrame:
@@ -271,9 +288,9 @@ def _open_keys(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFr
 def linked_groups(docs: Documents) -> DataFrame:
     """``(node, component)`` of documents with different sets that links connect."""
     broadcast = docs.texts.sparkSession.sparkContext.broadcast
-    costly, texts, links = np.zeros(0, np.uint64), docs.texts, None
-    for rounds_left in range(ROUNDS - 1, -1, -1):
-        skip = broadcast(costly)
+    texts, links, costly = docs.texts, None, None
+    for first_round in (True, False):
+        skip = broadcast(np.zeros(0, np.uint64) if first_round else _known(costly))
         keys = texts.mapInArrow(_keys(docs.shingle, docs.percent, skip), docs.key_fields)
         shared = stored(keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
                         .where("n > 1"), "shared-keys")
@@ -286,18 +303,22 @@ def linked_groups(docs: Documents) -> DataFrame:
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         grouped, keys = _open_keys(members, groups)
-        costs = (F.col("apart") > APART) & (F.col("key") % 2 == 0) if rounds_left else F.lit(False)
-        found = docs.links_across(grouped, keys.where(~costs))
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_components(links)
-        dear = keys.where(costs)
-        known = dear.orderBy(F.desc("apart"), "key").limit(MOST_COSTLY).select("key").toPandas()["key"].to_numpy(np.int64)
-        if not len(known):
-            break
-        costly = np.union1d(costly, known.view(np.uint64))
-        texts = join_checked(docs.texts, grouped.join(dear, "key").select("doc_id").distinct(), "doc_id", "left_semi")
-    return groups
+        costly = keys.where(F.col("apart") > APART)
+        links = links.union(docs.links_across(grouped, keys.where(F.col("apart") <= APART)))
+        if costly.isEmpty():
+            return connected_components(links)
+        members = grouped.join(costly.select("key"), "key")
+        texts = join_checked(docs.texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # What still shares costly keys is compared family by family, so that no pair meets once for each key.
+    families = connected_components(members.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    families = families.select(F.col("component").alias("key"), F.col("node").alias("doc_id"))
+    return connected_components(links.union(docs.links_across(*_open_keys(families, connected_components(links)))))
+
+
+def _known(costly: DataFrame) -> np.ndarray:
+    """The costliest keys in order, ``MOST_COSTLY`` at most."""
+    keys = costly.orderBy(F.desc("apart"), "key").limit(MOST_COSTLY).select("key").toPandas()["key"]
+    return np.sort(keys.to_numpy(np.int64).view(np.uint64))
 
 
 def overlap_components(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
