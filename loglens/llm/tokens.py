@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,8 @@ from . import textblocks as tb
 
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern means it, in runs that are too long for its engine.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
 #: Distinct pieces that a worker remembers at most; it starts anew beyond.
 MOST_PIECES = 1_500_000
 
@@ -53,6 +56,20 @@ class Encoder:
         self.bpe = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        """The ids of a text. The pattern's engine gives up on very long white space,
+        so that is taken out first: all of it makes one piece, except that the last
+        character belongs to what follows, if anything does before a special token."""
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(self.bpe.special_tokens_set), end):
+                end -= 1
+            ids += self.bpe.encode(text[at:run.start()], allowed_special="all")
+            ids += self.bpe._encode_single_piece(text[run.start():end])
+            at = end
+        return ids + self.bpe.encode(text[at:], allowed_special="all")
+
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
@@ -63,7 +80,7 @@ class Encoder:
         """``hashes`` are sorted and not known yet."""
         if len(self.known) + len(pieces) > MOST_PIECES:
             self._forget()
-        ids = [self.bpe.encode(p, allowed_special="all") for p in pieces]
+        ids = [self._ids(p) for p in pieces]
         count = np.fromiter(map(len, ids), np.int64, len(ids))
         at = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate((self.ids, np.fromiter((i for x in ids for i in x), self.ids.dtype, int(count.sum()))))
