@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import textblocks as tb
-from .tables import schema_with
+from .tables import schema_with, stored
 
 WINDOW = 10
 SHIFT_BITS = 18
@@ -98,7 +98,7 @@ class Patterns:
 class Benchmark:
     """The patterns of a block of items and the items that each belongs to."""
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         words, first = _words(pa.array([text for _, text in items], pa.string()))
         counts = np.diff(first)
         self.ids = [item for item, _ in items]
@@ -123,7 +123,7 @@ class Benchmark:
             hit |= tb.covered(starts, starts + patterns.size, len(words))
             rows = np.searchsorted(first, starts, "right") - 1
             for row, pattern in set(zip(rows.tolist(), found.tolist())):
-                items[row].update(self.ids[i] for i in owners[bounds[pattern]:bounds[pattern + 1]])
+                items[row].update(self.ids[i] for i in owners[bounds[pattern]:bounds[pattern + 1]] if self.ids[i] is not None)
         return first, np.flatnonzero(hit), np.searchsorted(np.flatnonzero(hit), first), [sorted(x) for x in items]
 
 
@@ -134,10 +134,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, query_bytes: int
     letter) with A-Z lower-cased. Adds ``n_words``, ``n_hit`` (words inside an
     occurrence of a pattern) and ``items`` (sorted ids, as strings, of the
     items with an occurring pattern); columns of these names are replaced.
-    Null and empty texts have no words; items without words or id match nothing.
+    Null and empty texts have no words; items without words match nothing. What
+    matches an item without an id is hit as well, but adds nothing to ``items``.
+
+    A benchmark beyond ``query_bytes`` is searched for in blocks. Each block's
+    result is written before the next one starts, so a worker holds one at a time.
     """
     docs = docs.drop("n_words", "n_hit", "items", "_hits")
-    items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text").dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text").dropna(subset="text").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_blocks = max(1, math.ceil(size / query_bytes))
     schema = schema_with(docs, "n_words long, _hits array<int>, items array<string>")
@@ -160,6 +164,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, query_bytes: int
                 yield tb.with_columns(block, new)
 
         out = out.mapInArrow(search, schema)
+        if n_blocks > 1:
+            out = stored(out, "searched")
+            queries.unpersist()
     return out.withColumn("n_hit", F.size("_hits").cast("long")).drop("_hits")
 
 

@@ -100,10 +100,12 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     default the one in ``TOKENIZER_DIR``.
 
     Documents are shuffled once, by a hash of the whole row, so that equal
-    ids or texts do not gather in one task.
+    ids or texts do not gather in one task, and sorted by it: a task that is done
+    again packs the same sequences, in whatever order its rows arrive.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text").repartition(F.xxhash64("doc_id", "text"))
+    place = F.xxhash64("doc_id", "text")
+    texts = docs.select("doc_id", "text").repartition(place).sortWithinPartitions(place, "doc_id")
     return texts.mapInArrow(
         _pack(vocabulary or default_vocabulary(), capacity),
         f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -74,7 +74,7 @@ def benchmark_rows(rows):
     long = [t for _, t, *_ in rows if t and len(BENCHMARK_WORDS.findall(lower_ascii(t))) > 25]
     cut = [" ".join(t.split()[3:20]) for t in long[:6]]
     return [(i, t) for i, t in enumerate(cut)] + [(90, long[0].upper()), (91, "One"), (92, "two, WORDS"), (93, None), (94, ""),
-                                                  (None, "one"), (95, "never seen " * 12), (91, "One"), (96, "One")]
+                                                  (None, "one"), (None, long[6]), (95, "never seen " * 12), (91, "One"), (96, "One")]
 
 
 @pytest.mark.parametrize("query_bytes", [1 << 20, 200])
@@ -85,14 +85,14 @@ def test_benchmark_text_is_found_wherever_it_occurs(spark, docs, rows, query_byt
     windows = defaultdict(set)
     for item, text in items:
         words = BENCHMARK_WORDS.findall(lower_ascii(text))
-        for i in range(max(len(words) - 9, 1) if words and item is not None else 0):
-            windows[tuple(words[i:i + 10])].add(str(item))
+        for i in range(max(len(words) - 9, 1) if words else 0):
+            windows[tuple(words[i:i + 10])] |= {str(item)} - {"None"}
     for doc_id, text, *_ in rows:
         words = BENCHMARK_WORDS.findall(lower_ascii(text))
         hit, ids = set(), set()
         for i in range(len(words)):
             for n in range(1, 11):
-                if (own := windows.get(tuple(words[i:i + n]))) and i + n <= len(words):
+                if (own := windows.get(tuple(words[i:i + n]))) is not None and i + n <= len(words):
                     hit.update(range(i, i + n))
                     ids |= own
         assert (got[doc_id].n_words, got[doc_id].n_hit, got[doc_id]["items"]) == (len(words), len(hit), sorted(ids)), text
