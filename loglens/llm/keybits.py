@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: 16 MB.
-BITS = 1 << 27
+#: 4 MB.
+BITS = 1 << 25
 
 
 class KeyBits:
