@@ -92,6 +92,17 @@ INGEST_SCHEMA = ("received_at timestamp, client string, ip_number long, event_ti
 INGEST_COLUMNS = [field.split()[0] for field in INGEST_SCHEMA.split(", ")]
 
 
+STORED_SCHEMA = f"{INGEST_SCHEMA}, line_digest string, batch_id long, event_date date"
+
+
+def stored_rows(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """What earlier batches stored for the event dates of this one; the folders of
+    other dates aren't read."""
+    dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
+    rows = batch.sparkSession.read.schema(STORED_SCHEMA).parquet(table).where(F.col("batch_id") < batch_id)
+    return rows.where(F.col("event_date").isin([d for d in dates if d]) | (F.col("event_date").isNull() if None in dates else F.lit(False)))
+
+
 def cdn_log_ingest(log: DataFrame, work_dir: str) -> DataFrame:
     """Typed access-log table partitioned by the event's local date.
 
@@ -104,7 +115,6 @@ def cdn_log_ingest(log: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = log.sparkSession
     table = f"{work_dir}/table"
-    stored_schema = f"{INGEST_SCHEMA}, line_digest string, batch_id long, event_date date"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good = (batch.where("p.parsed").dropDuplicates(["received_at", "line"])
@@ -112,15 +122,14 @@ def cdn_log_ingest(log: DataFrame, work_dir: str) -> DataFrame:
                         "p.path", "p.status", "p.size", "p.referer", "p.agent", F.sha2("line", 256).alias("line_digest"),
                         event_local_date("line").alias("event_date")))
         if batch_id > 0:
-            known = (spark.read.schema(stored_schema).parquet(table).where(F.col("batch_id") < batch_id)
-                     .select("event_date", "received_at", "line_digest"))
+            known = stored_rows(good, table, batch_id).select("event_date", "received_at", "line_digest")
             same = [good[c].eqNullSafe(known[c]) for c in known.columns]
             good = good.join(known, same, "left_anti")
         batch_writer(table, ["event_date"])(good, batch_id)
         batch_writer(f"{work_dir}/quarantine")(batch.where("not p.parsed").select("received_at", "line"), batch_id)
 
     _each_batch(with_access_fields(log.select("received_at", "line")), f"{work_dir}/checkpoint", write)
-    return spark.read.schema(stored_schema).parquet(table).select(*INGEST_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(table).select(*INGEST_COLUMNS)
 
 
 def word_counts_stream_job(spark, tables_dir, work_dir, max_files=None):

@@ -158,6 +158,22 @@ def test_ingest_accounts_for_every_row_in_any_order(spark, tmp_path):
     assert [r.line for r in spark.read.parquet(str(tmp_path / "w/quarantine")).collect()] == [lines[3][1]]
 
 
+def test_ingest_reads_only_the_dates_of_a_batch(spark, tmp_path, capsys):
+    """Agents with any character but a line feed parse. The lines are made up for the test."""
+    shape = '1.2.3.4 - - [2026-12-0{}T10:00:00+08:00] "GET /a HTTP/1.1" 200 17 "-" "{}"'
+    for i, agent in enumerate(["a\rb", "a\u2028b", 'say "hi"'], 1):
+        df = spark.createDataFrame([(shape.format(i, agent),)], "line string").selectExpr("timestamp'2026-12-05' as received_at", "line").coalesce(1)
+        df.write.mode("append").parquet(str(tmp_path / "in"))
+        got = jobs.cdn_log_ingest(table_stream(spark, str(tmp_path / "in"), "*.parquet", df.schema, 1), str(tmp_path / "w"))
+    assert {r.agent for r in got.collect()} == {"a\rb", "a\u2028b", 'say "hi"'}
+    batch = spark.sql("SELECT date'2026-12-02' AS event_date")
+    known = jobs.stored_rows(batch, str(tmp_path / "w/table"), 9)
+    assert [r.agent for r in known.collect()] == ["a\u2028b"]
+    known.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    assert filters and "event_date" in filters[0] and "2026-12-02" in filters[0]
+
+
 def test_ingest_of_a_log_without_a_parsing_line(spark, tmp_path):
     df = spark.createDataFrame([("junk",)], "line string").selectExpr("timestamp'2026-12-01' as received_at", "line")
     df.write.parquet(str(tmp_path / "in"))
