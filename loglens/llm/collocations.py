@@ -35,6 +35,8 @@ RANKED = 4096
 TILE = 1024
 #: Pairs in a tile from which it is counted cell by cell.
 DENSE = TILE * TILE // 8
+#: Text that is cut into words at once.
+BLOCK_BYTES = 1 << 20
 #: Pairs that a task gathers before it counts them.
 GATHERED = 1 << 20
 #: Slots of the table that leads from an id to its rank.
@@ -87,7 +89,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rows.take(pa.array(one)).set_column(3, "n", pa.array(n)).combine_chunks().to_batches()[0]
 
     counted, gathered = [], 0
-    for block in tb.blocks(batches):
+    for block in tb.blocks(batches, block_bytes=BLOCK_BYTES):
         ids, _, (data, starts, ends, first) = _words(block)
         found, one, n = np.unique(ids, return_index=True, return_counts=True)
         counted.append(pa.RecordBatch.from_arrays(
@@ -159,7 +161,7 @@ def _count_pairs(units, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lefts, rights, gathered = [], [], 0
-        for block in tb.blocks(batches):
+        for block in tb.blocks(batches, block_bytes=BLOCK_BYTES):
             ids, follows, _ = _words(block)
             for k in range(length):
                 good = units[k].value.bits.has(ids)

@@ -73,7 +73,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every ``values[start:end]``, whatever their lengths and
     overlaps: equal content gives equal hashes."""
-    up, down = _powers(1 << max(2 * BLOCK_BYTES, len(values)).bit_length())
+    up, down = _powers(1 << max(BLOCK_BYTES, len(values)).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], dtype=np.uint64, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
