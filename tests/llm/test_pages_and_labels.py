@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -106,6 +107,36 @@ def test_layout_classes_do_not_empty_a_page():
         assert [text for _, text, _ in html_text.text_blocks(page(body))] == want, body
 
 
+def text_of(html):
+    return html_text.page_text(html_text.text_blocks(html), None, [])
+
+
+def test_class_names_do_not_remove_text_of_an_article():
+    long = ("word " * 40).strip()
+    body = (f"<article><header><h1>Title</h1><p>12 May</p></header><p class='share-price'>It rose.</p><p class='note related-work'>See {long}"
+            f"</p><p>An <span class='ad-hoc'>odd</span> one.</p><p class='ad'>Buy!</p></article>")
+    assert text_of(page(body)) == f"Title\nIt rose.\nSee {long}\nAn odd one."
+
+
+def test_what_follows_an_article_is_not_its_text():
+    long = ("word " * 40).strip()
+    comments = f"<section class='kommentare'><p>{long}</p><p>{long}</p></section>"
+    assert text_of(page(f"<article><p>{long}</p></article>{comments}")) == long
+    assert text_of(page(f"<article><p>Soon.</p></article><div><p>{long}</p></div>")) == f"Soon.\n{long}"
+    assert text_of(page(f"<div><p>{long}</p></div><article><p>Soon.</p></article>")) == f"{long}\nSoon."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<div>a", "<script ", "<!", "<a '", "<b>x</i>", "<i><div><b></i>", "<p class=ad>a<div class=ad>",
+                                   "<div class='c", "</div>", "<!--", "<li><ul>", "<a \"<b '"])
+def test_odd_markup_takes_time_in_proportion(piece):
+    seconds = []
+    for size in (250_000, 1_000_000):
+        start = time.process_time()
+        text_of("<p>Start</p><i>" + piece * (size // len(piece)))
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0] + 1
+
+
 def test_grades_hold_on_unseen_documents(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("anu", "elo", "iri", "ost", "uka", "ema")]
