@@ -17,6 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.tables import read_table
 from .tables import join_checked
 
@@ -56,26 +57,48 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(parts, segments), lambda x: F.length(x) > 5))
 
 
+def tokens_alike(rows: DataFrame, min_bad: int) -> DataFrame:
+    """``(token, alike)`` of the tokens on at least ``min_bad`` bad pages: ``alike``
+    lists the tokens that are on just the same pages, itself included."""
+    # Sums of hashes of token sets are equal only for tokens in the same sets.
+    low, high = F.xxhash64("tokens").bitwiseAND(F.lit(0x7FFFFFFF)), F.shiftrightunsigned(F.xxhash64("tokens"), 33)
+    return (rows.select("bad", low.alias("low"), high.alias("high"), F.explode("tokens").alias("token"))
+            .groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.count(F.lit(1)).alias("n"), F.sum("low").alias("low"), F.sum("high").alias("high"))
+            .where(F.col("n_bad") >= min_bad)
+            .groupBy("n_bad", "n", "low", "high").agg(F.array_sort(F.collect_list("token")).alias("alike"))
+            .select(F.explode("alike").alias("token"), "alike"))
+
+
 def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """``(tokens, confidence, support)`` of token sets that tell bad pages and
-    stand on ``min_pages`` of them, or on all pages if there are fewer.
-    ``labelled`` has ``tokens`` and the boolean ``bad``; null counts as good."""
-    items = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
+    """``(tokens, alike, confidence, support)`` of token sets that tell bad pages
+    and stand on ``min_pages`` of them, or on all pages if there are fewer.
+
+    Tokens that are always on the same pages count as one, or each of their subsets
+    would be a rule: ``tokens`` names the first of them, ``alike`` lists all.
+    ``labelled`` has ``tokens`` and the boolean ``bad``; null counts as good.
+    """
+    # Numbers of rows stay the same once they are stored.
+    rows = checkpointed(labelled.select(F.monotonically_increasing_id().alias("row"), "tokens", F.coalesce("bad", F.lit(False)).alias("bad")))
+    total = max(rows.count(), 1)
+    groups = join_checked(rows.select("row", "bad", F.explode("tokens").alias("token")), tokens_alike(rows, min(min_pages, total)), "token", "inner")
+    items = checkpointed(groups.groupBy("row", "bad").agg(F.collect_set("alike").alias("items"))
+                         .select(F.when(F.col("bad"), F.array_append("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items")))
+    n = max(items.count(), 1)
     # FP-growth rounds the share up to whole pages.
-    support = min((min_pages - 0.5) / max(items.count(), 1), 1.0)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
-    return (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
-            .select(F.col("antecedent").alias("tokens"), "confidence", "support"))
+    model = FPGrowth(itemsCol="items", minSupport=min((min(min_pages, total) - 0.5) / n, 1.0), minConfidence=min_confidence).fit(items)
+    return (model.associationRules.where(F.col("consequent") == F.array(F.array(F.lit(BAD))))
+            .select(F.transform("antecedent", lambda x: x[0]).alias("tokens"), F.col("antecedent").alias("alike"), "confidence",
+                    (F.col("support") * n / total).alias("support")))
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(host, path, confidence)`` of the urls that have all tokens of a mined
-    rule, with the greatest confidence of such a rule."""
-    index = rules.select(F.xxhash64("tokens").alias("rule_id"), "confidence", F.size("tokens").alias("n"),
-                         F.explode("tokens").alias("token"))
+    """``(host, path, confidence)`` of the urls that have a token of each group of a
+    mined rule, with the greatest confidence of such a rule."""
+    index = (rules.select(F.xxhash64("tokens").alias("rule_id"), "confidence", F.size("tokens").alias("n"), F.posexplode("alike").alias("part", "alike"))
+             .select("rule_id", "confidence", "n", "part", F.explode("alike").alias("token")))
     tokens = urls.distinct().select("host", "path", F.explode(url_tokens(F.col("host"), F.col("path"))).alias("token"))
     return (join_checked(tokens, index, "token", "inner")
-            .groupBy("host", "path", "rule_id", "n", "confidence").agg(F.count(F.lit(1)).alias("found"))
+            .groupBy("host", "path", "rule_id", "n", "confidence").agg(F.size(F.collect_set("part")).alias("found"))
             .where("found = n").groupBy("host", "path").agg(F.max("confidence").alias("confidence")))
 
 

@@ -53,6 +53,18 @@ def test_a_bad_host_gives_a_rule_among_many_pages(spark):
     assert [(r.tokens, r.confidence) for r in url_rules.mine_rules(labelled).collect()] == [(["host pills"], 1.0)]
 
 
+def test_tokens_that_always_meet_are_mined_as_one(spark):
+    shared = [f"path {i:02}" for i in range(30)]
+    rows = [([*shared, f"host h{i % 3}"], i % 3 == 0) for i in range(90)] + [(["host h0"], False)] * 5
+    labelled = spark.createDataFrame(rows, "tokens array<string>, bad boolean")
+    rules = url_rules.mine_rules(labelled)
+    got = {tuple(sorted(r.tokens)): (round(r.confidence, 3), round(r.support * 95)) for r in rules.collect()}
+    assert got == {("host h0",): (0.857, 30), ("host h0", "path 00"): (1.0, 30)}
+    urls = spark.createDataFrame([("h0", "/17/x"), ("h0", "/x"), ("h1", "/00/01")], "host string, path string")
+    assert {r.path: round(r.confidence, 3) for r in url_rules.matched_rules(urls, rules).collect()} == {"/17/x": 1.0, "/x": 0.857}
+    assert url_rules.mine_rules(labelled.limit(0)).count() == 0
+
+
 def page(body, attributes=""):
     return (f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t='</p>';</script></head><body {attributes}>"
             f"<nav><a href='/'>Home</a></nav>{body}<footer>&copy; us</footer></body></html>")
