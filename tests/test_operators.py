@@ -108,11 +108,11 @@ def log_df(spark, addrs=ADDRS):
 
 
 def test_ip_numbers(spark):
-    df = spark.createDataFrame([(a,) for a in ["58.30.15.255", "1.2.3", "1.2.3.256", "01.2.3.4", "+1.2.3.4",
+    df = spark.createDataFrame([(a,) for a in ["198.51.100.7", "1.2.3", "1.2.3.256", "01.2.3.4", "+1.2.3.4",
                                                "1.2.3.4\n", " 1.2.3.4"]], "a string")
     got = [r.n for r in df.select(ipv4_number("a").alias("n")).collect()]
-    assert got == [975048703, None, None, 16909060, None, None, None]
-    assert df.select(ipv4_text(F.lit(3725862516)).alias("t")).first().t == "222.20.38.116"
+    assert got == [3325256711, None, None, 16909060, None, None, None]
+    assert df.select(ipv4_text(F.lit(3405803777)).alias("t")).first().t == "203.0.113.1"
 
 
 def test_hits_by_region_miss_policies(spark):
