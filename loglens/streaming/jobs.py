@@ -13,14 +13,18 @@ from ..functions.ipv4 import client_field, ipv4_number
 from ..operators.joins import prepare_ranges, range_join
 from ..operators.ranking import best_per_group, top_n_per_group
 from ..plans import cdn, follows, visits, words
-from ..sources.tables import table_path
+from ..sources.tables import is_folder, table_path
 from .runner import batch_writer, latest_totals, run_available, running_totals, table_stream
 
 LATE_AFTER = "2 hours"
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None) -> DataFrame:
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    """A stored table as a stream: every file of its folder, or its single file."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return table_stream(spark, path, "*", schema, max_files)
     return table_stream(spark, tables_dir, f"{name}.parquet", schema, max_files)
 
 

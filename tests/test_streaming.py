@@ -179,3 +179,20 @@ def test_ingest_of_a_log_without_a_parsing_line(spark, tmp_path):
     df.write.parquet(str(tmp_path / "in"))
     got = jobs.cdn_log_ingest(table_stream(spark, str(tmp_path / "in"), "*.parquet", df.schema, 1), str(tmp_path / "w"))
     assert got.columns == jobs.INGEST_COLUMNS and got.count() == 0
+
+
+def _stored_folder(spark, tmp_path, name, rows, columns):
+    """Stores text ``rows`` as a table in a folder of two files; ``columns`` convert them."""
+    df = spark.createDataFrame(rows, [f"c{i}" for i in range(len(rows[0]))]).selectExpr(*columns)
+    df.repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+# Made up for the tests.
+ACCESS_LINES = [("2026-12-05 02:00:0" + str(i), f'1.2.3.{i} - - [2026-12-05T10:00:00+08:00] "GET /{i} HTTP/1.1" 200 17 "-" "agent"') for i in range(8)]
+
+
+def test_cdn_log_ingest_reads_a_folder(spark, tmp_path):
+    tables = _stored_folder(spark, tmp_path, "cdn_log", ACCESS_LINES, ["timestamp(c0) received_at", "c1 line"])
+    got = jobs.cdn_log_ingest_job(spark, tables, str(tmp_path / "w"))
+    assert sorted(r.path for r in got.collect()) == [f"/{i}" for i in range(8)]
