@@ -196,3 +196,10 @@ def test_cdn_log_ingest_reads_a_folder(spark, tmp_path):
     tables = _stored_folder(spark, tmp_path, "cdn_log", ACCESS_LINES, ["timestamp(c0) received_at", "c1 line"])
     got = jobs.cdn_log_ingest_job(spark, tables, str(tmp_path / "w"))
     assert sorted(r.path for r in got.collect()) == [f"/{i}" for i in range(8)]
+
+
+def test_hits_by_region_stream_reads_a_folder(spark, tmp_path):
+    tables = _stored_folder(spark, tmp_path, "cdn_log", ACCESS_LINES, ["timestamp(c0) received_at", "c1 line"])
+    _stored_folder(spark, tmp_path, "ip_rules", [("1", "x,16909056,16909311,here,")], ["int(c0) line_no", "c1 line"])
+    got = jobs.hits_by_region_stream_job(spark, tables, str(tmp_path / "w"))
+    assert [(r.location, r.hits) for r in got.collect()] == [("here", 8)]
