@@ -203,3 +203,10 @@ def test_hits_by_region_stream_reads_a_folder(spark, tmp_path):
     _stored_folder(spark, tmp_path, "ip_rules", [("1", "x,16909056,16909311,here,")], ["int(c0) line_no", "c1 line"])
     got = jobs.hits_by_region_stream_job(spark, tables, str(tmp_path / "w"))
     assert [(r.location, r.hits) for r in got.collect()] == [("here", 8)]
+
+
+def test_most_followed_stream_reads_a_folder(spark, tmp_path):
+    tables = _stored_folder(spark, tmp_path, "follow_edges", [(f"news ann f{i}",) for i in range(6)] + [("news bob f1",)] * 3,
+                            ["timestamp'2026-12-01' followed_at", "c0 line"])
+    got = jobs.most_followed_stream_job(spark, tables, str(tmp_path / "w"))
+    assert [tuple(r) for r in got.collect()] == [("news", "ann", 6)]
