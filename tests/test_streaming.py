@@ -210,3 +210,10 @@ def test_most_followed_stream_reads_a_folder(spark, tmp_path):
                             ["timestamp'2026-12-01' followed_at", "c0 line"])
     got = jobs.most_followed_stream_job(spark, tables, str(tmp_path / "w"))
     assert [tuple(r) for r in got.collect()] == [("news", "ann", 6)]
+
+
+def test_top_items_by_section_stream_reads_a_folder(spark, tmp_path):
+    urls = [("http://site.example/a/x",)] * 5 + [("http://site.example/a/y",)] * 3
+    tables = _stored_folder(spark, tmp_path, "visit_log", urls, ["timestamp'2026-12-01' visited_at", "c0 url"])
+    got = jobs.top_items_by_section_stream_job(spark, tables, str(tmp_path / "w"))
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1, "x", 5), ("a", 2, "y", 3)]
