@@ -217,3 +217,9 @@ def test_top_items_by_section_stream_reads_a_folder(spark, tmp_path):
     tables = _stored_folder(spark, tmp_path, "visit_log", urls, ["timestamp'2026-12-01' visited_at", "c0 url"])
     got = jobs.top_items_by_section_stream_job(spark, tables, str(tmp_path / "w"))
     assert sorted(tuple(r) for r in got.collect()) == [("a", 1, "x", 5), ("a", 2, "y", 3)]
+
+
+def test_word_counts_stream_reads_a_folder(spark, tmp_path):
+    tables = _stored_folder(spark, tmp_path, "word_lines", [("1", "one two"), ("2", "two"), ("3", "two  three")], ["'a' path", "int(c0) line_no", "c1 value"])
+    got = jobs.word_counts_stream_job(spark, tables, str(tmp_path / "w"))
+    assert sorted(tuple(r) for r in got.collect()) == [("", 1), ("one", 1), ("three", 1), ("two", 3)]
