@@ -27,7 +27,7 @@ def _walk(scores: DataFrame, links: DataFrame) -> DataFrame:
     A source's row is repeated for each part of its links."""
     parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     sent = scores.select(F.col("node").alias("src"), parts, (F.col("score") * F.col("share")).alias("score"))
-    return links.join(sent, ["src", "part"]).select(F.col("dst").alias("node"), "score")
+    return links.join(sent.hint("merge"), ["src", "part"]).select(F.col("dst").alias("node"), "score")
 
 
 def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
@@ -61,15 +61,15 @@ def random_walk_scores(edges: DataFrame, src: str = "src", dst: str = "dst", dam
         "node", (F.lit(damping) / F.col("outdeg")).alias("share"), F.ceil(F.col("outdeg") / part_links).cast("int").alias("parts"),
         (F.col("outdeg").isNotNull() & F.col("reached").isNotNull()).alias("relay")))
     links = RoundTables(spark, "walk-links").save(
-        edges.join(nodes.withColumnRenamed("node", "src"), "src")
+        edges.join(nodes.withColumnRenamed("node", "src").hint("merge"), "src")
         .select("src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst", "share", "relay"))
 
     given = links.where("not relay").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("given"))
     start = RoundTables(spark, "walk-start").save(
-        nodes.join(given, "node", "left").select("node", (F.coalesce("given", F.lit(0.0)) + 1).alias("score"), "share", "parts", "relay"))
+        nodes.join(given.hint("merge"), "node", "left").select("node", (F.coalesce("given", F.lit(0.0)) + 1).alias("score"), "share", "parts", "relay"))
     relays = start.where("relay").drop("relay")
     from_relays = links.where("relay").select("src", "part", "dst")
-    between = RoundTables(spark, "walk-relays").save(from_relays.join(relays.select(F.col("node").alias("dst")), "dst", "left_semi"))
+    between = RoundTables(spark, "walk-relays").save(from_relays.join(relays.select(F.col("node").alias("dst")).hint("merge"), "dst", "left_semi"))
 
     tables, scores = RoundTables(spark, "walk"), relays
     n, total = start.agg(F.count(F.lit(1)), F.sum(F.when(F.col("relay"), F.col("score")))).first()

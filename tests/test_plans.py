@@ -1,5 +1,8 @@
 """Physical plans: the shapes the jobs rely on to scale."""
 
+import re
+
+from loglens.operators.graph import _walk
 from loglens.plans import cdn, follows, profiles, visits, words
 
 
@@ -59,3 +62,11 @@ def test_no_python_functions_outside_the_sketch(spark, sf01):
 def test_top_words_has_no_full_sort(spark, sf01):
     p = plan(words.top_words_job(spark, sf01))
     assert "TakeOrderedAndProject" in p
+
+
+def test_random_walk_collects_no_table(spark):
+    """A broadcast table passes through the driver, again in every step."""
+    scores = spark.createDataFrame([("a", 1.0, 0.5, 1)], "node string, score double, share double, parts int")
+    links = spark.createDataFrame([("a", 0, "b")], "src string, part int, dst string")
+    assert "Broadcast" not in plan(_walk(scores, links))
+    assert [tuple(r) for r in _walk(scores, links).collect()] == [("b", 0.5)]
