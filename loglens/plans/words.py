@@ -8,7 +8,7 @@ aggregate, so a frequent word costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import line_tokens, text_lines
@@ -19,6 +19,11 @@ from ..sources.tables import read_table
 from ..session import RoundTables, checkpointed, new_work_dir
 from ..sources.text import read_lines, write_files_by_key, write_lines
 
+#: Words that every task holds to score documents where they lie.
+COMMON_WORDS = 200_000
+#: Bytes of text whose words one task counts in memory.
+TASK_TEXT = 16 << 20
+
 
 def tokens(lines: DataFrame, value: str = "value", keep: list[str] | None = None,
            keep_empty: bool = True) -> DataFrame:
@@ -93,7 +98,20 @@ def document_word_counts(documents: DataFrame) -> DataFrame:
     return count_by(tokens(document_lines(documents)), "word")
 
 
-def document_keywords(documents: DataFrame, n: int = 5) -> DataFrame:
+def common_words(spread: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
+    """The words of ``spread`` that the most documents have, ``most`` at the
+    utmost. Long words are left out, so the table fits every task's memory."""
+    levels = spread.where(F.length("word") <= 64).withColumn("level", F.floor(F.log2("spread")))
+    least, held = 64, 0
+    for row in sorted(levels.groupBy("level").count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        least = row.level
+    return levels.where(F.col("level") >= least).drop("level")
+
+
+def document_keywords(documents: DataFrame, n: int = 5, common: int = COMMON_WORDS) -> DataFrame:
     """``(doc_id, rank, word, score)``: the ``n`` words of each document that set
     it apart most, by occurrences times ``ln(documents / documents with the
     word)``, rounded to six decimals; ties by word.
@@ -101,21 +119,36 @@ def document_keywords(documents: DataFrame, n: int = 5) -> DataFrame:
     Texts without a word give no row and count nowhere. How many documents have
     a word is written out first: the planner then knows the table's size, and
     adaptive execution can split the partition of a very common word.
+
+    Texts are dealt out by document once, in parts whose words fit a task's
+    memory, and their words counted where they lie. Every task knows the ``common`` words, which make up most of a text,
+    and keeps the best ``n`` of them for each document. Only these and the rarer
+    words are shuffled to be scored and ranked together.
     """
-    # Replacing line ends first leaves one plain character to split at, which is twice as fast as a pattern.
-    spaced = F.replace(F.replace("text", F.lit("\r\n"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    words = documents.select("doc_id", F.array_remove(F.split(spaced, " ", -1), "").alias("words"))
-    words = words.where(F.size("words") > 0)
-    # The empty word, which no text has, stands for the document itself.
-    once = words.select(F.explode(F.array_append(F.array_distinct("words"), F.lit(""))).alias("word"))
-    spread = RoundTables(documents.sparkSession, "word-spread").save(count_by(once, "word", name="spread"))
+    spread = RoundTables(documents.sparkSession, "word-spread").save(
+        # The empty word, which no text has, stands for the document itself.
+        count_by(_text_words(documents).select(F.explode(F.array_append(F.array_distinct("words"), F.lit(""))).alias("word")), "word", name="spread"))
     total = spread.where("word = ''").select(F.max("spread")).scalar()
+    score = F.round(F.col("uses") * F.log(total / F.col("spread")), 6)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(documents.sparkSession.sparkContext.defaultParallelism, size // TASK_TEXT + 1)
+    words = _text_words(documents.select("doc_id", "text").repartition(parts, "doc_id"))
     uses = count_by(words.select("doc_id", F.explode("words").alias("word")), "doc_id", "word", name="uses")
-    scored = uses.join(spread, "word").withColumn("score", F.round(F.col("uses") * F.log(total / F.col("spread")), 6))
-    ranked = top_n_per_group(scored, "doc_id", [F.desc("score"), F.asc("word")], n)
+    known = uses.join(F.broadcast(common_words(spread, common)), "word", "left").withColumn("score", score)
+    place = F.row_number().over(Window.partitionBy("doc_id", F.isnull("spread")).orderBy(F.desc("score"), F.asc("word")))
+    able = known.withColumn("place", place).where((F.col("place") <= n) | F.isnull("spread")).select("doc_id", "word", "uses")
+    ranked = top_n_per_group(able.join(spread, "word").withColumn("score", score), "doc_id", [F.desc("score"), F.asc("word")], n)
     return ranked.select("doc_id", F.col("rank").cast("int"), "word", "score")
 
 
+def _text_words(documents: DataFrame) -> DataFrame:
+    """The texts that have a word, with the array ``words`` of all their words."""
+    # Replacing line ends first leaves one plain character to split at, which is twice as fast as a pattern.
+    spaced = F.replace(F.replace("text", F.lit("\r\n"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    words = documents.withColumn("words", F.array_remove(F.split(spaced, " ", -1), ""))
+    return words.where(F.size("words") > 0)
+
+
 def write_corpus(lines: DataFrame, path: str) -> None:
     """Writes each file's lines, in ``line_no`` order, as text under ``path``
     (one folder per source path)."""

@@ -70,3 +70,13 @@ def test_random_walk_collects_no_table(spark):
     links = spark.createDataFrame([("a", 0, "b")], "src string, part int, dst string")
     assert "Broadcast" not in plan(_walk(scores, links))
     assert [tuple(r) for r in _walk(scores, links).collect()] == [("b", 0.5)]
+
+
+def test_keywords_shuffle_texts_rather_than_their_words(spark, tmp_path):
+    texts = [(1, "a a b x"), (2, "a b\r\nb y  y"), (3, "a z z z c"), (4, None), (5, " ")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    keywords = words.document_keywords(documents, 2)
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, word#", plan(keywords))
+    best = {(1, 1, "x", 1.098612), (1, 2, "b", 0.405465), (2, 1, "y", 2.197225), (2, 2, "b", 0.81093), (3, 1, "z", 3.295837), (3, 2, "c", 1.098612)}
+    for common in (0, 1, 2, 99):
+        assert {tuple(r) for r in words.document_keywords(documents, 2, common).collect()} == best
