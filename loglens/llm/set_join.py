@@ -16,12 +16,12 @@ parts is dealt once more by another hash; so is any partner that it could miss.
 
 Documents with a common key are linked to one of them, never to each other at
 once. Bitmaps that tell how much two sets differ at least rule out most wrong links,
-and exact overlaps decide about the rest. Only where a key's documents still
-lie in several groups, those outside the largest group are compared with the
-others. If too many lie outside, the key counts as costly, and its documents come
-again in a second round, where they skip it. Those that are costly even then mostly
-consist of text that many share; what hangs together by their keys is a family, and
-the documents outside its largest group are compared with the family.
+and exact overlaps decide about the rest. If a key's documents still lie in several
+groups, and many outside the largest, the key counts as costly, and its documents
+come again in a second round, where they skip it. Those that are costly even then
+mostly consist of text that many share; what hangs together by their keys is a
+family. At last, the documents outside the largest group of a key that isn't costly,
+or of a family, are compared with the others there.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -285,10 +285,19 @@ def _open_keys(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFr
     return grouped, stored(keys.where("n > most.n").select("key", (F.col("n") - F.col("most.n")).alias("apart"), F.col("most.component").alias("largest")), "open-keys")
 
 
+def family_links(members: DataFrame) -> DataFrame:
+    """``(a, b)`` links that connect the documents which common keys connect. A document
+    hangs on the smallest of its keys' first documents, and so do the other first ones.
+    Near copies agree in these, so there are few links however many keys they share."""
+    least = F.min("first").over(Window.partitionBy("doc_id"))
+    known = members.select("doc_id", "first", least.alias("least"))
+    return known.select(F.explode(F.array("doc_id", "first")).alias("a"), F.col("least").alias("b")).distinct()
+
+
 def linked_groups(docs: Documents) -> DataFrame:
     """``(node, component)`` of documents with different sets that links connect."""
     broadcast = docs.texts.sparkSession.sparkContext.broadcast
-    texts, links, costly = docs.texts, None, None
+    texts, links, unsettled, costly = docs.texts, None, None, None
     for first_round in (True, False):
         skip = broadcast(np.zeros(0, np.uint64) if first_round else _known(costly))
         keys = texts.mapInArrow(_keys(docs.shingle, docs.percent, skip), docs.key_fields)
@@ -301,18 +310,23 @@ def linked_groups(docs: Documents) -> DataFrame:
         stars = shared.where("n = 2").select(F.col("last").alias("doc_id"), "first").union(members.select("doc_id", "first"))
         found = docs.links_to_first(stars.where("doc_id != first").distinct())
         links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        grouped, keys = _open_keys(members, groups)
+        # The smallest partner tells most groups apart, without the rounds that whole groups take.
+        grouped, keys = _open_keys(members, links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
         costly = keys.where(F.col("apart") > APART)
-        links = links.union(docs.links_across(grouped, keys.where(F.col("apart") <= APART)))
+        cheap = grouped.join(keys.where(F.col("apart") <= APART), "key", "left_semi").select("key", "doc_id")
+        unsettled = cheap if unsettled is None else unsettled.union(cheap)
         if costly.isEmpty():
-            return connected_components(links)
-        members = grouped.join(costly.select("key"), "key")
-        texts = join_checked(docs.texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
-    # What still shares costly keys is compared family by family, so that no pair meets once for each key.
-    families = connected_components(members.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    families = families.select(F.col("component").alias("key"), F.col("node").alias("doc_id"))
-    return connected_components(links.union(docs.links_across(*_open_keys(families, connected_components(links)))))
+            break
+        members = grouped.join(costly, "key", "left_semi")
+        if first_round:
+            texts = join_checked(docs.texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
+    else:
+        # What still shares costly keys is compared family by family, so that no pair meets once for each key.
+        families = connected_components(family_links(members))
+        unsettled = unsettled.union(families.select(F.xxhash64("component").alias("key"), F.col("node").alias("doc_id")))
+    groups = connected_components(links)
+    across = docs.links_across(*_open_keys(unsettled.distinct(), groups))
+    return connected_components(across.union(groups.select("node", "component")))
 
 
 def _known(costly: DataFrame) -> np.ndarray:

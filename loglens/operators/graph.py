@@ -107,11 +107,18 @@ def _hang_smaller_neighbours(links: DataFrame) -> DataFrame:
             .union(least.select("hi", F.col("least").alias("lo"))).distinct())
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every vertex either hangs on a single one or has others hang on it."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("hangs")).union(links.select("lo", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("on"), F.min("hangs").alias("least"))
+    return nodes.where("on > 1 or (on = 1 and least = 0)").agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Smallest vertex name of each vertex's connected component.
 
     ``links`` are undirected; null ends and self-links are ignored. Two steps
-    alternate until nothing changes: hanging larger, then smaller neighbours
+    alternate until only stars are left: hanging larger, then smaller neighbours
     on the smallest vertex in reach. Links are only ever replaced, never
     added, and every component shrinks to a star around its smallest vertex in
     a number of rounds that grows with the logarithm of its size, so a long
@@ -125,12 +132,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
                         (F.col(a) != F.col(b)).alias("apart"))
     tables = RoundTables(links.sparkSession, "components")
     current = tables.save(ends.where("apart").select("hi", "lo").distinct())
-    mark = None
-    while True:
-        seen = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo") % (1 << 40))).first()
-        if seen == mark:
-            break
-        mark = seen
+    while not _are_stars(current):
         current = tables.save(_hang_smaller_neighbours(_hang_larger_neighbours(current)))
     return (current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
             .union(current.select("lo", "lo").distinct()))

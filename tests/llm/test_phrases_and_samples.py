@@ -114,6 +114,12 @@ def test_overlap_groups_equal_all_pairs(spark, docs, rows, apart, monkeypatch):
     assert Counter(tuple(r) for r in found.collect()) == overlap_groups(shared)
 
 
+def test_a_family_takes_few_links_however_many_keys_it_shares(spark):
+    members = [(key, doc, key % 7) for key in range(40) for doc in range(50) if doc >= key % 7] + [(99, doc, 60) for doc in (60, 61, 62)]
+    links = {tuple(r) for r in set_join.family_links(spark.createDataFrame(members, "key long, doc_id long, first long")).collect()}
+    assert links == {(doc, 0) for doc in range(50)} | {(doc, 60) for doc in (60, 61, 62)}
+
+
 def test_no_documents_give_no_overlap_groups(no_docs):
     assert set_join.overlap_components(no_docs).count() == 0
 
