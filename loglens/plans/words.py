document_keywords: read fewer rows and split each text less often

Symptom: document_keywords read 13.3 million rows to score 256,410 documents, and split every text four times.
Evidence: Documents were scanned three times, once only for their size, and the table of word numbers was read in full for each use. The planner copied a filter on the split words below the shuffle, so texts were split there just to be tested.
Fix: Keep only words that two or more documents have, sorted by number so that the search for common words skips the rest. Take the size from the count that runs anyway, and test texts for a word without splitting them.
Effect: at 1 GB of input CPU 991 -> 1104 s, shuffle 2.58 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.99 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 654 -> 646 MB; at 6 GB of input CPU 5460 -> 5334 s, shuffle 15.60 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 18.23 -> 11.93 GB, longest task 30 -> 39 s, peak JVM execution memory of a task 646 -> 642 MB; with hot keys, at 1 GB of input CPU 379 -> 358 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 646 -> 789 MB.

@@ -8,7 +8,7 @@ aggregate, so a frequent word costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import line_tokens, text_lines
@@ -21,8 +21,8 @@ from ..sources.text import read_lines, write_files_by_key, write_lines
 
 #: Words that every task holds to score documents where they lie.
 COMMON_WORDS = 200_000
-#: Bytes of text whose words one task counts in memory.
-TASK_TEXT = 16 << 20
+#: Bytes that the words of one task's documents take, each with its document and count.
+TASK_WORDS = 32 << 20
 
 
 def tokens(lines: DataFrame, value: str = "value", keep: list[str] | None = None,
@@ -101,14 +101,15 @@ def document_word_counts(documents: DataFrame) -> DataFrame:
 def common_words(spread: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
     """The words of ``spread`` that the most documents have, ``most`` at the
     utmost. Long words are left out, so the table fits every task's memory."""
-    levels = spread.where(F.length("word") <= 64).withColumn("level", F.floor(F.log2("spread")))
+    short = spread.where(F.length("word") <= 64)
     least, held = 64, 0
-    for row in sorted(levels.groupBy("level").count().collect(), reverse=True):
+    for row in sorted(short.groupBy(F.floor(F.log2("spread")).alias("level")).count().collect(), reverse=True):
         held += row["count"]
         if held > most:
             break
         least = row.level
-    return levels.where(F.col("level") >= least).drop("level")
+    # A plain bound, unlike one on the level, lets the scan skip the rarer words.
+    return short.where(F.col("spread") >= 2 ** min(least, 62))
 
 
 def document_keywords(documents: DataFrame, n: int = 5, common: int = COMMON_WORDS) -> DataFrame:
@@ -118,35 +119,42 @@ def document_keywords(documents: DataFrame, n: int = 5, common: int = COMMON_WOR
 
     Texts without a word give no row and count nowhere. How many documents have
     a word is written out first: the planner then knows the table's size, and
-    adaptive execution can split the partition of a very common word.
+    adaptive execution can split the partition of a very common word. Words of a
+    single document, often most of all words, are left out of that table: a word
+    that isn't there has one document. The rest is written by falling number, so
+    looking for the common words reads little of it.
 
     Texts are dealt out by document once, in parts whose words fit a task's
-    memory, and their words counted where they lie. Every task knows the ``common`` words, which make up most of a text,
-    and keeps the best ``n`` of them for each document. Only these and the rarer
-    words are shuffled to be scored and ranked together.
+    memory, and their words counted where they lie. Every task knows the
+    ``common`` words, which make up most of a text, and keeps the best ``n`` of
+    them for each document. Only these and the rarer words are shuffled to be
+    scored and ranked together.
     """
-    spread = RoundTables(documents.sparkSession, "word-spread").save(
-        # The empty word, which no text has, stands for the document itself.
-        count_by(_text_words(documents).select(F.explode(F.array_append(F.array_distinct("words"), F.lit(""))).alias("word")), "word", name="spread"))
-    total = spread.where("word = ''").select(F.max("spread")).scalar()
+    # The empty word stands for the document itself.
+    seen = _text_words(documents).select(F.explode(F.array_distinct(F.array_append("words", F.lit("")))).alias("word"))
+    held = Observation()
+    counted = count_by(seen, "word", name="spread").observe(held, F.sum(F.col("spread") * (F.octet_length("word") + 16)).alias("bytes"))
+    spread = RoundTables(documents.sparkSession, "word-spread").save(counted.where("spread > 1").sortWithinPartitions(F.desc("spread")))
+    total = F.coalesce(spread.where("word = ''").select(F.max("spread")).scalar(), F.lit(1))
     score = F.round(F.col("uses") * F.log(total / F.col("spread")), 6)
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(documents.sparkSession.sparkContext.defaultParallelism, size // TASK_TEXT + 1)
+    parts = max(documents.sparkSession.sparkContext.defaultParallelism, (held.get["bytes"] or 0) // TASK_WORDS + 1)
     words = _text_words(documents.select("doc_id", "text").repartition(parts, "doc_id"))
-    uses = count_by(words.select("doc_id", F.explode("words").alias("word")), "doc_id", "word", name="uses")
+    uses = count_by(words.select("doc_id", F.explode(F.array_remove("words", "")).alias("word")), "doc_id", "word", name="uses")
     known = uses.join(F.broadcast(common_words(spread, common)), "word", "left").withColumn("score", score)
     place = F.row_number().over(Window.partitionBy("doc_id", F.isnull("spread")).orderBy(F.desc("score"), F.asc("word")))
     able = known.withColumn("place", place).where((F.col("place") <= n) | F.isnull("spread")).select("doc_id", "word", "uses")
-    ranked = top_n_per_group(able.join(spread, "word").withColumn("score", score), "doc_id", [F.desc("score"), F.asc("word")], n)
+    scored = able.join(spread, "word", "left").withColumn("spread", F.coalesce("spread", F.lit(1))).withColumn("score", score)
+    ranked = top_n_per_group(scored, "doc_id", [F.desc("score"), F.asc("word")], n)
     return ranked.select("doc_id", F.col("rank").cast("int"), "word", "score")
 
 
 def _text_words(documents: DataFrame) -> DataFrame:
-    """The texts that have a word, with the array ``words`` of all their words."""
+    """The texts that have a word, with the array ``words`` of all their words.
+    Where spaces meet, it has empty words too."""
     # Replacing line ends first leaves one plain character to split at, which is twice as fast as a pattern.
     spaced = F.replace(F.replace("text", F.lit("\r\n"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    words = documents.withColumn("words", F.array_remove(F.split(spaced, " ", -1), ""))
-    return words.where(F.size("words") > 0)
+    # A filter on the array would split each text once more, and before it is dealt out.
+    return documents.where(F.trim(spaced) != "").withColumn("words", F.split(spaced, " ", -1))
 
 
 def write_corpus(lines: DataFrame, path: str) -> None:

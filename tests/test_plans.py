@@ -80,3 +80,19 @@ def test_keywords_shuffle_texts_rather_than_their_words(spark, tmp_path):
     best = {(1, 1, "x", 1.098612), (1, 2, "b", 0.405465), (2, 1, "y", 2.197225), (2, 2, "b", 0.81093), (3, 1, "z", 3.295837), (3, 2, "c", 1.098612)}
     for common in (0, 1, 2, 99):
         assert {tuple(r) for r in words.document_keywords(documents, 2, common).collect()} == best
+
+
+def test_keywords_split_texts_once_after_dealing_them_out(spark):
+    documents = spark.createDataFrame([(1, "a b"), (2, "a")], "doc_id long, text string")
+    assert plan(words.document_keywords(documents)).count("split(") == 1
+
+
+def test_keywords_of_odd_documents(spark):
+    def best(*texts):
+        return {tuple(r) for r in words.document_keywords(spark.createDataFrame(list(texts), "doc_id long, text string")).collect()}
+
+    assert best() == best((1, None), (2, " \r\n ")) == set()
+    assert best((1, "a"), (2, "")) == {(1, 1, "a", 0.0)}
+    # Rows of one id are scored as one document, but each counts as a text.
+    assert best((1, "a b"), (2, "a c\r\n\nc"), (2, "c \r\n"), (None, "\r")) == {
+        (1, 1, "b", 1.386294), (1, 2, "a", 0.693147), (2, 1, "c", 2.079442), (2, 2, "a", 0.693147), (None, 1, "\r", 1.386294)}
