@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.accesslog import event_local_date, event_time, with_access_fields
+from ..functions.accesslog import event_local_date, event_time, is_access_line, with_access_fields
 from ..functions.ipv4 import client_field, ipv4_number
 from ..operators.joins import prepare_ranges, range_join
 from ..operators.ranking import best_per_group, top_n_per_group
@@ -52,7 +52,7 @@ def top_items_by_section_stream(visit_rows: DataFrame, work_dir: str, n: int = 2
 
 
 def _each_batch(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
-    """Runs ``write`` on every batch, which is parsed once for all its outputs."""
+    """Runs ``write`` on every batch, which is read once for all its outputs."""
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -107,10 +107,21 @@ def stored_rows(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     return rows.where(F.col("event_date").isin([d for d in dates if d]) | (F.col("event_date").isNull() if None in dates else F.lit(False)))
 
 
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """Well-shaped lines as they are stored, one row for all exact repeats.
+
+    Repeats go first, so only the lines are shuffled and each is parsed once.
+    """
+    return (with_access_fields(lines.select("received_at", "line").distinct())
+            .select("received_at", "p.client", ipv4_number("p.client").alias("ip_number"), "p.event_time", "p.method",
+                    "p.path", "p.status", "p.size", "p.referer", "p.agent", F.sha2("line", 256).alias("line_digest"),
+                    event_local_date("line").alias("event_date")))
+
+
 def cdn_log_ingest(log: DataFrame, work_dir: str) -> DataFrame:
     """Typed access-log table partitioned by the event's local date.
 
-    Each batch is parsed once. Lines that parse go to ``work_dir/table``, one
+    Each batch is read once. Lines that parse go to ``work_dir/table``, one
     row for all exact repeats of ``received_at`` and ``line``: repeats within
     the batch, and rows that earlier batches stored for the same dates, are
     left out however long ago they came. The other lines go unchanged to
@@ -121,18 +132,16 @@ def cdn_log_ingest(log: DataFrame, work_dir: str) -> DataFrame:
     table = f"{work_dir}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good = (batch.where("p.parsed").dropDuplicates(["received_at", "line"])
-                .select("received_at", "p.client", ipv4_number("p.client").alias("ip_number"), "p.event_time", "p.method",
-                        "p.path", "p.status", "p.size", "p.referer", "p.agent", F.sha2("line", 256).alias("line_digest"),
-                        event_local_date("line").alias("event_date")))
+        good = typed_rows(batch.where("parsed"))
         if batch_id > 0:
-            known = stored_rows(good, table, batch_id).select("event_date", "received_at", "line_digest")
+            dates = batch.where("parsed").select(event_local_date("line").alias("event_date"))
+            known = stored_rows(dates, table, batch_id).select("event_date", "received_at", "line_digest")
             same = [good[c].eqNullSafe(known[c]) for c in known.columns]
             good = good.join(known, same, "left_anti")
         batch_writer(table, ["event_date"])(good, batch_id)
-        batch_writer(f"{work_dir}/quarantine")(batch.where("not p.parsed").select("received_at", "line"), batch_id)
+        batch_writer(f"{work_dir}/quarantine")(batch.where("not parsed").select("received_at", "line"), batch_id)
 
-    _each_batch(with_access_fields(log.select("received_at", "line")), f"{work_dir}/checkpoint", write)
+    _each_batch(log.select("received_at", "line", is_access_line("line").alias("parsed")), f"{work_dir}/checkpoint", write)
     return spark.read.schema(STORED_SCHEMA).parquet(table).select(*INGEST_COLUMNS)
 
 

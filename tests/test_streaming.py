@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loglens.functions.accesslog import access_line_groups, is_access_line
 from loglens.plans import cdn, follows, visits, words
 from loglens.streaming import jobs
 from loglens.streaming.runner import table_stream
@@ -181,6 +182,26 @@ def test_ingest_of_a_log_without_a_parsing_line(spark, tmp_path):
     assert got.columns == jobs.INGEST_COLUMNS and got.count() == 0
 
 
+def test_ingest_drops_repeats_before_it_parses(spark, capsys):
+    """Only the lines are shuffled, not their fields. The lines are made up for the test."""
+    line = '1.2.3.4 - - [2026-12-01T10:00:00+08:00] "GET /a HTTP/{}" 200 17 "-" "agent"'
+    df = spark.createDataFrame([(line.format(v),) for v in ("1.1", "1.1", "2")], "line string").selectExpr("timestamp'2026-12-05' as received_at", "line")
+    rows = jobs.typed_rows(df)
+    rows.explain()
+    parsing, shuffle, before = capsys.readouterr().out.partition("Exchange hashpartitioning(")
+    assert shuffle and "_groups" in parsing and "_groups" not in before and "SortAggregate" not in parsing + before
+    assert [r.path for r in rows.collect()] == ["/a", "/a"]
+
+
+def test_only_lines_of_the_whole_shape_have_groups(spark):
+    """The lines are made up for the test."""
+    good = '1.2.3.4 - - [2026-12-01T10:00:00+08:00] "GET /a HTTP/1.1" 200 17 "-" "agent"'
+    lines = [good, "\n".join("abcdefghi"), good + "\n", "", None]
+    df = spark.createDataFrame([(x,) for x in lines], "line string").select(access_line_groups("line").alias("g"), is_access_line("line").alias("ok"))
+    assert [(r.g, r.ok) for r in df.collect()] == [
+        (["1.2.3.4", "2026-12-01T10:00:00+08:00", "GET", "/a", "HTTP/1.1", "200", "17", "-", "agent"], True), *[(None, False)] * 4]
+
+
 def _stored_folder(spark, tmp_path, name, rows, columns):
     """Stores text ``rows`` as a table in a folder of two files; ``columns`` convert them."""
     df = spark.createDataFrame(rows, [f"c{i}" for i in range(len(rows[0]))]).selectExpr(*columns)
