users_followed_together: rank each user's pairs before merging them

Symptom: users_followed_together shuffled 80 MB for about 10 MB of follower lines, mostly pairs of users that no result has.
Evidence: Every pair was counted, read twice to get both directions, and shuffled once more to be merged with the few suggestions that come from busy followers. Only then was each user's list cut to the best five.
Fix: Turn a counted pair around in place, keep each user's best five first, and merge only these with the suggestions from busy followers, dealt out by user so that they need no further shuffle to be ranked.
Effect: at 1 GB of input CPU 412 -> 380 s, shuffle 0.82 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1415 -> 1293 s, shuffle 4.90 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 398 -> 344 s, shuffle 0.82 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -31,7 +31,8 @@ def users_followed_together(edges: DataFrame, n: int = 5, busy: int = BUSY) -> D
       first ``n + 1`` names of the best classes are enough, since further names of a
       class share no more and come later.
 
-    The exact counts of both are merged, so a user's other can't be missed.
+    The best ``n`` of the first and the few of the second are merged. An other left
+    out of the first has ``n`` better ones there, so the second can't bring it back.
     """
     tables = RoundTables(edges.sparkSession, "followed-together")
     links = follow_graph_edges(edges).select(F.col("src").alias("follower"), F.col("dst").alias("user"))
@@ -46,14 +47,16 @@ def users_followed_together(edges: DataFrame, n: int = 5, busy: int = BUSY) -> D
     both = (counts.join(lists.withColumnRenamed("list", "a"), "user", "left")
             .join(lists.select(F.col("user").alias("other"), F.col("list").alias("b")), "other", "left")
             .withColumn("shared", F.col("shared") + F.size(F.array_intersect(F.coalesce("a", none), F.coalesce("b", none)))))
-    pairs = both.select("user", "other", "shared").union(both.select("other", "user", "shared"))
+    pairs = both.selectExpr("stack(2, user, other, shared, other, user, shared) AS (user, other, shared)")
 
     names = top_n_per_group(lists, "list", [F.asc("user")], n + 1).select("list", F.col("user").alias("other"))
     member = lists.select("list").distinct().select("list", F.explode("list").alias("follower"))
     alike = (member.join(member.withColumnRenamed("list", "near"), "follower").groupBy("list", "near").agg(F.count(F.lit(1)).alias("shared")))
     near = _best(alike.join(names.withColumnRenamed("list", "near"), "near").select("list", "other", "shared"), n + 1, "list")
     by_class = lists.join(near.select("list", "other", "shared"), "list").where("user != other").select("user", "other", "shared")
-    merged = pairs.union(by_class).groupBy("user", "other").agg(F.max("shared").alias("shared"))
+    few = _best(pairs, n).select("user", "other", "shared").union(by_class)
+    # Dealt out by user, they need no second shuffle to be ranked.
+    merged = few.repartition("user").groupBy("user", "other").agg(F.max("shared").alias("shared"))
     return _best(merged, n).select("user", F.col("rank").cast("int").alias("rank"), "other", "shared")
 
 

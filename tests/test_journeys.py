@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -65,3 +66,13 @@ def test_busy_followers_count_like_others(spark, busy):
 def test_no_events(spark, sf01):
     none = spark.read.parquet(f"{sf01}/events.parquet").limit(0)
     assert journeys.last_event_before(none).count() == journeys.event_funnels(none).count() == 0
+
+
+def test_pairs_of_followed_users_are_shuffled_once(spark, capsys):
+    """Only each user's best pairs are merged with those of busy followers."""
+    lines = ["c a x", "c b x", "c b x", "d a y", "c b y", "c c y", "c x x", "c a", "", None]
+    edges = spark.createDataFrame([(line, dt.datetime(2026, 1, 1)) for line in lines], "line string, followed_at timestamp")
+    found = suggestions.users_followed_together(edges)
+    found.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(user#\d+, other#\d+", capsys.readouterr().out)) == 1
+    assert {tuple(r) for r in found.collect()} == {("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 2), ("b", 2, "c", 1), ("c", 1, "a", 1), ("c", 2, "b", 1)}
